@@ -220,9 +220,13 @@ def fit(
     track_loss: Optional[bool] = None,
     first_iteration: int = 1,
     on_pass: Optional[Callable[[int, DataFrame, Optional[float]], None]] = None,
+    occurrences: Optional[DataFrame] = None,
 ) -> FitResult:
     """Run passes of ``rule`` over encoded examples (``label, tokens``).
 
+    ``occurrences`` may pass the output of ``prepare_occurrences`` for these
+    examples, so that several fits share one materialized input.
+
     Starts from ``start_model`` (default: empty) and runs passes
     ``first_iteration .. iterations`` (default ``rule.iterations``).
     ``on_pass(i, model, loss)`` is called after each materialized pass, e.g.
@@ -237,7 +241,9 @@ def fit(
     rows = None if start_model is not None else 0
     history = []
     if first_iteration <= last:
-        occ = prepare_occurrences(encoded, rule.num_partitions)
+        occ = occurrences
+        if occ is None:
+            occ = prepare_occurrences(encoded, rule.num_partitions)
         for i in range(first_iteration, last + 1):
             result = run_pass(
                 occ, model, rule, iteration=i, model_rows=rows,
