@@ -218,3 +218,106 @@ def validate_admission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         common.admission_rates(spark, data_dir), common.run_configs(spark, data_dir)
     )
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the queries above return.
+
+LABELED_EXAMPLES_SQL = """
+SELECT event_id, label,
+       concat_ws(',', coalesce(item, ''), coalesce(item_group, ''), coalesce(brand, ''),
+                 coalesce(CAST(flag_a AS VARCHAR), ''), coalesce(CAST(flag_b AS VARCHAR), ''),
+                 coalesce(CAST(flag_c AS VARCHAR), '')) AS features
+FROM impression_log"""
+
+PACKED_LINE_VALIDATION_SQL = r"""
+SELECT line_id,
+       CAST(CASE WHEN features IS NULL OR features = '' THEN 0
+            ELSE len(string_split(features, ',')) END AS INTEGER) AS n_fields,
+       coalesce(label IN (0.0, 1.0), false) AS label_ok,
+       coalesce(CASE WHEN features IS NULL OR features = '' THEN 0
+                ELSE len(string_split(features, ',')) END = 8, false) AS fields_ok,
+       coalesce(len(list_filter(string_split(coalesce(features, ''), ','),
+                lambda x: regexp_matches(x, '^\s|\s$'))) > 0, false) AS has_space,
+       coalesce(contains(features, '#'), false) AS has_hash
+FROM labeled_lines"""
+
+FEATURE_OCCURRENCES_SQL = f"""
+WITH {common.EXAMPLES_SQL}
+SELECT event_id, label, feature FROM occ"""
+
+LABEL_QUARANTINE_SQL = """
+SELECT event_id, ingest_time, label,
+       CASE WHEN label IS NULL THEN 'null' WHEN isnan(label) THEN 'nan'
+            ELSE 'out_of_range' END AS reason
+FROM impression_log
+WHERE label IS NULL OR isnan(label) OR label NOT IN (0.0, 1.0)"""
+
+FEATURE_COUNTS_SQL = f"""
+WITH {common.EXAMPLES_SQL}
+SELECT feature, CAST(count(*) AS BIGINT) AS occurrences,
+       CAST(count_if(label > 0) AS BIGINT) AS positives
+FROM occ GROUP BY feature"""
+
+RARE_FEATURE_REPORT_SQL = f"""
+WITH {common.EXAMPLES_SQL},
+counts AS (SELECT feature, count(*) AS n FROM occ WHERE feature <> 'bias' GROUP BY feature)
+SELECT CAST(split_part(feature, '#', 1) AS INTEGER) AS field_pos,
+       CAST(count(*) AS BIGINT) AS tokens,
+       CAST(count_if(n < 5) AS BIGINT) AS rare_tokens,
+       CAST(coalesce(sum(CASE WHEN n < 5 THEN n END), 0) AS BIGINT) AS rare_occurrences
+FROM counts GROUP BY 1"""
+
+PACKING_CONFLICTS_SQL = """
+WITH v AS (
+  SELECT event_id, 1 AS field_pos, item AS value FROM impression_log
+  UNION ALL SELECT event_id, 2, item_group FROM impression_log
+  UNION ALL SELECT event_id, 3, brand FROM impression_log)
+SELECT event_id, field_pos, value,
+       CASE WHEN contains(value, ',') THEN 'comma' ELSE 'hash' END AS problem
+FROM v WHERE contains(value, ',') OR contains(value, '#')"""
+
+DEDUPE_IMPRESSIONS_SQL = """
+WITH d AS (SELECT event_id, count(*) AS variants FROM (SELECT DISTINCT * FROM impression_log)
+           GROUP BY event_id)
+SELECT event_id, CAST(count(*) AS BIGINT) AS copies, min(ingest_time) AS first_ingest,
+       max(ingest_time) AS last_ingest, any_value(d.variants) = 1 AS identical
+FROM impression_log JOIN d USING (event_id)
+GROUP BY event_id HAVING count(*) > 1"""
+
+LATE_ARRIVAL_SUMMARY_SQL = """
+WITH l AS (SELECT CAST(event_time AS DATE) AS day,
+                  epoch_us(ingest_time) - epoch_us(event_time) AS lag FROM impression_log)
+SELECT day, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count_if(lag > 3600000000) AS BIGINT) AS late_rows,
+       CAST(count_if(lag < 0) AS BIGINT) AS early_rows,
+       CAST(trunc(max(lag) / 1000000.0) AS BIGINT) AS max_lag_seconds
+FROM l GROUP BY day"""
+
+FIELD_COUNT_PROFILE_SQL = """
+SELECT CAST(CASE WHEN features IS NULL OR features = '' THEN 0
+            ELSE len(string_split(features, ',')) END AS INTEGER) AS n_fields,
+       CAST(count(*) AS BIGINT) AS lines
+FROM labeled_lines GROUP BY 1"""
+
+ITEM_DAILY_CTR_SQL = """
+SELECT CAST(event_time AS DATE) AS day, CASE WHEN item <> '' THEN item END AS item,
+       CAST(count(*) AS BIGINT) AS impressions, CAST(count_if(label = 1.0) AS BIGINT) AS clicks,
+       count_if(label = 1.0) / count(*) AS ctr
+FROM impression_log WHERE label IN (0.0, 1.0) GROUP BY 1, 2"""
+
+REQUEST_RETRY_REPORT_SQL = """
+WITH d AS (SELECT request_id, count(*) AS variants FROM (
+             SELECT DISTINCT request_id, item, item_group, brand, flag_a, flag_b, flag_c
+             FROM score_requests) GROUP BY request_id)
+SELECT request_id, CAST(count(*) AS BIGINT) AS copies, min(requested_at) AS first_at,
+       max(requested_at) AS last_at, any_value(d.variants) = 1 AS same_fields
+FROM score_requests JOIN d USING (request_id)
+GROUP BY request_id HAVING count(*) > 1"""
+
+VALIDATE_ADMISSION_RATES_SQL = """
+SELECT r.run_id, r.field_pos, r.rate,
+       coalesce(r.run_id IN (SELECT run_id FROM run_configs)
+                AND r.field_pos BETWEEN 1 AND 6
+                AND NOT isnan(r.rate) AND r.rate >= 0 AND r.rate <= 1, false) AS valid
+FROM admission_rates r"""

@@ -325,3 +325,71 @@ def request_scores_upsert(spark: SparkSession, data_dir: str,
         return spark.createDataFrame(
             [], "request_id bigint, requested_at timestamp_ntz, margin double, probability double")
     return current.select("request_id", "requested_at", "margin", "probability")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+_TRAIN = common.window_examples_sql(common.LOG_START, common.HOLDOUT_START)
+
+FTRL_TRAIN_JOB_SQL = f"""
+WITH {_TRAIN}, {common.EMPTY_MODEL_SQL}, {common.passes_sql(common.FTRL_BASELINE, 'empty_model', 5)}
+SELECT feature, weight, b AS n, c AS z FROM model5"""
+
+ADADELTA_TRAIN_JOB_SQL = f"""
+WITH {_TRAIN}, {common.EMPTY_MODEL_SQL},
+{common.passes_sql(common.ADADELTA_BASELINE, 'empty_model', 5)}
+SELECT feature, weight, b AS avg_sq_grad, c AS avg_sq_delta FROM model5"""
+
+FTRL_TRAIN_PACKED_JOB_SQL = f"""
+WITH {common.PACKED_EXAMPLES_SQL}, {common.EMPTY_MODEL_SQL},
+{common.passes_sql(common.FTRL_BASELINE, 'empty_model', 5)}
+SELECT feature, weight, b AS n, c AS z FROM model5"""
+
+ADADELTA_TRAIN_PACKED_JOB_SQL = f"""
+WITH {common.PACKED_EXAMPLES_SQL}, {common.EMPTY_MODEL_SQL},
+{common.passes_sql(common.ADADELTA_BASELINE, 'empty_model', 5)}
+SELECT feature, weight, b AS avg_sq_grad, c AS avg_sq_delta FROM model5"""
+
+RESUME_TRAINING_AFTER_STOP_SQL = FTRL_TRAIN_JOB_SQL
+
+_LAST_WEEK = common.window_examples_sql(common.HOLDOUT_START, common.LOG_END)
+
+FTRL_WARM_START_JOB_SQL = f"""
+WITH {_LAST_WEEK}, {common.CURRENT_SQL}, {common.current_line_sql(common.FTRL_LINE, 'start')},
+{common.passes_sql(common.FTRL_BASELINE, 'start', 1)}
+SELECT feature, weight, b AS n, c AS z FROM model1"""
+
+ADADELTA_WARM_START_JOB_SQL = f"""
+WITH {_LAST_WEEK}, {common.CURRENT_SQL}, {common.current_line_sql(common.ADADELTA_LINE, 'start')},
+{common.passes_sql(common.ADADELTA_BASELINE, 'start', 1)}
+SELECT feature, weight, b AS avg_sq_grad, c AS avg_sq_delta FROM model1"""
+
+BATCH_SCORING_JOB_SQL = f"""
+WITH {common.REQUESTS_SQL}, {common.CURRENT_SQL}, {common.current_line_sql(common.FTRL_LINE)},
+s AS (SELECT r.request_id, sum(coalesce(m.weight, 0)) AS margin
+      FROM rocc r LEFT JOIN m USING (feature) GROUP BY 1)
+SELECT request_id, margin, 1 / (1 + exp(-margin)) AS probability FROM s"""
+
+REQUEST_SCORES_UPSERT_SQL = f"""
+WITH {common.REQUESTS_SQL}, {common.CURRENT_SQL}, {common.current_line_sql(common.FTRL_LINE)},
+s AS (SELECT r.request_id, sum(coalesce(m.weight, 0)) AS margin
+      FROM rocc r LEFT JOIN m USING (feature) GROUP BY 1)
+SELECT s.request_id, req.requested_at, s.margin, 1 / (1 + exp(-s.margin)) AS probability
+FROM s JOIN req USING (request_id)"""
+
+INGEST_IMPRESSIONS_JOB_SQL = """
+WITH good AS (
+  SELECT event_id, event_time, ingest_time, label,
+         concat_ws(',', coalesce(item, ''), coalesce(item_group, ''), coalesce(brand, ''),
+                   coalesce(CAST(flag_a AS VARCHAR), ''), coalesce(CAST(flag_b AS VARCHAR), ''),
+                   coalesce(CAST(flag_c AS VARCHAR), '')) AS features
+  FROM impression_log
+  WHERE label IN (0.0, 1.0) AND NOT coalesce(contains(item, ','), false)
+    AND NOT coalesce(contains(item_group, ','), false)
+    AND NOT coalesce(contains(brand, ','), false))
+SELECT event_id, event_time, label, features FROM good
+QUALIFY row_number() OVER (PARTITION BY event_id
+                           ORDER BY ingest_time, features, event_time, label) = 1"""
+
+

@@ -133,3 +133,72 @@ def model_zero_weight_share(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("model_name", "features", "zero_weight",
                 (F.col("zero_weight") / F.col("features")).alias("zero_share"), "max_abs_weight")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the queries above return.
+
+TRUNCATE_MODEL_SQL = f"""
+WITH {common.CURRENT_SQL}, {common.current_line_sql(common.FTRL_LINE)}
+SELECT feature, weight, b AS n, c AS z FROM m WHERE abs(weight) > 0.01"""
+
+LOAD_SAVED_MODEL_SQL = f"""
+WITH {common.PARSED_SQL}
+SELECT model_name, saved_at, feature, rule, run_id, weight, b, c FROM parsed"""
+
+MODEL_SAVE_LOAD_SQL = f"""
+WITH {common.CURRENT_SQL}, {common.current_line_sql(common.FTRL_LINE)}
+SELECT feature, weight, b AS n, c AS z FROM m"""
+
+LATEST_MODEL_VERSIONS_SQL = f"""
+WITH {common.CURRENT_SQL},
+listing AS (SELECT model_name, max(saved_at) AS saved_at,
+                   CAST(count(DISTINCT saved_at) AS BIGINT) AS versions
+            FROM saved_models GROUP BY ALL),
+origin AS (SELECT s.model_name, min(s.rule) AS rule, min(s.run_id) AS run_id
+           FROM saved_models s JOIN listing l USING (model_name, saved_at) GROUP BY ALL),
+sizes AS (SELECT model_name, count(*) AS features FROM cur GROUP BY ALL)
+SELECT l.model_name, l.saved_at, o.rule, o.run_id,
+       CAST(coalesce(z.features, 0) AS BIGINT) AS features, l.versions
+FROM listing l LEFT JOIN origin o USING (model_name) LEFT JOIN sizes z USING (model_name)"""
+
+MODEL_DIFF_SQL = f"""
+WITH {common.PARSED_SQL},
+v AS (SELECT DISTINCT saved_at FROM saved_models WHERE model_name = '{common.FTRL_LINE}'
+      ORDER BY saved_at DESC LIMIT 2),
+newer AS (SELECT max(saved_at) AS t FROM v), older AS (SELECT min(saved_at) AS t FROM v),
+o AS (SELECT feature, weight FROM parsed WHERE model_name = '{common.FTRL_LINE}'
+      AND saved_at = (SELECT t FROM older) AND NOT isnan(weight)),
+n AS (SELECT feature, weight FROM parsed WHERE model_name = '{common.FTRL_LINE}'
+      AND saved_at = (SELECT t FROM newer) AND NOT isnan(weight)),
+j AS (SELECT coalesce(o.feature, n.feature) AS feature, o.weight AS old_weight,
+             n.weight AS new_weight FROM o FULL OUTER JOIN n ON o.feature = n.feature)
+SELECT feature,
+       CASE WHEN old_weight IS NULL THEN 'added' WHEN new_weight IS NULL THEN 'removed'
+            ELSE 'changed' END AS change, old_weight, new_weight
+FROM j WHERE old_weight IS NULL OR new_weight IS NULL OR old_weight <> new_weight"""
+
+TOP_WEIGHTED_FEATURES_SQL = f"""
+WITH {common.CURRENT_SQL}, {common.current_line_sql(common.FTRL_LINE)},
+r AS (
+  SELECT 'positive' AS direction,
+         row_number() OVER (ORDER BY weight DESC, feature) AS rank, feature, weight
+  FROM m WHERE weight > 0
+  UNION ALL
+  SELECT 'negative', row_number() OVER (ORDER BY weight, feature), feature, weight
+  FROM m WHERE weight < 0)
+SELECT direction, CAST(rank AS INTEGER) AS rank, feature, weight FROM r WHERE rank <= 20"""
+
+PER_FIELD_WEIGHT_SUMMARY_SQL = f"""
+WITH {common.CURRENT_SQL}
+SELECT model_name, split_part(feature, '#', 1) AS field, CAST(count(*) AS BIGINT) AS features,
+       CAST(count_if(weight = 0) AS BIGINT) AS zero_weights,
+       avg(abs(weight)) AS mean_abs_weight, max(abs(weight)) AS max_abs_weight
+FROM cur GROUP BY 1, 2"""
+
+MODEL_ZERO_WEIGHT_SHARE_SQL = f"""
+WITH {common.CURRENT_SQL}
+SELECT model_name, CAST(count(*) AS BIGINT) AS features,
+       CAST(count_if(weight = 0) AS BIGINT) AS zero_weight,
+       count_if(weight = 0) / count(*) AS zero_share, max(abs(weight)) AS max_abs_weight
+FROM cur GROUP BY 1"""

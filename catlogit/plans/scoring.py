@@ -221,3 +221,134 @@ def probability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per twentieth of predicted probability under the current FTRL model."""
     scored = score_requests_with(common.ftrl_line(spark, data_dir), _requests(spark, data_dir))
     return evaluation.histogram(scored, 20, "requests")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the queries above return.
+
+def _scored_sql(line: str = common.FTRL_LINE, extra: str = "") -> str:
+    """CTEs up to ``sp``: one row per trainable impression with margin ``margin``, ``p``."""
+    cols = "".join(f", any_value(o.{c}) AS {c}" for c in extra.split(",") if c)
+    return f"""{common.EXAMPLES_SQL}, {common.CURRENT_SQL}, {common.current_line_sql(line)},
+occx AS (SELECT o.*, e.event_time, e.item_group, e.brand FROM occ o JOIN ex e USING (rid)),
+sc AS (SELECT o.rid, any_value(o.event_id) AS event_id, any_value(o.label) AS label{cols},
+              sum(coalesce(m.weight, 0)) AS margin,
+              sum(abs(coalesce(m.weight, 0))) AS abs_sum,
+              sum(coalesce(m.weight, 0) * coalesce(m.weight, 0)) AS sq_sum
+       FROM occx o LEFT JOIN m USING (feature) GROUP BY o.rid),
+sp AS (SELECT *, 1 / (1 + exp(-margin)) AS p FROM sc)"""
+
+
+def _loss_sql(c: float = 1.0) -> str:
+    return (f"CASE WHEN label > 0 THEN -{c!r} * ln(greatest(p, 1e-20)) "
+            f"ELSE -ln(greatest(1 - p, 1e-20)) END")
+
+
+ATTACH_STATE_SQL = f"""
+WITH {common.EXAMPLES_SQL}, {common.CURRENT_SQL}, {common.current_line_sql(common.FTRL_LINE)}
+SELECT o.event_id, o.feature, coalesce(m.weight, 0) AS weight, coalesce(m.b, 0) AS n,
+       coalesce(m.c, 0) AS z, m.feature IS NOT NULL AS known
+FROM occ o LEFT JOIN m USING (feature)"""
+
+SCORE_EXAMPLES_SQL = f"""
+WITH {_scored_sql()}
+SELECT event_id, label, margin, p AS probability FROM sp"""
+
+EXAMPLE_LOG_LOSS_SQL = f"""
+WITH {_scored_sql()}
+SELECT event_id, label, {_loss_sql(2.0)} AS loss FROM sp"""
+
+EXAMPLE_GRADIENT_SQL = f"""
+WITH {_scored_sql()}
+SELECT event_id, label, CASE WHEN label > 0 THEN 2.0 * (p - label) ELSE p - label END AS gradient
+FROM sp"""
+
+MEAN_LOG_LOSS_SQL = f"""
+WITH {_scored_sql()}
+SELECT CAST(count(*) AS BIGINT) AS rows, avg({_loss_sql()}) AS loss FROM sp"""
+
+REGULARIZED_LOSS_SQL = f"""
+WITH {_scored_sql(common.ADADELTA_LINE)}
+SELECT CAST(count(*) AS BIGINT) AS rows,
+       avg({_loss_sql()} + 0.01 * abs_sum + 0.5 * 0.01 * sq_sum) AS loss FROM sp"""
+
+LOSS_BY_DAY_SQL = f"""
+WITH {_scored_sql(extra="event_time")}
+SELECT CAST(event_time AS DATE) AS day, CAST(count(*) AS BIGINT) AS rows,
+       avg({_loss_sql()}) AS loss FROM sp GROUP BY 1"""
+
+LOSS_BY_GROUP_SQL = f"""
+WITH {_scored_sql(extra="item_group")}
+SELECT CASE WHEN item_group <> '' THEN item_group END AS item_group,
+       CAST(count(*) AS BIGINT) AS rows, CAST(count_if(label > 0) AS BIGINT) AS positives,
+       avg({_loss_sql()}) AS loss FROM sp GROUP BY 1"""
+
+CALIBRATION_BY_BUCKET_SQL = f"""
+WITH {_scored_sql(extra="event_time")}
+SELECT CAST(least(floor(10 * p), 9) AS INTEGER) AS bucket, CAST(count(*) AS BIGINT) AS rows,
+       avg(p) AS mean_probability, avg(CASE WHEN label > 0 THEN 1.0 ELSE 0.0 END) AS positive_rate
+FROM sp WHERE event_time >= TIMESTAMP '{common.HOLDOUT_START}' GROUP BY 1"""
+
+CTR_VS_PREDICTION_BY_BRAND_SQL = f"""
+WITH {_scored_sql(extra="brand")}
+SELECT CASE WHEN brand <> '' THEN brand END AS brand, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count_if(label > 0) AS BIGINT) AS positives, avg(p) AS mean_probability
+FROM sp GROUP BY 1"""
+
+_REQUEST_SCORES_SQL = f"""{common.REQUESTS_SQL}, {common.CURRENT_SQL},
+rs AS (SELECT r.request_id, l.model_name, sum(coalesce(c.weight, 0)) AS margin
+       FROM rocc r CROSS JOIN (SELECT DISTINCT model_name FROM cur) l
+       LEFT JOIN cur c ON c.model_name = l.model_name AND c.feature = r.feature
+       GROUP BY ALL),
+rp AS (SELECT *, 1 / (1 + exp(-margin)) AS p FROM rs)"""
+
+SCORE_WITH_ALL_MODELS_SQL = f"""
+WITH {_REQUEST_SCORES_SQL}
+SELECT model_name, CAST(count(*) AS BIGINT) AS requests, avg(p) AS mean_probability
+FROM rp GROUP BY 1"""
+
+TOP_SCORED_REQUESTS_SQL = f"""
+WITH {_REQUEST_SCORES_SQL}
+SELECT CAST(row_number() OVER (ORDER BY p DESC, request_id) AS INTEGER) AS rank,
+       request_id, p AS probability
+FROM rp WHERE model_name = '{common.FTRL_LINE}'
+ORDER BY p DESC, request_id LIMIT 100"""
+
+PROBABILITY_HISTOGRAM_SQL = f"""
+WITH {_REQUEST_SCORES_SQL},
+b AS (SELECT CAST(least(floor(20 * p), 19) AS INTEGER) AS bin FROM rp
+      WHERE model_name = '{common.FTRL_LINE}')
+SELECT bin, bin / 20.0 AS low, CAST(count(*) AS BIGINT) AS requests FROM b GROUP BY bin"""
+
+UNKNOWN_TOKEN_RATE_SQL = f"""
+WITH {common.REQUESTS_SQL}, {common.CURRENT_SQL}, {common.current_line_sql(common.FTRL_LINE)},
+k AS (SELECT r.request_id, r.feature, m.feature IS NOT NULL AS known,
+             CASE WHEN r.feature <> 'bias' THEN CAST(split_part(r.feature, '#', 1) AS INTEGER)
+             END AS field_pos
+      FROM rocc r LEFT JOIN m USING (feature)),
+cold AS (SELECT count(*) AS n FROM (
+           SELECT request_id FROM k GROUP BY 1
+           HAVING count_if(known AND field_pos IS NOT NULL) = 0))
+SELECT field_pos, CAST(count(*) AS BIGINT) AS occurrences,
+       CAST(count_if(NOT known) AS BIGINT) AS unknown,
+       count_if(NOT known) / count(*) AS unknown_share,
+       CAST((SELECT n FROM cold) AS BIGINT) AS cold_requests
+FROM k WHERE field_pos IS NOT NULL GROUP BY 1"""
+
+REQUEST_MODEL_COVERAGE_SQL = f"""
+WITH {common.REQUESTS_SQL}, {common.CURRENT_SQL},
+k AS (SELECT r.request_id, l.model_name, r.feature <> 'bias' AS non_bias,
+             c.feature IS NOT NULL AS known
+      FROM rocc r CROSS JOIN (SELECT DISTINCT model_name FROM cur) l
+      LEFT JOIN cur c ON c.model_name = l.model_name AND c.feature = r.feature),
+per AS (SELECT model_name, request_id, count_if(non_bias) AS toks,
+               count_if(non_bias AND known) AS kn FROM k GROUP BY ALL)
+SELECT model_name, CAST(count(*) AS BIGINT) AS requests,
+       CAST(count_if(kn > 0) AS BIGINT) AS covered_requests,
+       CASE WHEN sum(toks) > 0 THEN sum(kn) / sum(toks) END AS token_coverage
+FROM per GROUP BY 1"""
+
+_RSCORE_FTRL_SQL = f"""{common.REQUESTS_SQL}, {common.CURRENT_SQL},
+{common.current_line_sql(common.FTRL_LINE)},
+s AS (SELECT r.request_id, sum(coalesce(m.weight, 0)) AS margin
+      FROM rocc r LEFT JOIN m USING (feature) GROUP BY 1)"""

@@ -248,3 +248,71 @@ def warm_start_vs_cold_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
             "holdout_loss",
         ))
     return _union(parts)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the queries above return.  Training is
+# unrolled: one materialized CTE per pass.
+
+_FTRL, _ADA = common.FTRL_BASELINE, common.ADADELTA_BASELINE
+_SAVED = f"{common.CURRENT_SQL}, {common.current_line_sql(common.FTRL_LINE, 'ftrl_start')}, " \
+         f"{common.current_line_sql(common.ADADELTA_LINE, 'ada_start')}"
+
+FTRL_UPDATES_SQL = f"""
+WITH {common.EXAMPLES_SQL}, {_SAVED}
+SELECT event_id, feature, weight, b AS n, c AS z
+FROM ({common.proposals_sql(_FTRL, 'ftrl_start')})"""
+
+ADADELTA_UPDATES_SQL = f"""
+WITH {common.EXAMPLES_SQL}, {_SAVED}
+SELECT event_id, feature, weight, b AS avg_sq_grad, c AS avg_sq_delta
+FROM ({common.proposals_sql(_ADA, 'ada_start')})"""
+
+AVERAGE_UPDATES_SQL = f"""
+WITH {common.EXAMPLES_SQL}, {_SAVED}, {common.passes_sql(_FTRL, 'ftrl_start', 1)}
+SELECT feature, CAST(occurrences AS BIGINT) AS occurrences, weight, b AS n, c AS z FROM pass1"""
+
+FTRL_STEP_SQL = f"""
+WITH {common.EXAMPLES_SQL}, {_SAVED}, {common.passes_sql(_FTRL, 'ftrl_start', 1)}
+SELECT feature, weight, b AS n, c AS z FROM model1"""
+
+ADADELTA_STEP_SQL = f"""
+WITH {common.EXAMPLES_SQL}, {_SAVED}, {common.passes_sql(_ADA, 'ada_start', 1)}
+SELECT feature, weight, b AS avg_sq_grad, c AS avg_sq_delta FROM model1"""
+
+FTRL_FIT_SQL = f"""
+WITH {common.EXAMPLES_SQL}, {common.EMPTY_MODEL_SQL}, {common.passes_sql(_FTRL, 'empty_model', 5)}
+SELECT feature, weight, b AS n, c AS z FROM model5"""
+
+ADADELTA_FIT_SQL = f"""
+WITH {common.EXAMPLES_SQL}, {common.EMPTY_MODEL_SQL}, {common.passes_sql(_ADA, 'empty_model', 5)}
+SELECT feature, weight, b AS avg_sq_grad, c AS avg_sq_delta FROM model5"""
+
+
+def _history_sql(rule) -> str:
+    rows = " UNION ALL ".join(
+        f"SELECT {i} AS iteration, loss FROM pass{i} WHERE feature = 'bias'" for i in range(1, 6))
+    return f"""
+WITH {common.EXAMPLES_SQL}, {common.EMPTY_MODEL_SQL}, {common.passes_sql(rule, 'empty_model', 5)}
+SELECT CAST(iteration AS INTEGER) AS iteration, loss FROM ({rows})"""
+
+
+LOSS_HISTORY_SQL = _history_sql(_FTRL)
+ADADELTA_LOSS_HISTORY_SQL = _history_sql(_ADA)
+
+_TRAIN_WINDOW = common.window_examples_sql(common.LOG_START, common.HOLDOUT_START)
+
+HOLDOUT_LOG_LOSS_SQL = f"""
+WITH {_TRAIN_WINDOW}, {common.EMPTY_MODEL_SQL}, {common.passes_sql(_FTRL, 'empty_model', 5)},
+ho AS (SELECT row_number() OVER () AS hid, label, {common.TOKENS_SQL} AS tokens
+       FROM impression_log WHERE label IS NOT NULL AND NOT isnan(label)
+       AND event_time >= TIMESTAMP '{common.HOLDOUT_START}' AND event_time < TIMESTAMP '{common.LOG_END}'),
+hocc AS (SELECT hid, label, unnest(tokens) AS feature FROM ho),
+hs AS (SELECT hid, any_value(label) AS label,
+              1 / (1 + exp(-sum(coalesce(m.weight, 0)))) AS p
+       FROM hocc LEFT JOIN model5 m USING (feature) GROUP BY hid)
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM model5) AS model_rows,
+       CAST(count(*) AS BIGINT) AS holdout_rows,
+       avg(CASE WHEN label > 0 THEN -ln(greatest(p, 1e-20))
+           ELSE -ln(greatest(1 - p, 1e-20)) END) AS holdout_loss
+FROM hs"""

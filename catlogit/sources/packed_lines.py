@@ -30,9 +30,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     """Per line: position count and flags for what the trainer would misread."""
     pieces = tokens.split_packed("features")
     n_fields = tokens.packed_field_count("features")
-    spaced = F.exists(
-        pieces, lambda p: (p != F.lit("")) & (p != F.trim(p))
-    )
+    spaced = F.exists(pieces, lambda p: p.rlike(r"^\s|\s$"))
     return lines.select(
         "line_id",
         n_fields.alias("n_fields"),

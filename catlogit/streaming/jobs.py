@@ -249,3 +249,49 @@ def streaming_incremental_ftrl(spark: SparkSession, data_dir: str,
     if not done:
         return training.empty_model(spark, rule)
     return spark.read.parquet(f"{out}/models/day={done[-1].isoformat()}")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the streams' final tables hold.
+
+STREAMING_LABEL_QUARANTINE_SQL = """
+SELECT event_id, ingest_time, label,
+       CASE WHEN label IS NULL THEN 'null' WHEN isnan(label) THEN 'nan'
+            ELSE 'out_of_range' END AS reason
+FROM impression_log
+WHERE label IS NULL OR isnan(label) OR label NOT IN (0.0, 1.0)"""
+
+STREAMING_DEDUP_IMPRESSIONS_SQL = """
+SELECT event_id, event_time, ingest_time, label FROM impression_log
+QUALIFY row_number() OVER (PARTITION BY event_id
+                           ORDER BY ingest_time, event_time, label NULLS FIRST) = 1"""
+
+STREAMING_FEATURE_COUNTS_SQL = f"""
+WITH {common.EXAMPLES_SQL}
+SELECT feature, CAST(count(*) AS BIGINT) AS occurrences,
+       CAST(count_if(label > 0) AS BIGINT) AS positives
+FROM occ GROUP BY feature"""
+
+STREAMING_SCORING_SQL = f"""
+WITH req AS (
+  SELECT * FROM score_requests
+  QUALIFY row_number() OVER (PARTITION BY request_id
+          ORDER BY requested_at, item NULLS FIRST, item_group NULLS FIRST, brand NULLS FIRST,
+                   flag_a NULLS FIRST, flag_b NULLS FIRST, flag_c NULLS FIRST) = 1),
+rocc AS (SELECT request_id, unnest({common.TOKENS_SQL}) AS feature FROM req),
+{common.CURRENT_SQL}, {common.current_line_sql(common.FTRL_LINE)},
+s AS (SELECT r.request_id, sum(coalesce(m.weight, 0)) AS margin
+      FROM rocc r LEFT JOIN m USING (feature) GROUP BY 1)
+SELECT s.request_id, req.requested_at, s.margin, 1 / (1 + exp(-s.margin)) AS probability
+FROM s JOIN req USING (request_id)"""
+
+STREAMING_HOURLY_LOSS_SQL = f"""
+WITH {common.EXAMPLES_SQL}, {common.CURRENT_SQL}, {common.current_line_sql(common.FTRL_LINE)},
+sc AS (SELECT o.rid, any_value(o.label) AS label, sum(coalesce(m.weight, 0)) AS margin
+       FROM occ o LEFT JOIN m USING (feature) GROUP BY o.rid),
+sp AS (SELECT sc.*, 1 / (1 + exp(-margin)) AS p, e.event_time FROM sc JOIN ex e USING (rid))
+SELECT date_trunc('hour', event_time) AS window_start, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count_if(label > 0) AS BIGINT) AS positives,
+       avg(CASE WHEN label > 0 THEN -ln(greatest(p, 1e-20))
+           ELSE -ln(greatest(1 - p, 1e-20)) END) AS loss
+FROM sp GROUP BY 1"""
