@@ -76,7 +76,9 @@ def adadelta_line(spark, data_dir) -> DataFrame:
 
 # ---------------------------------------------------------------------------
 # Reference SQL fragments (DuckDB dialect) used by the queries' SQL statements
-# of what they return; tables are views named after the tables.
+# of what they return; tables are views named after the tables.  NaN is tested
+# on the text form of a double, since DuckDB's isnan() can miss NaN values
+# read from parquet.
 
 # Token list of an impression-shaped row.
 TOKENS_SQL = """list_filter([
@@ -91,7 +93,7 @@ TOKENS_SQL = """list_filter([
 # Trainable impressions with a row id and their token list.
 EXAMPLES_SQL = f"""ex AS (
   SELECT row_number() OVER () AS rid, *, {TOKENS_SQL} AS tokens
-  FROM impression_log WHERE label IS NOT NULL AND NOT isnan(label)),
+  FROM impression_log WHERE label IS NOT NULL AND NOT (CAST(label AS VARCHAR) ILIKE '%nan%')),
 occ AS (SELECT rid, event_id, label, unnest(tokens) AS feature FROM ex)"""
 
 STATE_REGEX = (r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)"
@@ -114,7 +116,7 @@ parsed AS (
 CURRENT_SQL = f"""{PARSED_SQL},
 latest AS (SELECT model_name, max(saved_at) AS saved_at FROM saved_models GROUP BY ALL),
 cur AS (SELECT p.* FROM parsed p JOIN latest USING (model_name, saved_at)
-        WHERE NOT isnan(p.weight))"""
+        WHERE NOT (CAST(p.weight AS VARCHAR) ILIKE '%nan%'))"""
 
 
 def current_line_sql(line: str, name: str = "m") -> str:
@@ -189,7 +191,7 @@ def passes_sql(rule, start: str, passes: int, occ: str = "occ") -> str:
          sum(loss) / count(*) AS loss
   FROM ({proposals_sql(rule, prev, occ)}) GROUP BY feature),
 model{i} AS (SELECT feature, weight, b, c FROM pass{i}
-             WHERE abs(weight) > {thr} AND NOT isnan(weight))""")
+             WHERE abs(weight) > {thr} AND NOT (CAST(weight AS VARCHAR) ILIKE '%nan%'))""")
         prev = f"model{i}"
     return ",\n".join(ctes)
 
@@ -201,7 +203,7 @@ EMPTY_MODEL_SQL = ("empty_model AS (SELECT CAST(NULL AS VARCHAR) AS feature, "
 
 def window_examples_sql(start: str = None, end: str = None, table: str = "impression_log") -> str:
     """``ex``/``occ`` CTEs over trainable impressions with event_time in [start, end)."""
-    cond = "label IS NOT NULL AND NOT isnan(label)"
+    cond = "label IS NOT NULL AND NOT (CAST(label AS VARCHAR) ILIKE '%nan%')"
     if start:
         cond += f" AND event_time >= TIMESTAMP '{start}'"
     if end:
@@ -216,5 +218,5 @@ PACKED_EXAMPLES_SQL = """ex AS (
          list_filter(list_transform(string_split(coalesce(features, ''), ','),
                      lambda x, i: CASE WHEN x <> '' THEN CAST(i AS VARCHAR) || '#' || x END),
                      lambda x: x IS NOT NULL) || ['bias'] AS tokens
-  FROM labeled_lines WHERE label IS NOT NULL AND NOT isnan(label)),
+  FROM labeled_lines WHERE label IS NOT NULL AND NOT (CAST(label AS VARCHAR) ILIKE '%nan%')),
 occ AS (SELECT rid, event_id, label, unnest(tokens) AS feature FROM ex)"""

@@ -248,10 +248,10 @@ SELECT event_id, label, feature FROM occ"""
 
 LABEL_QUARANTINE_SQL = """
 SELECT event_id, ingest_time, label,
-       CASE WHEN label IS NULL THEN 'null' WHEN isnan(label) THEN 'nan'
+       CASE WHEN label IS NULL THEN 'null' WHEN (CAST(label AS VARCHAR) ILIKE '%nan%') THEN 'nan'
             ELSE 'out_of_range' END AS reason
 FROM impression_log
-WHERE label IS NULL OR isnan(label) OR label NOT IN (0.0, 1.0)"""
+WHERE label IS NULL OR (CAST(label AS VARCHAR) ILIKE '%nan%') OR label NOT IN (0.0, 1.0)"""
 
 FEATURE_COUNTS_SQL = f"""
 WITH {common.EXAMPLES_SQL}
@@ -319,5 +319,5 @@ VALIDATE_ADMISSION_RATES_SQL = """
 SELECT r.run_id, r.field_pos, r.rate,
        coalesce(r.run_id IN (SELECT run_id FROM run_configs)
                 AND r.field_pos BETWEEN 1 AND 6
-                AND NOT isnan(r.rate) AND r.rate >= 0 AND r.rate <= 1, false) AS valid
+                AND NOT (CAST(r.rate AS VARCHAR) ILIKE '%nan%') AND r.rate >= 0 AND r.rate <= 1, false) AS valid
 FROM admission_rates r"""

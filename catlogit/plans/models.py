@@ -168,9 +168,9 @@ v AS (SELECT DISTINCT saved_at FROM saved_models WHERE model_name = '{common.FTR
       ORDER BY saved_at DESC LIMIT 2),
 newer AS (SELECT max(saved_at) AS t FROM v), older AS (SELECT min(saved_at) AS t FROM v),
 o AS (SELECT feature, weight FROM parsed WHERE model_name = '{common.FTRL_LINE}'
-      AND saved_at = (SELECT t FROM older) AND NOT isnan(weight)),
+      AND saved_at = (SELECT t FROM older) AND NOT (CAST(weight AS VARCHAR) ILIKE '%nan%')),
 n AS (SELECT feature, weight FROM parsed WHERE model_name = '{common.FTRL_LINE}'
-      AND saved_at = (SELECT t FROM newer) AND NOT isnan(weight)),
+      AND saved_at = (SELECT t FROM newer) AND NOT (CAST(weight AS VARCHAR) ILIKE '%nan%')),
 j AS (SELECT coalesce(o.feature, n.feature) AS feature, o.weight AS old_weight,
              n.weight AS new_weight FROM o FULL OUTER JOIN n ON o.feature = n.feature)
 SELECT feature,

@@ -305,7 +305,7 @@ _TRAIN_WINDOW = common.window_examples_sql(common.LOG_START, common.HOLDOUT_STAR
 HOLDOUT_LOG_LOSS_SQL = f"""
 WITH {_TRAIN_WINDOW}, {common.EMPTY_MODEL_SQL}, {common.passes_sql(_FTRL, 'empty_model', 5)},
 ho AS (SELECT row_number() OVER () AS hid, label, {common.TOKENS_SQL} AS tokens
-       FROM impression_log WHERE label IS NOT NULL AND NOT isnan(label)
+       FROM impression_log WHERE label IS NOT NULL AND NOT (CAST(label AS VARCHAR) ILIKE '%nan%')
        AND event_time >= TIMESTAMP '{common.HOLDOUT_START}' AND event_time < TIMESTAMP '{common.LOG_END}'),
 hocc AS (SELECT hid, label, unnest(tokens) AS feature FROM ho),
 hs AS (SELECT hid, any_value(label) AS label,

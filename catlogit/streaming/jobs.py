@@ -256,10 +256,10 @@ def streaming_incremental_ftrl(spark: SparkSession, data_dir: str,
 
 STREAMING_LABEL_QUARANTINE_SQL = """
 SELECT event_id, ingest_time, label,
-       CASE WHEN label IS NULL THEN 'null' WHEN isnan(label) THEN 'nan'
+       CASE WHEN label IS NULL THEN 'null' WHEN (CAST(label AS VARCHAR) ILIKE '%nan%') THEN 'nan'
             ELSE 'out_of_range' END AS reason
 FROM impression_log
-WHERE label IS NULL OR isnan(label) OR label NOT IN (0.0, 1.0)"""
+WHERE label IS NULL OR (CAST(label AS VARCHAR) ILIKE '%nan%') OR label NOT IN (0.0, 1.0)"""
 
 STREAMING_DEDUP_IMPRESSIONS_SQL = """
 SELECT event_id, event_time, ingest_time, label FROM impression_log
