@@ -175,8 +175,8 @@ def cross_validated_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Click probability of each final-week impression from FTRL trained on three weeks."""
-    fitted = training.fit(common.training_window(spark, data_dir), common.FTRL_BASELINE)
+    """Click probability of each final-week impression from a model trained on three weeks."""
+    fitted = training.fit(common.training_window(spark, data_dir), common.HOLDOUT_MODEL)
     ho = common.holdout(spark, data_dir, "event_id")
     return holdout_scores(fitted.model, ho, ("event_id", "label")).select(
         "event_id", "label", "probability"
@@ -184,12 +184,12 @@ def holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conversion probability of final-week packed lines from FTRL trained on earlier lines."""
+    """Conversion probability of final-week packed lines from a model trained on earlier lines."""
     lines = common.labeled_lines(spark, data_dir)
     train = packed_lines.training_lines(
         lines.where(F.col("exported_at") < times.ntz(common.HOLDOUT_START))
     )
-    fitted = training.fit(train, common.FTRL_BASELINE)
+    fitted = training.fit(train, common.HOLDOUT_MODEL)
     ho = packed_lines.encode_lines(
         lines.where(
             (F.col("exported_at") >= times.ntz(common.HOLDOUT_START))
