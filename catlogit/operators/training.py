@@ -33,6 +33,7 @@ from typing import Callable, Optional
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import StorageLevel
 
 from catlogit.functions import logistic, tokens
 from catlogit.operators import occurrences as occ_ops
@@ -60,28 +61,41 @@ def prepare_occurrences(
     keep: tuple = (),
     materialize: bool = True,
 ) -> DataFrame:
-    """Training occurrences ``row_id, label, [keep], feature``.
+    """Training occurrences ``row_id, label, [keep], feature``, partitioned by row_id.
 
     ``encoded`` has ``label`` and ``tokens``.  Examples get a unique
-    ``row_id`` (repeated rows stay separate examples), are hash-partitioned
-    and sorted by it once, and are exploded after that, so the long form
-    inherits the partitioning without a second shuffle.  With
-    ``materialize`` the result is checkpointed, fixing the ids.
+    ``row_id`` (repeated rows stay separate examples).  With ``materialize``
+    the examples are first written with a reliable checkpoint, which fixes
+    the ids; then they are hash-partitioned by ``row_id`` once, exploded,
+    sorted within partitions and persisted.  The persisted relation keeps
+    that partitioning and order, so every pass's per-example window needs
+    no shuffle and no sort; a lost cached block is recomputed from the
+    checkpoint by the same deterministic repartition.  The caller releases
+    it with ``unpersist()``.
     """
     spark = encoded.sparkSession
     n = num_partitions or default_partitions(spark)
-    ex = (
-        encoded.select(F.monotonically_increasing_id().alias("row_id"), "label", *keep, "tokens")
-        .repartition(n, "row_id")
+    wide = encoded.select(F.monotonically_increasing_id().alias("row_id"), "label", *keep, "tokens")
+    if materialize:
+        checkpoint_root(spark)
+        wide = wide.checkpoint(eager=True)
+    # Shuffle the one-row-per-example form, then explode: the long form keeps
+    # the hash partitioning on row_id, and one local sort fixes the order.
+    occ = (
+        wide.repartition(n, "row_id")
+        .select("row_id", "label", *keep, F.explode("tokens").alias("feature"))
         .sortWithinPartitions("row_id")
     )
-    occ = ex.select("row_id", "label", *keep, F.explode("tokens").alias("feature"))
     if materialize:
-        checkpoint_root(spark)
-        occ = occ.checkpoint(eager=True)
+        occ = occ.persist(StorageLevel.MEMORY_AND_DISK)
     return occ
 
 
+def vocabulary_size(occ: DataFrame) -> int:
+    """Distinct features of the occurrences: an upper bound on any model a pass returns."""
+    return occ.select("feature").distinct().count()
+
+
 @dataclass(frozen=True)
 class Admission:
     """Admission of unknown tokens: ``rates(field_pos, rate)``, at most one per field."""
@@ -165,8 +179,7 @@ def truncate_model(model: DataFrame, threshold: float) -> DataFrame:
 @dataclass
 class PassResult:
     model: DataFrame
-    rows: int
-    loss: Optional[float]
+    history: DataFrame  # one row: iteration, loss (NULL unless loss is tracked)
 
 
 def run_pass(
@@ -175,39 +188,47 @@ def run_pass(
     rule,
     *,
     iteration: int = 1,
-    model_rows: Optional[int] = None,
+    broadcast: bool = True,
     admission: Optional[Admission] = None,
     with_loss: bool = False,
 ) -> PassResult:
-    """One materialized pass: the next (truncated) model, its size and the pass loss."""
-    broadcast = scoring.should_broadcast(model, model_rows)
+    """One materialized pass: the next (truncated) model and the pass's loss row.
+
+    The pass runs as a single job whose result is written with a reliable
+    checkpoint; the next model and the loss row are cheap reads of it.
+    """
     props = proposals(
         occ, model, rule, iteration=iteration, admission=admission,
         with_loss=with_loss, broadcast=broadcast,
     )
     stats = average_proposals(props, rule, with_loss).checkpoint(eager=True)
-    keep = rule.keep(F.col("weight"))
-    facts = [F.count_if(keep).alias("rows")]
+    b, c = rule.state_columns
+    next_model = stats.where(rule.keep(F.col("weight"))).select("feature", "weight", b, c)
     if with_loss:
-        facts.append(
-            F.max(
-                F.when(
-                    F.col("feature") == F.lit(tokens.BIAS),
-                    F.col("_loss_sum") / F.col("occurrences"),
-                )
-            ).alias("loss")
+        loss = F.max(
+            F.when(F.col("feature") == F.lit(tokens.BIAS), F.col("_loss_sum") / F.col("occurrences"))
         )
-    row = stats.agg(*facts).first()
-    b, c = rule.state_columns
-    next_model = stats.where(keep).select("feature", "weight", b, c)
-    return PassResult(next_model, int(row["rows"]), row["loss"] if with_loss else None)
+    else:
+        loss = F.max(F.lit(None).cast("double"))
+    history = stats.agg(loss.alias("loss")).select(
+        F.lit(iteration).cast("int").alias("iteration"), "loss"
+    )
+    return PassResult(next_model, history)
 
 
-@dataclass
 class FitResult:
-    model: DataFrame
-    history: DataFrame
-    rows: int
+    """Final model and loss history of a fit; ``rows`` counts the model on first use."""
+
+    def __init__(self, model: DataFrame, history: DataFrame):
+        self.model = model
+        self.history = history
+        self._rows = None
+
+    @property
+    def rows(self) -> int:
+        if self._rows is None:
+            self._rows = self.model.count()
+        return self._rows
 
 
 def fit(
@@ -219,44 +240,52 @@ def fit(
     admission: Optional[Admission] = None,
     track_loss: Optional[bool] = None,
     first_iteration: int = 1,
-    on_pass: Optional[Callable[[int, DataFrame, Optional[float]], None]] = None,
+    on_pass: Optional[Callable[[int, DataFrame, DataFrame], None]] = None,
     occurrences: Optional[DataFrame] = None,
 ) -> FitResult:
     """Run passes of ``rule`` over encoded examples (``label, tokens``).
 
-    ``occurrences`` may pass the output of ``prepare_occurrences`` for these
-    examples, so that several fits share one materialized input.
-
     Starts from ``start_model`` (default: empty) and runs passes
     ``first_iteration .. iterations`` (default ``rule.iterations``).
-    ``on_pass(i, model, loss)`` is called after each materialized pass, e.g.
-    to persist it.  Returns the final model, the loss history (one row per
-    pass when loss is tracked) and the final model's row count.
+    ``on_pass(i, model, history_row)`` is called after each materialized
+    pass, e.g. to persist it.  ``occurrences`` may pass the output of
+    ``prepare_occurrences`` for these examples, so that several fits share
+    one materialized input (the caller then releases it).
+
+    Broadcasting is decided from sizes known before the passes: the start
+    model's row count for the first pass, and the number of distinct
+    features of the examples for the later ones, since a pass only returns
+    features that occur in its examples.
     """
     spark = encoded.sparkSession
     checkpoint_root(spark)
     last = iterations if iterations is not None else rule.iterations
     with_loss = rule.track_loss if track_loss is None else track_loss
     model = start_model if start_model is not None else empty_model(spark, rule)
-    rows = None if start_model is not None else 0
-    history = []
-    if first_iteration <= last:
-        occ = occurrences
-        if occ is None:
-            occ = prepare_occurrences(encoded, rule.num_partitions)
+    history = spark.createDataFrame([], HISTORY_SCHEMA)
+    if first_iteration > last:
+        return FitResult(model, history)
+    owned = occurrences is None
+    occ = prepare_occurrences(encoded, rule.num_partitions) if owned else occurrences
+    try:
+        limit_ok = scoring.should_broadcast(occ, vocabulary_size(occ))
+        first_ok = True if start_model is None else scoring.should_broadcast(start_model)
+        passes = []
         for i in range(first_iteration, last + 1):
-            result = run_pass(
-                occ, model, rule, iteration=i, model_rows=rows,
-                admission=admission, with_loss=with_loss,
-            )
-            model, rows = result.model, result.rows
-            if with_loss:
-                history.append((i, result.loss))
+            broadcast = first_ok if i == first_iteration else limit_ok
+            result = run_pass(occ, model, rule, iteration=i, broadcast=broadcast,
+                              admission=admission, with_loss=with_loss)
+            model = result.model
+            passes.append(result.history)
             if on_pass is not None:
-                on_pass(i, model, result.loss)
-    if rows is None:
-        rows = model.count()
-    return FitResult(model, spark.createDataFrame(history, HISTORY_SCHEMA), rows)
+                on_pass(i, model, result.history)
+    finally:
+        if owned:
+            occ.unpersist()
+    if with_loss:
+        for h in passes:
+            history = history.unionByName(h)
+    return FitResult(model, history)
 
 
 def step(encoded: DataFrame, model: DataFrame, rule, **kwargs) -> DataFrame:

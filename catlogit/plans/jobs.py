@@ -185,10 +185,9 @@ def resumable_fit(spark: SparkSession, encoded: DataFrame, rule, state_dir: str,
     if done:
         start = model_store.load_model(spark, f"{state_dir}/passes/iteration={done}")
 
-    def persist(i, model, loss):
+    def persist(i, model, history_row):
         model.write.mode("overwrite").parquet(f"{state_dir}/passes/iteration={i}")
-        spark.createDataFrame([(i, loss)], training.HISTORY_SCHEMA).write.mode("append").parquet(
-            f"{state_dir}/progress")
+        history_row.write.mode("append").parquet(f"{state_dir}/progress")
         if stop_after is not None and i >= stop_after and i < rule.iterations:
             raise StopRequested(i)
 

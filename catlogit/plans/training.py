@@ -121,7 +121,13 @@ def positive_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         rule = common.FTRL_BASELINE.with_settings(positive_weight=c)
         hist = training.fit(ex, rule, track_loss=True, occurrences=occ).history
         parts.append(hist.select(F.lit(c).alias("positive_weight"), "iteration", "loss"))
-    return _union(parts)
+    return _release(occ, _union(parts))
+
+
+def _release(occ: DataFrame, result: DataFrame) -> DataFrame:
+    """Release the shared occurrences; ``result`` only reads the fits' checkpoints."""
+    occ.unpersist()
+    return result
 
 
 def _union(parts) -> DataFrame:
@@ -146,7 +152,7 @@ def l1_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(l1).alias("l1"), F.lit(fitted.rows).cast("bigint").alias("model_rows"),
             "bias_weight",
         ))
-    return _union(parts)
+    return _release(occ, _union(parts))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +163,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     for t in ADADELTA_THRESHOLDS:
         rule = common.ADADELTA_BASELINE.with_settings(threshold=t)
         rows.append((t, training.fit(ex, rule, occurrences=occ).rows))
+    occ.unpersist()
     return spark.createDataFrame(rows, "threshold double, model_rows bigint")
 
 
@@ -228,7 +235,7 @@ def ftrl_vs_adadelta_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(name).alias("rule"), F.lit(fitted.rows).cast("bigint").alias("model_rows"),
             "holdout_loss", "holdout_auc",
         ))
-    return _union(parts)
+    return _release(occ, _union(parts))
 
 
 def warm_start_vs_cold_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,7 +254,7 @@ def warm_start_vs_cold_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(name).alias("start"), F.lit(fitted.rows).cast("bigint").alias("model_rows"),
             "holdout_loss",
         ))
-    return _union(parts)
+    return _release(occ, _union(parts))
 
 
 # ---------------------------------------------------------------------------
