@@ -37,10 +37,11 @@ def should_broadcast(model: DataFrame, rows: Optional[int] = None) -> bool:
 
 
 def state_lookup(
-    model: DataFrame, state_cols: Sequence[str] = (), broadcast: Optional[bool] = None
+    model: DataFrame, state_cols: Sequence[str] = (), broadcast: Optional[bool] = None,
+    key: str = "feature",
 ) -> DataFrame:
-    """``feature, _w, _s0, _s1, _known`` ready to join, with the join strategy chosen."""
-    cols = [F.col("feature"), F.col("weight").alias("_w")]
+    """``key, _w, _s0, _s1, _known`` ready to join, with the join strategy chosen."""
+    cols = [F.col(key), F.col("weight").alias("_w")]
     cols += [F.col(c).alias(f"_s{i}") for i, c in enumerate(state_cols)]
     lookup = model.select(*cols, F.lit(True).alias("_known"))
     if broadcast is None:
@@ -53,14 +54,15 @@ def attach_state(
     model: DataFrame,
     state_cols: Sequence[str] = (),
     broadcast: Optional[bool] = None,
+    key: str = "feature",
 ) -> DataFrame:
     """``occ`` plus the start state of each token: weight, state columns, known.
 
     Tokens the model lacks get zeros and ``known = false``; the match is on
-    exact token text.
+    exact token text (or on the token id ``key`` of an encoded vocabulary).
     """
-    lookup = state_lookup(model, state_cols, broadcast)
-    j = occ.join(lookup, "feature", "left")
+    lookup = state_lookup(model, state_cols, broadcast, key)
+    j = occ.join(lookup, key, "left")
     out = [F.col(c) for c in occ.columns]
     out.append(F.coalesce(F.col("_w"), F.lit(0.0)).alias("weight"))
     out += [F.coalesce(F.col(f"_s{i}"), F.lit(0.0)).alias(c) for i, c in enumerate(state_cols)]

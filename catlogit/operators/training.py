@@ -56,44 +56,106 @@ def empty_model(spark: SparkSession, rule) -> DataFrame:
 
 
 def prepare_occurrences(
-    encoded: DataFrame,
-    num_partitions: Optional[int] = None,
-    keep: tuple = (),
-    materialize: bool = True,
+    encoded: DataFrame, num_partitions: Optional[int] = None, keep: tuple = ()
 ) -> DataFrame:
-    """Training occurrences ``row_id, label, [keep], feature``, partitioned by row_id.
-
-    ``encoded`` has ``label`` and ``tokens``.  Examples get a unique
-    ``row_id`` (repeated rows stay separate examples).  With ``materialize``
-    the examples are first written with a reliable checkpoint, which fixes
-    the ids; then they are hash-partitioned by ``row_id`` once, exploded,
-    sorted within partitions and persisted.  The persisted relation keeps
-    that partitioning and order, so every pass's per-example window needs
-    no shuffle and no sort; a lost cached block is recomputed from the
-    checkpoint by the same deterministic repartition.  The caller releases
-    it with ``unpersist()``.
+    """Occurrences ``row_id, label, [keep], feature`` for a one-off pass.
+
+    Examples get a unique ``row_id`` before the explode (expressions beside a
+    generator in one select are evaluated once per generated row), are
+    hash-partitioned by it and sorted, so the per-example window needs no
+    further shuffle.
+    """
+    n = num_partitions or default_partitions(encoded.sparkSession)
+    ids = encoded.select(F.monotonically_increasing_id().alias("row_id"), "label", *keep, "tokens")
+    return (
+        ids.repartition(n, "row_id")
+        .select("row_id", "label", *keep, F.explode("tokens").alias("feature"))
+        .sortWithinPartitions("row_id")
+    )
+
+
+@dataclass
+class TrainingInput:
+    """Materialized training occurrences with tokens encoded as integer ids.
+
+    ``occ``: ``row_id, label, fid, is_bias, field_pos``, hash-partitioned and
+    sorted by ``row_id`` and persisted.  ``vocabulary``: ``fid, feature``,
+    checkpointed.  ``size``: the vocabulary's row count, an upper bound on
+    the size of any model a pass over these examples returns.
+    """
+
+    occ: DataFrame
+    vocabulary: DataFrame
+    size: int
+
+    def unpersist(self) -> None:
+        self.occ.unpersist()
+
+
+def prepare_training(encoded: DataFrame, num_partitions: Optional[int] = None) -> TrainingInput:
+    """Materialize encoded examples (``label, tokens``) for a series of passes.
+
+    The examples are written once with a reliable checkpoint (fixing their
+    ids), their distinct tokens get integer ids (checkpointed too), and the
+    long form is built by one shuffle of the one-row-per-example form, an
+    explode, a join with the vocabulary and a local sort, then persisted.
+    Passes then join and aggregate on long keys instead of token text, and
+    the persisted relation keeps its partitioning and order, so the
+    per-example window needs no shuffle and no sort.  A lost cached block is
+    recomputed from the checkpoints by the same deterministic steps.
     """
     spark = encoded.sparkSession
+    checkpoint_root(spark)
     n = num_partitions or default_partitions(spark)
-    wide = encoded.select(F.monotonically_increasing_id().alias("row_id"), "label", *keep, "tokens")
-    if materialize:
-        checkpoint_root(spark)
-        wide = wide.checkpoint(eager=True)
-    # Shuffle the one-row-per-example form, then explode: the long form keeps
-    # the hash partitioning on row_id, and one local sort fixes the order.
+    wide = encoded.select(
+        F.monotonically_increasing_id().alias("row_id"), "label", "tokens"
+    ).checkpoint(eager=True)
+    vocabulary = (
+        wide.select(F.explode("tokens").alias("feature")).distinct()
+        .select(F.monotonically_increasing_id().alias("fid"), "feature")
+        .checkpoint(eager=True)
+    )
+    size = vocabulary.count()
+    small = scoring.should_broadcast(vocabulary, size)
+    long_form = wide.repartition(n, "row_id").select(
+        "row_id", "label", F.explode("tokens").alias("feature"))
+    if small:
+        joined = long_form.join(F.broadcast(vocabulary), "feature")
+    else:
+        joined = long_form.join(vocabulary.hint("merge"), "feature").repartition(n, "row_id")
     occ = (
-        wide.repartition(n, "row_id")
-        .select("row_id", "label", *keep, F.explode("tokens").alias("feature"))
+        joined.select(
+            "row_id", "label", "fid",
+            (F.col("feature") == F.lit(tokens.BIAS)).alias("is_bias"),
+            tokens.token_position("feature").alias("field_pos"),
+        )
         .sortWithinPartitions("row_id")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    if materialize:
-        occ = occ.persist(StorageLevel.MEMORY_AND_DISK)
-    return occ
+    return TrainingInput(occ, vocabulary, size)
 
 
-def vocabulary_size(occ: DataFrame) -> int:
-    """Distinct features of the occurrences: an upper bound on any model a pass returns."""
-    return occ.select("feature").distinct().count()
+def _lookup(vocabulary: DataFrame, small: bool) -> DataFrame:
+    return F.broadcast(vocabulary) if small else vocabulary.hint("merge")
+
+
+def to_ids(model: DataFrame, data: TrainingInput, rule) -> DataFrame:
+    """A model keyed by token text, re-keyed by the vocabulary's ids.
+
+    Tokens that do not occur in the examples are left out: a pass would drop
+    them anyway.
+    """
+    b, c = rule.state_columns
+    small = scoring.should_broadcast(data.vocabulary, data.size)
+    return model.join(_lookup(data.vocabulary, small), "feature").select("fid", "weight", b, c)
+
+
+def to_features(model_ids: DataFrame, data: TrainingInput, rule) -> DataFrame:
+    """A model keyed by ids, re-keyed by token text."""
+    b, c = rule.state_columns
+    small = scoring.should_broadcast(data.vocabulary, data.size)
+    return model_ids.join(_lookup(data.vocabulary, small), "fid").select(
+        "feature", "weight", b, c)
 
 
 @dataclass(frozen=True)
@@ -114,14 +176,20 @@ def proposals(
     with_loss: bool = False,
     broadcast: Optional[bool] = None,
     keep: tuple = (),
+    key: str = "feature",
 ) -> DataFrame:
-    """Per occurrence: ``[keep], feature, weight, <b>, <c>`` proposed by ``rule``.
+    """Per occurrence: ``[keep], <key>, weight, <b>, <c>`` proposed by ``rule``.
 
+    ``key`` is ``feature`` (token text) or ``fid`` for occurrences from
+    ``encode_vocabulary``, which also carry ``is_bias`` and ``field_pos``.
     With ``with_loss`` the ``bias`` occurrence of each example also carries
     the example's reported loss in ``_loss`` (NULL elsewhere).
     """
     b, c = rule.state_columns
-    j = scoring.attach_state(occ, model, (b, c), broadcast)
+    encoded_ids = key != "feature"
+    is_bias = F.col("is_bias") if encoded_ids else (F.col("feature") == F.lit(tokens.BIAS))
+    position = F.col("field_pos") if encoded_ids else tokens.token_position("feature")
+    j = scoring.attach_state(occ, model, (b, c), broadcast, key)
     by_row = Window.partitionBy("row_id")
     j = j.withColumn("_margin", F.sum("weight").over(by_row))
     penalized = with_loss and rule.regularized_loss
@@ -133,31 +201,31 @@ def proposals(
     g = rule.gradient(F.col("label"), p)
     w1, b1, c1 = rule.propose(F.col("weight"), F.col(b), F.col(c), g)
     cols = [F.col(k) for k in keep] + [
-        F.col("feature"), w1.alias("weight"), b1.alias(b), c1.alias(c)
+        F.col(key), w1.alias("weight"), b1.alias(b), c1.alias(c)
     ]
     if with_loss:
         loss = rule.row_loss(F.col("label"), p)
         if penalized:
             loss = loss + rule.penalty(F.col("_abs"), F.col("_sq"))
-        cols.append(F.when(F.col("feature") == F.lit(tokens.BIAS), loss).alias("_loss"))
+        cols.append(F.when(is_bias, loss).alias("_loss"))
     if admission is not None:
         rates = F.broadcast(
             admission.rates.select(F.col("field_pos").alias("_pos"), F.col("rate").alias("_rate"))
         )
-        j = j.withColumn("_pos_of", tokens.token_position("feature")).join(
+        j = j.withColumn("_pos_of", position).withColumn("_bias_of", is_bias).join(
             rates, F.col("_pos_of") == F.col("_pos"), "left"
         )
         j = j.where(
-            occ_ops.admission_filter(
-                F.col("known"), F.col("_pos_of"), F.col("_rate"),
-                F.col("row_id"), F.col("feature"), admission.seed, iteration,
-            )
+            (F.col("known") | F.col("_bias_of") | F.col("_rate").isNull())
+            | (occ_ops.hash_uniform(F.lit(admission.seed), F.lit(iteration), F.col("row_id"),
+                                    F.col(key)) < F.col("_rate"))
         )
     return j.select(*cols)
 
 
-def average_proposals(props: DataFrame, rule, with_loss: bool = False) -> DataFrame:
-    """Per feature: ``occurrences`` and the mean of each proposed value (no truncation)."""
+def average_proposals(props: DataFrame, rule, with_loss: bool = False,
+                      key: str = "feature") -> DataFrame:
+    """Per token: ``occurrences`` and the mean of each proposed value (no truncation)."""
     b, c = rule.state_columns
     aggs = [
         F.count(F.lit(1)).alias("occurrences"),
@@ -167,7 +235,7 @@ def average_proposals(props: DataFrame, rule, with_loss: bool = False) -> DataFr
     ]
     if with_loss:
         aggs.append(F.sum("_loss").alias("_loss_sum"))
-    return props.groupBy("feature").agg(*aggs)
+    return props.groupBy(key).agg(*aggs)
 
 
 def truncate_model(model: DataFrame, threshold: float) -> DataFrame:
@@ -191,6 +259,7 @@ def run_pass(
     broadcast: bool = True,
     admission: Optional[Admission] = None,
     with_loss: bool = False,
+    key: str = "feature",
 ) -> PassResult:
     """One materialized pass: the next (truncated) model and the pass's loss row.
 
@@ -199,15 +268,14 @@ def run_pass(
     """
     props = proposals(
         occ, model, rule, iteration=iteration, admission=admission,
-        with_loss=with_loss, broadcast=broadcast,
+        with_loss=with_loss, broadcast=broadcast, key=key,
     )
-    stats = average_proposals(props, rule, with_loss).checkpoint(eager=True)
+    stats = average_proposals(props, rule, with_loss, key).checkpoint(eager=True)
     b, c = rule.state_columns
-    next_model = stats.where(rule.keep(F.col("weight"))).select("feature", "weight", b, c)
+    next_model = stats.where(rule.keep(F.col("weight"))).select(key, "weight", b, c)
     if with_loss:
-        loss = F.max(
-            F.when(F.col("feature") == F.lit(tokens.BIAS), F.col("_loss_sum") / F.col("occurrences"))
-        )
+        # Only the bias token carries loss sums; every example has one bias.
+        loss = F.max(F.col("_loss_sum") / F.col("occurrences"))
     else:
         loss = F.max(F.lit(None).cast("double"))
     history = stats.agg(loss.alias("loss")).select(
@@ -249,43 +317,49 @@ def fit(
     ``first_iteration .. iterations`` (default ``rule.iterations``).
     ``on_pass(i, model, history_row)`` is called after each materialized
     pass, e.g. to persist it.  ``occurrences`` may pass the output of
-    ``prepare_occurrences`` for these examples, so that several fits share
-    one materialized input (the caller then releases it).
+    ``prepare_training`` for these examples, so that several fits share one
+    materialized input (the caller then releases it).
 
-    Broadcasting is decided from sizes known before the passes: the start
-    model's row count for the first pass, and the number of distinct
-    features of the examples for the later ones, since a pass only returns
-    features that occur in its examples.
+    Broadcasting is decided from sizes known before the passes: the number
+    of distinct tokens of the examples bounds every model after the first
+    pass (a pass only returns tokens that occur), and the start model is
+    re-keyed to the vocabulary, so it obeys the same bound.
     """
     spark = encoded.sparkSession
     checkpoint_root(spark)
     last = iterations if iterations is not None else rule.iterations
     with_loss = rule.track_loss if track_loss is None else track_loss
-    model = start_model if start_model is not None else empty_model(spark, rule)
     history = spark.createDataFrame([], HISTORY_SCHEMA)
     if first_iteration > last:
+        model = start_model if start_model is not None else empty_model(spark, rule)
         return FitResult(model, history)
     owned = occurrences is None
-    occ = prepare_occurrences(encoded, rule.num_partitions) if owned else occurrences
+    data = prepare_training(encoded, rule.num_partitions) if owned else occurrences
     try:
-        limit_ok = scoring.should_broadcast(occ, vocabulary_size(occ))
-        first_ok = True if start_model is None else scoring.should_broadcast(start_model)
+        b, c = rule.state_columns
+        small = scoring.should_broadcast(data.vocabulary, data.size)
+        if start_model is None:
+            model = spark.createDataFrame([], f"fid bigint, weight double, {b} double, {c} double")
+            first_ok = True
+        else:
+            model = to_ids(start_model, data, rule)
+            first_ok = small or scoring.should_broadcast(start_model)
         passes = []
         for i in range(first_iteration, last + 1):
-            broadcast = first_ok if i == first_iteration else limit_ok
-            result = run_pass(occ, model, rule, iteration=i, broadcast=broadcast,
-                              admission=admission, with_loss=with_loss)
+            broadcast = first_ok if i == first_iteration else small
+            result = run_pass(data.occ, model, rule, iteration=i, broadcast=broadcast,
+                              admission=admission, with_loss=with_loss, key="fid")
             model = result.model
             passes.append(result.history)
             if on_pass is not None:
-                on_pass(i, model, result.history)
+                on_pass(i, to_features(model, data, rule), result.history)
     finally:
         if owned:
-            occ.unpersist()
+            data.unpersist()
     if with_loss:
         for h in passes:
             history = history.unionByName(h)
-    return FitResult(model, history)
+    return FitResult(to_features(model, data, rule), history)
 
 
 def step(encoded: DataFrame, model: DataFrame, rule, **kwargs) -> DataFrame:

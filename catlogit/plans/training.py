@@ -22,7 +22,7 @@ def _all_examples(spark, data_dir, *keep) -> DataFrame:
 
 def _updates(spark, data_dir, model, rule) -> DataFrame:
     ex = _all_examples(spark, data_dir, "event_id")
-    occ = training.prepare_occurrences(ex, keep=("event_id",), materialize=False)
+    occ = training.prepare_occurrences(ex, keep=("event_id",))
     b, c = rule.state_columns
     props = training.proposals(occ, model, rule, keep=("event_id",))
     return props.select("event_id", "feature", "weight", b, c)
@@ -42,7 +42,7 @@ def adadelta_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def average_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per token: occurrences and mean proposed FTRL state, before truncation."""
     ex = _all_examples(spark, data_dir)
-    occ = training.prepare_occurrences(ex, materialize=False)
+    occ = training.prepare_occurrences(ex)
     props = training.proposals(occ, common.ftrl_line(spark, data_dir), common.FTRL_BASELINE)
     return training.average_proposals(props, common.FTRL_BASELINE)
 
@@ -115,7 +115,7 @@ def holdout_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def positive_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss per pass of FTRL fits for positive-class weights 1, 2 and 4."""
     ex = common.training_window(spark, data_dir)
-    occ = training.prepare_occurrences(ex)
+    occ = training.prepare_training(ex)
     parts = []
     for c in POSITIVE_WEIGHTS:
         rule = common.FTRL_BASELINE.with_settings(positive_weight=c)
@@ -140,7 +140,7 @@ def _union(parts) -> DataFrame:
 def l1_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final model size and bias weight of FTRL fits for several L1 strengths."""
     ex = common.training_window(spark, data_dir)
-    occ = training.prepare_occurrences(ex)
+    occ = training.prepare_training(ex)
     parts = []
     for l1 in L1_STRENGTHS:
         rule = common.FTRL_BASELINE.with_settings(l1=l1)
@@ -158,7 +158,7 @@ def l1_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final model size of Adadelta fits for several truncation thresholds."""
     ex = common.training_window(spark, data_dir)
-    occ = training.prepare_occurrences(ex)
+    occ = training.prepare_training(ex)
     rows = []
     for t in ADADELTA_THRESHOLDS:
         rule = common.ADADELTA_BASELINE.with_settings(threshold=t)
@@ -225,7 +225,7 @@ def _side_by_side(a: DataFrame, b: DataFrame) -> DataFrame:
 def ftrl_vs_adadelta_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both rules at their baseline settings: model size, final-week loss and AUC."""
     ex = common.training_window(spark, data_dir)
-    occ = training.prepare_occurrences(ex)
+    occ = training.prepare_training(ex)
     ho = common.holdout(spark, data_dir)
     parts = []
     for name, rule in (("ftrl", common.FTRL_BASELINE), ("adadelta", common.ADADELTA_BASELINE)):
@@ -241,7 +241,7 @@ def ftrl_vs_adadelta_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def warm_start_vs_cold_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final-week loss of a cold 5-pass fit and of one pass continuing the saved model."""
     ex = common.training_window(spark, data_dir)
-    occ = training.prepare_occurrences(ex)
+    occ = training.prepare_training(ex)
     ho = common.holdout(spark, data_dir)
     cold = training.fit(ex, common.FTRL_BASELINE, occurrences=occ)
     warm = training.fit(ex, common.FTRL_BASELINE, common.ftrl_line(spark, data_dir),
