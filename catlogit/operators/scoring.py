@@ -86,10 +86,12 @@ def score_rows(
     occ = ex.select("_row", *keep, F.explode("tokens").alias("feature"))
     lookup = state_lookup(model, (), broadcast)
     w = F.coalesce(F.col("_w"), F.lit(0.0))
-    aggs = [F.any_value(c).alias(c) for c in keep] + [F.sum(w).alias("margin")]
+    # The kept columns depend on the row id alone; as grouping keys (not
+    # aggregate buffers) they keep the aggregation hash-based for any type.
+    aggs = [F.sum(w).alias("margin")]
     if penalties:
         aggs += [F.sum(F.abs(w)).alias("abs_sum"), F.sum(w * w).alias("sq_sum")]
-    scored = occ.join(lookup, "feature", "left").groupBy("_row").agg(*aggs)
+    scored = occ.join(lookup, "feature", "left").groupBy("_row", *keep).agg(*aggs)
     extra = ["abs_sum", "sq_sum"] if penalties else []
     return scored.select(
         *keep, "margin", logistic.sigmoid("margin").alias("probability"), *extra

@@ -124,14 +124,16 @@ def packing_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event ids present more than once: copies, ingest spread, whether all copies are equal."""
     log = common.impression_log(spark, data_dir)
-    whole = F.struct(*[F.col(c) for c in log.columns])
+    # Two hash aggregations: distinct rows (NULLs and NaN group as equal), then
+    # per event id the number of distinct rows and of copies.
+    variants = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (
-        log.groupBy("event_id")
+        variants.groupBy("event_id")
         .agg(
-            F.count(F.lit(1)).alias("copies"),
+            F.sum("_n").alias("copies"),
             F.min("ingest_time").alias("first_ingest"),
             F.max("ingest_time").alias("last_ingest"),
-            F.min(whole).eqNullSafe(F.max(whole)).alias("identical"),
+            (F.count(F.lit(1)) == 1).alias("identical"),
         )
         .where(F.col("copies") > 1)
     )

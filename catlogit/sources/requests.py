@@ -43,14 +43,20 @@ def encoded_requests(requests: DataFrame, *keep: str) -> DataFrame:
 
 def retry_report(requests: DataFrame) -> DataFrame:
     """Ids seen more than once: copies, time spread and whether the fields agree."""
-    fields = F.struct(*[F.col(c) for c in FIELDS])
+    # Two hash aggregations: per (id, fields) the copies and time range, then
+    # per id the number of distinct field combinations.
+    variants = requests.groupBy("request_id", *FIELDS).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("requested_at").alias("_first"),
+        F.max("requested_at").alias("_last"),
+    )
     return (
-        requests.groupBy("request_id")
+        variants.groupBy("request_id")
         .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.min("requested_at").alias("first_at"),
-            F.max("requested_at").alias("last_at"),
-            F.min(fields).eqNullSafe(F.max(fields)).alias("same_fields"),
+            F.sum("_n").alias("copies"),
+            F.min("_first").alias("first_at"),
+            F.max("_last").alias("last_at"),
+            (F.count(F.lit(1)) == 1).alias("same_fields"),
         )
         .where(F.col("copies") > 1)
     )

@@ -181,3 +181,21 @@ def test_invalid_settings_fail_early():
     for bad in (dict(rho=1.2), dict(epsilon=0.0), dict(l2=-1.0)):
         with pytest.raises(ValueError):
             Adadelta(**bad)
+
+
+def test_shuffle_join_path_matches_broadcast(spark):
+    # A model above the broadcast bound is joined by a shuffle; results must not change.
+    ex = _examples(spark, DEMO * 3)
+    rule = ADADELTA_DEMO.with_settings(threshold=1e-9)
+    broadcast = _state(training.fit(ex, rule).model, "avg_sq_grad", "avg_sq_delta")
+    spark.conf.set("spark.catlogit.broadcastModelRows", "0")
+    try:
+        fitted = training.fit(ex, rule, track_loss=True)
+        plan = fitted.model._jdf.queryExecution().executedPlan().toString()
+        shuffled = _state(fitted.model, "avg_sq_grad", "avg_sq_delta")
+    finally:
+        spark.conf.unset("spark.catlogit.broadcastModelRows")
+    assert "SortMergeJoin" in plan
+    assert broadcast.keys() == shuffled.keys()
+    for f in broadcast:
+        assert shuffled[f] == pytest.approx(broadcast[f], abs=1e-12)
