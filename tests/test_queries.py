@@ -220,3 +220,24 @@ def test_request_scores_upsert_is_idempotent(spark, small_dir):
     once = jobs.merge_scores(None, scored)
     twice = jobs.merge_scores(once, scored)
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_streaming_scoring_restart_scores_each_request_once(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="scores-")
+    first = streams.streaming_scoring(spark, small_dir, out)
+    n = first.count()
+    again = streams.streaming_scoring(spark, small_dir, out)
+    assert again.count() == n == again.select("request_id").distinct().count()
+    ids = duckdb_rows(small_dir, "SELECT count(DISTINCT request_id) FROM score_requests")[0][0]
+    assert n == ids
+    shutil.rmtree(out)
+
+
+def test_streaming_feature_counts_restart_does_not_double_count(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="counts-")
+    first = {r["feature"]: r["occurrences"] for r in
+             streams.streaming_feature_counts(spark, small_dir, out).collect()}
+    again = {r["feature"]: r["occurrences"] for r in
+             streams.streaming_feature_counts(spark, small_dir, out).collect()}
+    assert first == again
+    shutil.rmtree(out)
