@@ -95,7 +95,7 @@ class _Common:
 
 @dataclass(frozen=True)
 class Ftrl(_Common):
-    """FTRL-Proximal settings; defaults as in the original trainer."""
+    """FTRL-Proximal settings and their defaults."""
 
     alpha: float = 0.1
     beta: float = 1.0
@@ -122,7 +122,7 @@ class Ftrl(_Common):
 
 @dataclass(frozen=True)
 class Adadelta(_Common):
-    """Adadelta settings; defaults as in the original trainer."""
+    """Adadelta settings and their defaults."""
 
     rho: float = 0.9
     epsilon: float = 1.0

@@ -81,7 +81,7 @@ def adadelta_line(spark, data_dir) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL fragments (DuckDB dialect) used by the queries' SQL statements
+# SQL fragments (DuckDB dialect) used by the queries' SQL statements
 # of what they return; tables are views named after the tables.  NaN is tested
 # on the text form of a double, since DuckDB's isnan() can miss NaN values
 # read from parquet.

@@ -223,7 +223,7 @@ def validate_admission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the queries above return.
+# SQL (DuckDB) stating what the queries above return.
 
 LABELED_EXAMPLES_SQL = """
 SELECT event_id, label,

@@ -327,7 +327,7 @@ def request_scores_upsert(spark: SparkSession, data_dir: str,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the jobs above return.
+# SQL (DuckDB) stating what the jobs above return.
 
 _TRAIN = common.window_examples_sql(common.LOG_START, common.HOLDOUT_START)
 

@@ -136,7 +136,7 @@ def model_zero_weight_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the queries above return.
+# SQL (DuckDB) stating what the queries above return.
 
 TRUNCATE_MODEL_SQL = f"""
 WITH {common.CURRENT_SQL}, {common.current_line_sql(common.FTRL_LINE)}

@@ -224,7 +224,7 @@ def probability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the queries above return.
+# SQL (DuckDB) stating what the queries above return.
 
 def _scored_sql(line: str = common.FTRL_LINE, extra: str = "") -> str:
     """CTEs up to ``sp``: one row per trainable impression with margin ``margin``, ``p``."""

@@ -258,7 +258,7 @@ def warm_start_vs_cold_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the queries above return.  Training is
+# SQL (DuckDB) stating what the queries above return.  Training is
 # unrolled: one materialized CTE per pass.
 
 _FTRL, _ADA = common.FTRL_BASELINE, common.ADADELTA_BASELINE

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from catlogit.functions.rules import rule_from_settings
 
-# Defaults of unset settings (the original trainer's defaults).
+# Defaults of unset settings.
 DEFAULTS = {
     "alpha": 0.1,
     "beta": 1.0,

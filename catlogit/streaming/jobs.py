@@ -252,7 +252,7 @@ def streaming_incremental_ftrl(spark: SparkSession, data_dir: str,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the streams' final tables hold.
+# SQL (DuckDB) stating what the streams' final tables hold.
 
 STREAMING_LABEL_QUARANTINE_SQL = """
 SELECT event_id, ingest_time, label,

@@ -11,7 +11,7 @@ def _packed(spark, texts):
 
 
 def test_packed_missing_fields(spark):
-    # Rows with empty positions (from the original encoder's own example).
+    # Rows with empty positions.
     got = _packed(spark, ["y,q,s", "y,q,", ",q,s", ",q,", ",,"])
     assert got == [["1#y", "2#q", "3#s", "bias"], ["1#y", "2#q", "bias"],
                    ["2#q", "3#s", "bias"], ["2#q", "bias"], ["bias"]]

@@ -15,7 +15,7 @@ from catlogit.plans import common, inputs, jobs, models, scoring, training
 from catlogit.sources import model_store
 from catlogit.streaming import jobs as streams
 
-from reference import duckdb_rows
+from sqlcheck import duckdb_rows
 
 
 def brute_auc(pairs):

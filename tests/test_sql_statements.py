@@ -1,11 +1,11 @@
-"""Each query with a reference SQL statement returns what DuckDB computes from it."""
+"""Each query with an SQL statement of its result returns what DuckDB computes from it."""
 
 import pytest
 
 from catlogit.plans import inputs, jobs, models, scoring, training
 from catlogit.streaming import jobs as streams
 
-from reference import compare, duckdb_rows
+from sqlcheck import compare, duckdb_rows
 
 CASES = {
     "labeled_examples": (inputs.labeled_examples, inputs.LABELED_EXAMPLES_SQL),
@@ -81,7 +81,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, small_dir, name):
+def test_matches_sql_statement(spark, small_dir, name):
     query, sql = CASES[name]
     compare(query(spark, small_dir).collect(), duckdb_rows(small_dir, sql), rel=1e-7)
 
@@ -92,6 +92,6 @@ ODD_CASES = ["feature_counts", "dedupe_impressions", "load_saved_model", "score_
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
-def test_matches_reference_sql_on_dirty_tables(spark, odd_dir, name):
+def test_matches_sql_statement_on_dirty_tables(spark, odd_dir, name):
     query, sql = CASES[name]
     compare(query(spark, odd_dir).collect(), duckdb_rows(odd_dir, sql), rel=1e-7)

@@ -1,4 +1,4 @@
-"""Training on the original demo rows and edge cases, against values derived by hand
+"""Training on small demo rows and edge cases, against values derived by hand
 from the update formulas, and against a small row-wise model of one pass."""
 
 import math
@@ -10,7 +10,7 @@ from catlogit.functions import tokens
 from catlogit.functions.rules import Adadelta, Ftrl
 from catlogit.operators import training
 
-# The six demo rows of the original trainer (label, packed fields).
+# Six demo rows (label, packed fields): item, group, brand and three flags.
 DEMO = [(1.0, "gds1,group1,brand1,1,1,1"), (0.0, "gds2,group3,brand3,0,0,0"),
         (1.0, "gds3,group1,brand2,,1,1"), (0.0, ",group2,brand1,1,1,0"),
         (1.0, "gds4,group2,brand4,,,1"), (0.0, ",group1,brand3,1,0,")]
