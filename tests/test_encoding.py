@@ -1,6 +1,5 @@
 """Token encoding of named fields and packed text."""
 
-from pyspark.sql import functions as F
 
 from catlogit.functions import tokens
 

@@ -1,6 +1,5 @@
 """Physical plans of a training pass: JVM-only, one shuffle, no per-pass sort."""
 
-from pyspark.sql import functions as F
 
 from catlogit.functions import tokens
 from catlogit.operators import training

@@ -5,7 +5,6 @@ import math
 import shutil
 import tempfile
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 

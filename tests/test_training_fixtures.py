@@ -4,7 +4,6 @@ from the update formulas, and against a small row-wise model of one pass."""
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from catlogit.functions import tokens
 from catlogit.functions.rules import Adadelta, Ftrl
