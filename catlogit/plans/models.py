@@ -135,6 +135,23 @@ def model_zero_weight_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feature_weight_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model line and feature, its weight in every saved version and the change.
+
+    Usable rows of every version (readable single state, weight not NaN);
+    ``previous_weight`` is the feature's weight in the line's preceding
+    version that has it.  The window groups one feature's versions, so no
+    task holds more rows than a feature has versions.
+    """
+    parsed, _ = model_store.parse_saved_models(common.saved_models(spark, data_dir))
+    rows = parsed.where(~F.isnan("weight"))
+    by_feature = Window.partitionBy("model_name", "feature").orderBy("saved_at")
+    return rows.select(
+        "model_name", "feature", "saved_at", "weight",
+        F.lag("weight").over(by_feature).alias("previous_weight"),
+    ).withColumn("change", F.col("weight") - F.col("previous_weight"))
+
+
 # ---------------------------------------------------------------------------
 # SQL (DuckDB) stating what the queries above return.
 
@@ -202,3 +219,11 @@ SELECT model_name, CAST(count(*) AS BIGINT) AS features,
        CAST(count_if(weight = 0) AS BIGINT) AS zero_weight,
        count_if(weight = 0) / count(*) AS zero_share, max(abs(weight)) AS max_abs_weight
 FROM cur GROUP BY 1"""
+
+FEATURE_WEIGHT_HISTORY_SQL = f"""
+WITH {common.PARSED_SQL},
+ok AS (SELECT * FROM parsed WHERE NOT (CAST(weight AS VARCHAR) ILIKE '%nan%'))
+SELECT model_name, feature, saved_at, weight,
+       lag(weight) OVER (PARTITION BY model_name, feature ORDER BY saved_at) AS previous_weight,
+       weight - lag(weight) OVER (PARTITION BY model_name, feature ORDER BY saved_at) AS change
+FROM ok"""

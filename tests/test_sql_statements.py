@@ -32,6 +32,7 @@ CASES = {
                                  models.PER_FIELD_WEIGHT_SUMMARY_SQL),
     "model_zero_weight_share": (models.model_zero_weight_share,
                                 models.MODEL_ZERO_WEIGHT_SHARE_SQL),
+    "feature_weight_history": (models.feature_weight_history, models.FEATURE_WEIGHT_HISTORY_SQL),
     "attach_state": (scoring.attach_state, scoring.ATTACH_STATE_SQL),
     "score_examples": (scoring.score_examples, scoring.SCORE_EXAMPLES_SQL),
     "example_log_loss": (scoring.example_log_loss, scoring.EXAMPLE_LOG_LOSS_SQL),
