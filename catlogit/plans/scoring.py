@@ -217,6 +217,26 @@ def request_model_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                   "model_name string, requests bigint, covered_requests bigint, token_coverage double")
 
 
+def request_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request day and model line: requests and mean probability under its current version.
+
+    Requests are one per id (the latest copy) and are counted on the UTC date
+    of that copy's time.
+    """
+    saved = common.saved_models(spark, data_dir)
+    reqs = _requests(spark, data_dir).withColumn("day", times.day_of("requested_at"))
+    parts = []
+    for name, at in sorted(model_store.latest_versions(saved).items()):
+        model = model_store.version_rows(saved, {name: at})
+        scored = score_requests_with(model, reqs, ("request_id", "day"))
+        parts.append(scored.groupBy("day").agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.avg("probability").alias("mean_probability"),
+        ).select("day", F.lit(name).alias("model_name"), "requests", "mean_probability"))
+    return _union(spark, parts,
+                  "day date, model_name string, requests bigint, mean_probability double")
+
+
 def probability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per twentieth of predicted probability under the current FTRL model."""
     scored = score_requests_with(common.ftrl_line(spark, data_dir), _requests(spark, data_dir))
@@ -352,3 +372,9 @@ _RSCORE_FTRL_SQL = f"""{common.REQUESTS_SQL}, {common.CURRENT_SQL},
 {common.current_line_sql(common.FTRL_LINE)},
 s AS (SELECT r.request_id, sum(coalesce(m.weight, 0)) AS margin
       FROM rocc r LEFT JOIN m USING (feature) GROUP BY 1)"""
+
+REQUEST_SCORE_DRIFT_SQL = f"""
+WITH {_REQUEST_SCORES_SQL}
+SELECT CAST(req.requested_at AS DATE) AS day, rp.model_name, CAST(count(*) AS BIGINT) AS requests,
+       avg(rp.p) AS mean_probability
+FROM rp JOIN req USING (request_id) GROUP BY 1, 2"""

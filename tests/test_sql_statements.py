@@ -50,6 +50,7 @@ CASES = {
     "request_model_coverage": (scoring.request_model_coverage,
                                scoring.REQUEST_MODEL_COVERAGE_SQL),
     "probability_histogram": (scoring.probability_histogram, scoring.PROBABILITY_HISTOGRAM_SQL),
+    "request_score_drift": (scoring.request_score_drift, scoring.REQUEST_SCORE_DRIFT_SQL),
     "ftrl_updates": (training.ftrl_updates, training.FTRL_UPDATES_SQL),
     "adadelta_updates": (training.adadelta_updates, training.ADADELTA_UPDATES_SQL),
     "average_updates": (training.average_updates, training.AVERAGE_UPDATES_SQL),
