@@ -240,3 +240,19 @@ def test_streaming_feature_counts_restart_does_not_double_count(spark, small_dir
              streams.streaming_feature_counts(spark, small_dir, out).collect()}
     assert first == again
     shutil.rmtree(out)
+
+
+def test_scoring_shuffle_join_matches_broadcast(spark, small_dir):
+    broadcast = sorted(scoring.score_examples(spark, small_dir).collect())
+    spark.conf.set("spark.catlogit.broadcastModelRows", "0")
+    try:
+        df = scoring.score_examples(spark, small_dir)
+        shuffled = sorted(df.collect())
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.catlogit.broadcastModelRows")
+    assert "SortMergeJoin" in plan
+    assert len(shuffled) == len(broadcast)
+    for a, b in zip(shuffled, broadcast):
+        assert a["event_id"] == b["event_id"]
+        assert a["margin"] == pytest.approx(b["margin"], abs=1e-12)
