@@ -45,9 +45,14 @@ def mix(state: np.ndarray, value: np.ndarray) -> np.ndarray:
     return state ^ (state >> _SHIFT)
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Find and hash the words of every text of a column."""
+def split_words(texts: pa.Array, fold: np.ndarray | None = None) -> Words:
+    """Find and hash the words of every text of a column.
+
+    ``fold`` maps each byte value to the one it is read as.
+    """
     data, offsets = text_buffers(texts)
+    if fold is not None:
+        data = fold[data]
     inside = _IS_WORD[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
