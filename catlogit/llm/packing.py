@@ -20,7 +20,7 @@ from catlogit.llm.tables import read_table, small_batches, tokenizer_file
 
 END_OF_DOCUMENT = 1
 #: Distinct words whose ids a worker keeps; on overflow it starts anew.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 700_000
 
 
 def piece_lengths(n: int, longest: int) -> list[int]:
@@ -32,26 +32,38 @@ def piece_lengths(n: int, longest: int) -> list[int]:
 class WordEncoder:
     """Token ids of whole texts, each distinct word encoded once.
 
-    Only for tokenizers that never join text across white space and drop it.
+    Only for lower-casing tokenizers that never join text across white space and drop it.
     """
 
+    #: A special token that stands between words encoded in one go.
+    _BETWEEN = "<|startoftext|>"
+
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._between = self._tokenizer.token_to_id(self._BETWEEN)
         self._ids: dict[bytes, bytes] = {}
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        if any("<|" in w for w in words):
+            return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        ids = np.array(self._tokenizer.encode(self._BETWEEN.join(words), add_special_tokens=False).ids, "<u4")
+        ends = (4 * np.append(np.flatnonzero(ids == self._between), len(ids))).tolist()
+        held = ids.tobytes()
+        return [held[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends)]
+
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Little-endian unsigned 32-bit ids of each UTF-8 text."""
-        split = [t.split() for t in texts]
+        # Special tokens are told by their case, so texts with their opening keep it.
+        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
         wanted = set().union(*split)
         if len(self._ids) + len(wanted) > CACHED_WORDS:
             self._ids.clear()
         new = list(wanted.difference(self._ids))
         for i in range(0, len(new), 4096):
             part = new[i : i + 4096]
-            coded = self._tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self._ids.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(part, coded))
+            self._ids.update(zip(part, self._encode_words([w.decode() for w in part])))
         for words in split:
             yield b"".join(map(self._ids.__getitem__, words))
 
