@@ -173,7 +173,8 @@ def fit_spans(docs: DataFrame, text_col: str = "text", precision: float = 0.98)
     strict candidates pass their check; without such a score no loose span stands.
     """
     spans = free_name(docs, "spans")
-    rows = with_candidates(docs.select(text_col), text_col, spans).select(F.inline(spans)).where("strict")
+    # The outer form keeps Spark from filtering texts first, which would search them over again.
+    rows = with_candidates(docs.select(text_col), text_col, spans).select(F.inline_outer(spans)).where("strict")
     counts = rows.groupBy("bits").agg(F.count_if("valid").alias("good"), F.count_if(~F.col("valid")).alias("bad")).collect()
     known = {r.bits: (r.good, r.bad) for r in counts}
     model = boost(known)
