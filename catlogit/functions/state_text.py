@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # One JVM-style double literal: decimal with optional exponent, NaN or Infinity.
 NUMBER_PATTERN = r"[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)"
-STATE_PATTERN = rf"^{NUMBER_PATTERN},{NUMBER_PATTERN},{NUMBER_PATTERN}$"
+STATE_PATTERN = rf"^{NUMBER_PATTERN},{NUMBER_PATTERN},{NUMBER_PATTERN}\z"
 
 
 def _col(c) -> Column:
@@ -28,7 +28,7 @@ def is_valid_state(state) -> Column:
 
 def state_value(state, i: int) -> Column:
     """The i-th (0-based) number of a packed state as a double."""
-    return F.split(_col(state), ",", -1).getItem(i).cast("double")
+    return F.split(_col(state), ",", -1).getItem(i).try_cast("double")
 
 
 def format_state(*values) -> Column:

@@ -5,8 +5,9 @@ higher, ties counting half.  It is computed without forming pairs:
 
 1. group rows by distinct score: positives and negatives per score
    (partial aggregation, one shuffle);
-2. range-partition the distinct scores and take a prefix sum of negatives
-   in score order: per partition totals (one row per partition) give each
+2. range-partition the distinct scores, write them down with their range
+   (the ranges come from a sample, so each use would draw others) and take a
+   prefix sum of negatives in score order: per partition totals (one row per partition) give each
    partition its offset, and a window inside each partition finishes the
    running count;
 3. sum ``pos(s) * (negatives below s + neg(s) / 2)`` and divide by P * N.
@@ -21,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catlogit.session import default_partitions
+from catlogit.session import checkpoint_root, default_partitions
 
 
 def _col(c) -> Column:
@@ -45,7 +46,9 @@ def score_counts(scored: DataFrame, score, label="label") -> DataFrame:
 def auc_from_counts(counts: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row ``rows, auc`` from per-score ``pos, neg`` counts (exact)."""
     n = partitions or default_partitions(counts.sparkSession)
-    ranged = counts.repartitionByRange(n, "score").withColumn("_part", F.spark_partition_id())
+    checkpoint_root(counts.sparkSession)
+    ranged = (counts.repartitionByRange(n, "score").withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
     part_totals = ranged.groupBy("_part").agg(F.sum("neg").alias("_part_neg"))
     # One row per range partition: the table is as small as the partition count.
     offsets = part_totals.select(

@@ -23,6 +23,8 @@ from catlogit.functions import logistic
 
 BROADCAST_ROWS_CONF = "spark.catlogit.broadcastModelRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
+#: Token texts of a broadcast table may take this much besides its rows' numbers.
+BROADCAST_TEXT_BYTES = 256 << 20
 
 
 def broadcast_row_limit(spark: SparkSession) -> int:
@@ -30,10 +32,13 @@ def broadcast_row_limit(spark: SparkSession) -> int:
 
 
 def should_broadcast(model: DataFrame, rows: Optional[int] = None) -> bool:
-    """Size check for broadcasting a model: its row count against the bound."""
-    if rows is None:
+    """Size check for broadcasting a model: its rows, and its token texts if it has any."""
+    text = 0
+    if "feature" in model.columns:
+        rows, text = model.agg(F.count(F.lit(1)), F.sum(F.octet_length("feature"))).first()
+    elif rows is None:
         rows = model.count()
-    return rows <= broadcast_row_limit(model.sparkSession)
+    return rows <= broadcast_row_limit(model.sparkSession) and (text or 0) <= BROADCAST_TEXT_BYTES
 
 
 def state_lookup(
@@ -55,14 +60,25 @@ def attach_state(
     state_cols: Sequence[str] = (),
     broadcast: Optional[bool] = None,
     key: str = "feature",
+    frequent: Optional[DataFrame] = None,
 ) -> DataFrame:
     """``occ`` plus the start state of each token: weight, state columns, known.
 
     Tokens the model lacks get zeros and ``known = false``; the match is on
     exact token text (or on the token id ``key`` of an encoded vocabulary).
+    ``frequent`` lists the keys of occurrences marked ``is_frequent``.  If the
+    model is too large to broadcast, those few are still looked up by a
+    broadcast, and only the rest goes through the shuffle join.
     """
+    if broadcast is None:
+        broadcast = should_broadcast(model)
     lookup = state_lookup(model, state_cols, broadcast, key)
-    j = occ.join(lookup, key, "left")
+    if broadcast or frequent is None:
+        j = occ.join(lookup, key, "left")
+    else:
+        often = state_lookup(model.join(F.broadcast(frequent), key, "left_semi"), state_cols, True, key)
+        j = (occ.where("is_frequent").join(often, key, "left")
+             .unionByName(occ.where("NOT is_frequent").join(lookup, key, "left")))
     out = [F.col(c) for c in occ.columns]
     out.append(F.coalesce(F.col("_w"), F.lit(0.0)).alias("weight"))
     out += [F.coalesce(F.col(f"_s{i}"), F.lit(0.0)).alias(c) for i, c in enumerate(state_cols)]

@@ -66,27 +66,43 @@ def prepare_occurrences(
     further shuffle.
     """
     n = num_partitions or default_partitions(encoded.sparkSession)
-    ids = encoded.select(F.monotonically_increasing_id().alias("row_id"), "label", *keep, "tokens")
-    return (
-        ids.repartition(n, "row_id")
-        .select("row_id", "label", *keep, F.explode("tokens").alias("feature"))
-        .sortWithinPartitions("row_id")
-    )
+    own = [c for c in ("example_key",) if c in encoded.columns]
+    ids = encoded.select(F.monotonically_increasing_id().alias("row_id"), "label", *keep, *own, "tokens")
+    occ = ids.repartition(n, "row_id").select("row_id", "label", *keep, *own, F.explode("tokens").alias("feature"))
+    return _with_draw_key(occ).sortWithinPartitions("row_id")
+
+
+def _with_draw_key(occ: DataFrame) -> DataFrame:
+    """Replace ``example_key`` by ``draw_key``, a hash of the example's own key and the token text.
+
+    Admission draws hang on it, so they don't change with the partitioning.
+    """
+    if "example_key" not in occ.columns:
+        return occ
+    return occ.withColumn("draw_key", F.xxhash64("example_key", "feature")).drop("example_key")
 
 
 @dataclass
 class TrainingInput:
     """Materialized training occurrences with tokens encoded as integer ids.
 
-    ``occ``: ``row_id, label, fid, is_bias, field_pos``, hash-partitioned and
-    sorted by ``row_id`` and persisted.  ``vocabulary``: ``fid, feature``,
-    checkpointed.  ``size``: the vocabulary's row count, an upper bound on
-    the size of any model a pass over these examples returns.
+    ``occ``: ``row_id, label, fid, is_bias, field_pos, is_frequent``,
+    hash-partitioned and sorted by ``row_id`` and persisted.  ``vocabulary``:
+    ``fid, feature, is_frequent``, checkpointed.  ``small``: the vocabulary may
+    be broadcast, and so may any model a pass over these examples returns.
     """
 
     occ: DataFrame
     vocabulary: DataFrame
-    size: int
+    small: bool
+
+    @property
+    def frequent(self) -> DataFrame:
+        """Ids of tokens found in more examples than a partition holds on average.
+
+        They number at most the partitions times the tokens of an example.
+        """
+        return self.vocabulary.where("is_frequent").select("fid")
 
     def unpersist(self) -> None:
         self.occ.unpersist()
@@ -107,18 +123,19 @@ def prepare_training(encoded: DataFrame, num_partitions: Optional[int] = None) -
     spark = encoded.sparkSession
     checkpoint_root(spark)
     n = num_partitions or default_partitions(spark)
+    own = [c for c in ("example_key",) if c in encoded.columns]
     wide = encoded.select(
-        F.monotonically_increasing_id().alias("row_id"), "label", "tokens"
+        F.monotonically_increasing_id().alias("row_id"), "label", *own, "tokens"
     ).checkpoint(eager=True)
     vocabulary = (
-        wide.select(F.explode("tokens").alias("feature")).distinct()
-        .select(F.monotonically_increasing_id().alias("fid"), "feature")
+        wide.select(F.explode("tokens").alias("feature")).groupBy("feature").count()
+        .select(F.monotonically_increasing_id().alias("fid"), "feature",
+                (F.col("count") > wide.count() / n).alias("is_frequent"))
         .checkpoint(eager=True)
     )
-    size = vocabulary.count()
-    small = scoring.should_broadcast(vocabulary, size)
-    long_form = wide.repartition(n, "row_id").select(
-        "row_id", "label", F.explode("tokens").alias("feature"))
+    small = scoring.should_broadcast(vocabulary)
+    long_form = _with_draw_key(wide.repartition(n, "row_id").select(
+        "row_id", "label", *own, F.explode("tokens").alias("feature")))
     if small:
         joined = long_form.join(F.broadcast(vocabulary), "feature")
     else:
@@ -127,12 +144,13 @@ def prepare_training(encoded: DataFrame, num_partitions: Optional[int] = None) -
         joined.select(
             "row_id", "label", "fid",
             (F.col("feature") == F.lit(tokens.BIAS)).alias("is_bias"),
-            tokens.token_position("feature").alias("field_pos"),
+            tokens.token_position("feature").alias("field_pos"), "is_frequent",
+            *(c for c in joined.columns if c == "draw_key"),
         )
         .sortWithinPartitions("row_id")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    return TrainingInput(occ, vocabulary, size)
+    return TrainingInput(occ, vocabulary, small)
 
 
 def _lookup(vocabulary: DataFrame, small: bool) -> DataFrame:
@@ -146,15 +164,13 @@ def to_ids(model: DataFrame, data: TrainingInput, rule) -> DataFrame:
     them anyway.
     """
     b, c = rule.state_columns
-    small = scoring.should_broadcast(data.vocabulary, data.size)
-    return model.join(_lookup(data.vocabulary, small), "feature").select("fid", "weight", b, c)
+    return model.join(_lookup(data.vocabulary, data.small), "feature").select("fid", "weight", b, c)
 
 
 def to_features(model_ids: DataFrame, data: TrainingInput, rule) -> DataFrame:
     """A model keyed by ids, re-keyed by token text."""
     b, c = rule.state_columns
-    small = scoring.should_broadcast(data.vocabulary, data.size)
-    return model_ids.join(_lookup(data.vocabulary, small), "fid").select(
+    return model_ids.join(_lookup(data.vocabulary, data.small), "fid").select(
         "feature", "weight", b, c)
 
 
@@ -177,11 +193,12 @@ def proposals(
     broadcast: Optional[bool] = None,
     keep: tuple = (),
     key: str = "feature",
+    frequent: Optional[DataFrame] = None,
 ) -> DataFrame:
     """Per occurrence: ``[keep], <key>, weight, <b>, <c>`` proposed by ``rule``.
 
     ``key`` is ``feature`` (token text) or ``fid`` for occurrences from
-    ``encode_vocabulary``, which also carry ``is_bias`` and ``field_pos``.
+    ``prepare_training``, which also carry ``is_bias`` and ``field_pos``.
     With ``with_loss`` the ``bias`` occurrence of each example also carries
     the example's reported loss in ``_loss`` (NULL elsewhere).
     """
@@ -189,7 +206,7 @@ def proposals(
     encoded_ids = key != "feature"
     is_bias = F.col("is_bias") if encoded_ids else (F.col("feature") == F.lit(tokens.BIAS))
     position = F.col("field_pos") if encoded_ids else tokens.token_position("feature")
-    j = scoring.attach_state(occ, model, (b, c), broadcast, key)
+    j = scoring.attach_state(occ, model, (b, c), broadcast, key, frequent)
     by_row = Window.partitionBy("row_id")
     j = j.withColumn("_margin", F.sum("weight").over(by_row))
     penalized = with_loss and rule.regularized_loss
@@ -215,10 +232,10 @@ def proposals(
         j = j.withColumn("_pos_of", position).withColumn("_bias_of", is_bias).join(
             rates, F.col("_pos_of") == F.col("_pos"), "left"
         )
+        drawn = [F.col("draw_key")] if "draw_key" in occ.columns else [F.col("row_id"), F.col(key)]
         j = j.where(
             (F.col("known") | F.col("_bias_of") | F.col("_rate").isNull())
-            | (occ_ops.hash_uniform(F.lit(admission.seed), F.lit(iteration), F.col("row_id"),
-                                    F.col(key)) < F.col("_rate"))
+            | (occ_ops.hash_uniform(F.lit(admission.seed), F.lit(iteration), *drawn) < F.col("_rate"))
         )
     return j.select(*cols)
 
@@ -260,6 +277,7 @@ def run_pass(
     admission: Optional[Admission] = None,
     with_loss: bool = False,
     key: str = "feature",
+    frequent: Optional[DataFrame] = None,
 ) -> PassResult:
     """One materialized pass: the next (truncated) model and the pass's loss row.
 
@@ -268,11 +286,13 @@ def run_pass(
     """
     props = proposals(
         occ, model, rule, iteration=iteration, admission=admission,
-        with_loss=with_loss, broadcast=broadcast, key=key,
+        with_loss=with_loss, broadcast=broadcast, key=key, frequent=frequent,
     )
-    stats = average_proposals(props, rule, with_loss, key).checkpoint(eager=True)
+    stats = average_proposals(props, rule, with_loss, key)
+    kept = rule.keep(F.col("weight"))
+    stats = stats.where(kept | F.col("_loss_sum").isNotNull() if with_loss else kept).checkpoint(eager=True)
     b, c = rule.state_columns
-    next_model = stats.where(rule.keep(F.col("weight"))).select(key, "weight", b, c)
+    next_model = stats.where(kept).select(key, "weight", b, c)
     if with_loss:
         # Only the bias token carries loss sums; every example has one bias.
         loss = F.max(F.col("_loss_sum") / F.col("occurrences"))
@@ -309,7 +329,8 @@ def fit(
     track_loss: Optional[bool] = None,
     first_iteration: int = 1,
     on_pass: Optional[Callable[[int, DataFrame, DataFrame], None]] = None,
-    occurrences: Optional[DataFrame] = None,
+    occurrences: Optional[TrainingInput] = None,
+    broadcast: Optional[bool] = None,
 ) -> FitResult:
     """Run passes of ``rule`` over encoded examples (``label, tokens``).
 
@@ -323,7 +344,8 @@ def fit(
     Broadcasting is decided from sizes known before the passes: the number
     of distinct tokens of the examples bounds every model after the first
     pass (a pass only returns tokens that occur), and the start model is
-    re-keyed to the vocabulary, so it obeys the same bound.
+    re-keyed to the vocabulary, so it obeys the same bound.  ``broadcast``
+    overrides that choice.
     """
     spark = encoded.sparkSession
     checkpoint_root(spark)
@@ -337,18 +359,15 @@ def fit(
     data = prepare_training(encoded, rule.num_partitions) if owned else occurrences
     try:
         b, c = rule.state_columns
-        small = scoring.should_broadcast(data.vocabulary, data.size)
+        small = data.small if broadcast is None else broadcast
         if start_model is None:
             model = spark.createDataFrame([], f"fid bigint, weight double, {b} double, {c} double")
-            first_ok = True
         else:
             model = to_ids(start_model, data, rule)
-            first_ok = small or scoring.should_broadcast(start_model)
         passes = []
         for i in range(first_iteration, last + 1):
-            broadcast = first_ok if i == first_iteration else small
-            result = run_pass(data.occ, model, rule, iteration=i, broadcast=broadcast,
-                              admission=admission, with_loss=with_loss, key="fid")
+            result = run_pass(data.occ, model, rule, iteration=i, broadcast=small, admission=admission,
+                              with_loss=with_loss, key="fid", frequent=data.frequent)
             model = result.model
             passes.append(result.history)
             if on_pass is not None:
@@ -362,10 +381,11 @@ def fit(
     return FitResult(to_features(model, data, rule), history)
 
 
-def step(encoded: DataFrame, model: DataFrame, rule, **kwargs) -> DataFrame:
-    """One pass from ``model``; features absent from the examples are dropped."""
-    return fit(encoded, rule, model, iterations=1, **kwargs).model
-
+def step(encoded: DataFrame, model: DataFrame, rule, admission: Optional[Admission] = None) -> DataFrame:
+    """One pass from ``model``; features absent from the examples are dropped.
 
-def loss_column(rule) -> Column:
-    return rule.row_loss(F.col("label"), F.col("probability"))
+    A single pass needs neither a copy of the examples nor a vocabulary.
+    """
+    checkpoint_root(encoded.sparkSession)
+    occ = prepare_occurrences(encoded, rule.num_partitions)
+    return run_pass(occ, model, rule, broadcast=scoring.should_broadcast(model), admission=admission).model

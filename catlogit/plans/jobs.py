@@ -12,13 +12,12 @@ from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from catlogit.functions import logistic, state_text, times, tokens
 from catlogit.operators import scoring, training
 from catlogit.plans import common
 from catlogit.sources import impressions, model_store, packed_lines, requests, run_configs
-from catlogit.session import new_run_dir
+from catlogit.session import new_run_dir, read_written
 
 DAY = dt.timedelta(days=1)
 
@@ -89,11 +88,15 @@ def warm_start(spark: SparkSession, data_dir: str, line: str, rule,
                output_dir: Optional[str] = None) -> DataFrame:
     """One pass over the final log week continuing a line's current version.
 
-    The next model is appended to a model store folder as a new version of
-    the line, stamped one microsecond after the wall clock of the run.
+    The model store below the output folder starts as a copy of the saved models.
+    The pass continues the newest version in it and is appended as the next one.
     """
     out = _out(spark, f"warm-start-{line}", output_dir)
-    saved = common.saved_models(spark, data_dir)
+    given = common.saved_models(spark, data_dir)
+    saved = read_written(spark, f"{out}/saved_models", given.schema.simpleString()[7:-1])
+    if saved.isEmpty():
+        given.write.mode("append").parquet(f"{out}/saved_models")
+        saved = spark.read.parquet(f"{out}/saved_models")
     latest = model_store.latest_versions(saved.where(F.col("model_name") == line))[line]
     start = model_store.model_version(saved, line, rule.name, latest)
     origin = saved.where((F.col("model_name") == line) & (F.col("saved_at") == times.ntz(latest)))
@@ -162,10 +165,7 @@ class StopRequested(Exception):
 
 def completed_passes(spark: SparkSession, state_dir: str) -> int:
     """The last pass whose model and progress record are both written (0 if none)."""
-    try:
-        progress = spark.read.parquet(f"{state_dir}/progress")
-    except AnalysisException:
-        return 0
+    progress = read_written(spark, f"{state_dir}/progress", training.HISTORY_SCHEMA)
     last = progress.agg(F.max("iteration")).first()[0]
     return int(last or 0)
 
@@ -301,25 +301,29 @@ def request_scores_upsert(spark: SparkSession, data_dir: str,
     """Merge each day's scored requests into a scores table keyed by request id.
 
     Without a transactional table format, each merge writes a new snapshot
-    version (``scores/version=N``) computed from the previous one and the
-    day's batch; readers take the newest version.
+    version (``scores/version=N``) computed from the newest one and the
+    day's batch; readers take the newest version.  Running the job again on
+    its folder goes on from there and changes no score.
     """
     out = _out(spark, "request-scores", output_dir)
-    model = common.ftrl_line(spark, data_dir)
+    model = common.ftrl_line(spark, data_dir).cache()
+    small = scoring.should_broadcast(model)
     reqs = common.score_requests(spark, data_dir)
     day_col = times.day_of("requested_at")
     days = [r[0] for r in reqs.select(day_col.alias("d")).distinct().orderBy("d").collect()]
-    current = None
-    for n, day in enumerate(days, start=1):
+    versions = read_written(spark, f"{out}/scores", "version int").agg(F.max("version")).first()[0] or 0
+    current = spark.read.parquet(f"{out}/scores/version={versions}") if versions else None
+    for n, day in enumerate(days, start=versions + 1):
         batch_rows = reqs.where(day_col == F.lit(day))
         scored = scoring.score_rows(
             requests.encoded_requests(batch_rows, "request_id", "requested_at", "item"),
-            model, ["request_id", "requested_at", "item"],
+            model, ["request_id", "requested_at", "item"], broadcast=small,
         )
         merged = merge_scores(current, scored)
         path = f"{out}/scores/version={n}"
         merged.write.parquet(path)
         current = spark.read.parquet(path)
+    model.unpersist()
     if current is None:
         return spark.createDataFrame(
             [], "request_id bigint, requested_at timestamp_ntz, margin double, probability double")

@@ -67,15 +67,15 @@ def latest_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_diff(spark: SparkSession, data_dir: str, line: str = common.FTRL_LINE) -> DataFrame:
-    """Features added, removed or reweighted between a line's two latest versions."""
+    """Features added, removed or reweighted between a line's two latest versions.
+
+    With a single version every feature counts as added.
+    """
     saved = common.saved_models(spark, data_dir)
     newest = model_store.version_times(saved, line, 2)
-    if len(newest) < 2:
-        newest = newest * 2
-    new_at, old_at = newest[0], newest[1]
-    new = model_store.version_rows(saved, {line: new_at}).select(
+    new = model_store.version_rows(saved, {line: at for at in newest[:1]}).select(
         "feature", F.col("weight").alias("new_weight"))
-    old = model_store.version_rows(saved, {line: old_at}).select(
+    old = model_store.version_rows(saved, {line: at for at in newest[1:]}).select(
         "feature", F.col("weight").alias("old_weight"))
     j = old.join(new, "feature", "full_outer")
     change = (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from catlogit.functions import logistic, times, tokens
 from catlogit.operators import evaluation, scoring, training
 from catlogit.plans import common
+from catlogit.session import new_run_dir
 from catlogit.sources import packed_lines, run_configs
 
 POSITIVE_WEIGHTS = (1.0, 2.0, 4.0)
@@ -91,11 +92,39 @@ def ftrl_admission_step(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_configs.load_run(common.run_configs(spark, data_dir), common.ADMISSION_RUN)
     rates = run_configs.admission_rates_of_run(common.admission_rates(spark, data_dir),
                                                common.ADMISSION_RUN)
-    ex = common.examples(spark, data_dir, run.train_from, run.train_until)
+    ex = _keyed(common.examples(spark, data_dir, run.train_from, run.train_until, *_EXAMPLE_KEY))
     admission = training.Admission(rates, seed=common.ADMISSION_RUN)
     return training.step(ex, common.ftrl_line(spark, data_dir), run.rule, admission=admission)
 
 
+_EXAMPLE_KEY = ("event_id", "ingest_time")
+
+
+def _keyed(examples: DataFrame) -> DataFrame:
+    """Examples with a key of their own, which admission draws hang on."""
+    return examples.withColumn("example_key", F.xxhash64(*_EXAMPLE_KEY))
+
+
+def ftrl_admission_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model size after each of five FTRL passes that admit unknown tokens at the run's field rates.
+
+    The model after the last pass is written to the job's output folder.
+    """
+    rates = run_configs.admission_rates_of_run(common.admission_rates(spark, data_dir), common.ADMISSION_RUN)
+    sizes = []
+    fitted = training.fit(
+        _keyed(common.examples(spark, data_dir, None, None, *_EXAMPLE_KEY)), common.FTRL_BASELINE,
+        admission=training.Admission(rates, seed=common.ADMISSION_RUN),
+        on_pass=lambda i, model, history: sizes.append((i, model.count())))
+    fitted.model.write.parquet(new_run_dir(spark, "ftrl-admission-fit") + "/model")
+    return spark.createDataFrame(sizes, "iteration int, model_rows bigint")
+
+
+def shuffle_join_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The FTRL fit over the whole log for a model too large to broadcast; equals ``ftrl_fit``."""
+    return training.fit(_all_examples(spark, data_dir), common.FTRL_BASELINE, broadcast=False).model
+
+
 def holdout_scores(model: DataFrame, holdout: DataFrame, keep=("label",)) -> DataFrame:
     return scoring.score_rows(holdout, model, list(keep))
 

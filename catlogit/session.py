@@ -9,11 +9,11 @@ folder; a cluster session without it is an error.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "spark.catlogit.output.dir"
@@ -49,11 +49,18 @@ def output_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder for one run of a named job."""
-    path = f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A fresh, unique folder for one run of a named job; Spark creates it on the first write."""
+    return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or an empty one if nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() not in {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}:
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def default_partitions(spark: SparkSession) -> int:

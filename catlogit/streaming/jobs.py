@@ -13,12 +13,11 @@ from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from catlogit.functions import logistic, times, tokens
 from catlogit.operators import scoring, training
 from catlogit.plans import common
-from catlogit.session import new_run_dir
+from catlogit.session import new_run_dir, read_written
 from catlogit.sources import impressions, requests
 from catlogit.streaming import batch_folder, first_seen, new_keys, run_available, table_stream
 
@@ -29,13 +28,6 @@ def _out(spark, name, output_dir):
     return output_dir.rstrip("/") if output_dir else new_run_dir(spark, name)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 QUARANTINE_SCHEMA = "event_id bigint, ingest_time timestamp_ntz, label double, reason string"
 
 
@@ -58,7 +50,7 @@ def streaming_label_quarantine(spark: SparkSession, data_dir: str,
     run_available(trainable.writeStream.format("parquet")
                   .option("checkpointLocation", f"{out}/_checkpoints/trainable"),
                   f"{out}/trainable")
-    return _read_or_empty(spark, f"{out}/quarantine", QUARANTINE_SCHEMA)
+    return read_written(spark, f"{out}/quarantine", QUARANTINE_SCHEMA)
 
 
 def streaming_feature_counts(spark: SparkSession, data_dir: str,
@@ -82,7 +74,7 @@ def streaming_feature_counts(spark: SparkSession, data_dir: str,
 
     run_available(counts.writeStream.outputMode("update").foreachBatch(write)
                   .option("checkpointLocation", f"{out}/_checkpoints/counts"))
-    updates = _read_or_empty(spark, f"{out}/updates",
+    updates = read_written(spark, f"{out}/updates",
                              "feature string, occurrences bigint, positives bigint, batch_id int")
     latest = updates.groupBy("feature").agg(
         F.max_by(F.struct("occurrences", "positives"), "batch_id").alias("_t"))
@@ -111,7 +103,7 @@ def streaming_dedup_impressions(spark: SparkSession, data_dir: str,
 
     run_available(firsts.writeStream.outputMode("update").foreachBatch(write)
                   .option("checkpointLocation", f"{out}/_checkpoints/dedup"))
-    return _read_or_empty(spark, f"{out}/clean", DEDUP_SCHEMA + ", batch_id int").select(
+    return read_written(spark, f"{out}/clean", DEDUP_SCHEMA + ", batch_id int").select(
         "event_id", "event_time", "ingest_time", "label")
 
 
@@ -142,7 +134,7 @@ def streaming_scoring(spark: SparkSession, data_dir: str,
 
     run_available(firsts.writeStream.outputMode("update").foreachBatch(write)
                   .option("checkpointLocation", f"{out}/_checkpoints/scoring"))
-    return _read_or_empty(spark, f"{out}/scores", SCORES_SCHEMA + ", batch_id int").select(
+    return read_written(spark, f"{out}/scores", SCORES_SCHEMA + ", batch_id int").select(
         "request_id", "requested_at", "margin", "probability")
 
 
@@ -150,9 +142,9 @@ def streaming_hourly_loss(spark: SparkSession, data_dir: str,
                           output_dir: Optional[str] = None) -> DataFrame:
     """Hourly mean log loss of ctr_ftrl_daily over the impression stream.
 
-    Each micro-batch scores its rows and writes per-hour partial sums; an
-    hour's figures are the sum of its partials, so late rows update their
-    hour whenever they arrive.
+    Each micro-batch scores its rows and writes per-hour partial sums to
+    ``partials``, then the new total of every hour it touched to ``hours``, so
+    a late row has its hour emitted again.  An hour's newest batch counts.
     """
     out = _out(spark, "stream-hourly-loss", output_dir)
     model = common.ftrl_line(spark, data_dir)
@@ -168,87 +160,89 @@ def streaming_hourly_loss(spark: SparkSession, data_dir: str,
             F.sum(scoring.weighted_loss_expr()).alias("loss_sum"),
         )
         partial.write.mode("overwrite").parquet(batch_folder(f"{out}/partials", batch_id))
+        partials = spark.read.parquet(f"{out}/partials").where(F.col("batch_id") <= batch_id)
+        touched = partials.where(F.col("batch_id") == batch_id).select("window_start")
+        totals = partials.join(touched, "window_start", "left_semi").groupBy("window_start").agg(
+            F.sum("rows").alias("rows"), F.sum("positives").alias("positives"),
+            (F.sum("loss_sum") / F.sum("rows")).alias("loss"))
+        totals.write.mode("overwrite").parquet(batch_folder(f"{out}/hours", batch_id))
 
     run_available(stream.writeStream.foreachBatch(write)
                   .option("checkpointLocation", f"{out}/_checkpoints/hourly"))
-    partials = _read_or_empty(
-        spark, f"{out}/partials",
-        "window_start timestamp_ntz, rows bigint, positives bigint, loss_sum double, batch_id int")
-    return partials.groupBy("window_start").agg(
-        F.sum("rows").alias("rows"), F.sum("positives").alias("positives"),
-        (F.sum("loss_sum") / F.sum("rows")).alias("loss"),
-    )
+    hours = read_written(
+        spark, f"{out}/hours",
+        "window_start timestamp_ntz, rows bigint, positives bigint, loss double, batch_id int")
+    newest = F.max_by(F.struct("rows", "positives", "loss"), "batch_id")
+    return hours.groupBy("window_start").agg(newest.alias("_h")).select("window_start", "_h.*")
 
 
-def _trained_days(spark, out) -> list:
-    progress = _read_or_empty(spark, f"{out}/progress", "day date")
-    return sorted(r["day"] for r in progress.select("day").distinct().collect())
+_PROGRESS = "day date, examples bigint, entry bigint"
 
 
-def _train_day(spark, out, day: dt.date, previous: Optional[dt.date], rule) -> None:
-    staged = spark.read.parquet(f"{out}/staging").where(F.col("day") == F.lit(day))
-    model = (spark.read.parquet(f"{out}/models/day={previous.isoformat()}") if previous
-             else training.empty_model(spark, rule))
-    ex = staged.select("label", "tokens")
-    nxt = training.step(ex, model, rule)
-    nxt.write.mode("overwrite").parquet(f"{out}/models/day={day.isoformat()}")
-    spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(f"{out}/progress")
+def _outdated_days(spark: SparkSession, out: str, days: list[dt.date]) -> list[dt.date]:
+    """Days to train: from the first whose staged examples differ from those its model saw."""
+    staged = read_written(spark, f"{out}/staging", "day date").groupBy("day").count().collect()
+    present = {r["day"]: r["count"] for r in staged}
+    progress = read_written(spark, f"{out}/progress", _PROGRESS).collect()
+    seen = {r["day"]: r["examples"] for r in sorted(progress, key=lambda r: r["entry"])}
+    reached = [d for d in days if present and d <= max(present)]
+    first = next((i for i, d in enumerate(reached) if seen.get(d) != present.get(d, 0)), len(reached))
+    return reached[first:]
+
+
+def _note_progress(spark: SparkSession, out: str, examples: dict[dt.date, int]) -> None:
+    last = read_written(spark, f"{out}/progress", _PROGRESS).agg(F.max("entry")).first()[0] or 0
+    rows = [(day, n, last + 1) for day, n in examples.items()]
+    spark.createDataFrame(rows, _PROGRESS).coalesce(1).write.mode("append").parquet(f"{out}/progress")
+
+
+def _train_days(spark: SparkSession, out: str, days: list[dt.date], outdated: list[dt.date]) -> None:
+    """Train the outdated days in order, each from the saved model of the day before."""
+    rule = common.FTRL_BASELINE.with_settings(iterations=1)
+    # Models of later days are outdated too; if training stops on the way, it starts again here.
+    _note_progress(spark, out, {day: -1 for day in outdated})
+    for day in outdated:
+        at = days.index(day)
+        model = (spark.read.parquet(f"{out}/models/day={days[at - 1].isoformat()}") if at
+                 else training.empty_model(spark, rule))
+        staged = spark.read.parquet(f"{out}/staging").where(F.col("day") == F.lit(day)).select("label", "tokens")
+        training.step(staged, model, rule).write.mode("overwrite").parquet(f"{out}/models/day={day.isoformat()}")
+        _note_progress(spark, out, {day: staged.count()})
 
 
 def streaming_incremental_ftrl(spark: SparkSession, data_dir: str,
                                output_dir: Optional[str] = None,
                                first_day: str = common.LOG_START[:10],
-                               last_day: str = "2026-05-31",
-                               lateness: dt.timedelta = dt.timedelta(days=5)) -> DataFrame:
+                               last_day: str = "2026-05-31") -> DataFrame:
     """FTRL trained from the impression stream, one pass per event day in date order.
 
-    Micro-batches stage their trainable, encoded rows by event day.  A day
-    is closed once the stream's ingest time passes the day's end by
-    ``lateness``, or when the available input is exhausted; closed days are
-    trained in order, each from the previous day's saved model, and each
-    day's model is saved as a version.  A restart trains only the days after
-    the last saved one.
+    Micro-batches stage their trainable, encoded rows by event day.  When the
+    available input is staged, each day that the stream has reached is trained
+    from the previous day's saved model.  A row that arrives for a trained day
+    outdates that day's model and all later ones, which are then trained anew,
+    so input in several parts gives the same model as all of it at once.
     """
     out = _out(spark, "stream-incremental-ftrl", output_dir)
-    rule = common.FTRL_BASELINE.with_settings(iterations=1)
-    start = dt.date.fromisoformat(first_day)
-    end = dt.date.fromisoformat(last_day)
+    start, end = dt.date.fromisoformat(first_day), dt.date.fromisoformat(last_day)
     days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
-
-    def train_until(limit: Optional[dt.datetime]) -> None:
-        done = _trained_days(spark, out)
-        previous = done[-1] if done else None
-        for day in days:
-            if previous is not None and day <= previous:
-                continue
-            closes = dt.datetime.combine(day + dt.timedelta(days=1), dt.time()) + lateness
-            if limit is not None and closes > limit:
-                break
-            _train_day(spark, out, day, previous, rule)
-            previous = day
-
     stream = impressions.trainable(table_stream(spark, data_dir, "impression_log"))
-    staged = _read_or_empty(spark, f"{out}/staging", "ingest_time timestamp_ntz")
-    clock = {"seen": staged.agg(F.max("ingest_time")).first()[0]}
 
     def stage(batch: DataFrame, batch_id: int) -> None:
-        enc = impressions.encoded(batch, "label", "ingest_time", "event_time").select(
-            "label", "ingest_time", "tokens", times.day_of("event_time").alias("day"))
+        enc = impressions.encoded(batch, "label", "event_time").select(
+            "label", "tokens", times.day_of("event_time").alias("day"))
         enc.write.mode("overwrite").partitionBy("day").parquet(
             batch_folder(f"{out}/staging", batch_id))
-        latest = batch.agg(F.max("ingest_time")).first()[0]
-        if latest is not None and (clock["seen"] is None or latest > clock["seen"]):
-            clock["seen"] = latest
-        if clock["seen"] is not None:
-            train_until(clock["seen"])
 
     run_available(stream.writeStream.foreachBatch(stage)
                   .option("checkpointLocation", f"{out}/_checkpoints/staging"))
-    train_until(None)
-    done = _trained_days(spark, out)
-    if not done:
-        return training.empty_model(spark, rule)
-    return spark.read.parquet(f"{out}/models/day={done[-1].isoformat()}")
+    outdated = _outdated_days(spark, out, days)
+    if outdated:
+        _train_days(spark, out, days, outdated)
+    progress = read_written(spark, f"{out}/progress", _PROGRESS)
+    last = progress.agg(F.max("day")).first()[0]
+    if last is None:
+        return training.empty_model(spark, common.FTRL_BASELINE)
+    return spark.read.parquet(f"{out}/models/day={last.isoformat()}")
 
 
 # ---------------------------------------------------------------------------
