@@ -26,10 +26,10 @@ FTRL_BASELINE = Ftrl(alpha=0.1, beta=1.0, l1=0.0, l2=1.0, positive_weight=1.0,
 ADADELTA_BASELINE = Adadelta(rho=0.9, epsilon=1.0, l1=0.01, l2=0.01, positive_weight=1.0,
                              threshold=0.2, iterations=5)
 
-# Settings for models judged only by holdout ranking quality: Adadelta with a
-# stronger L2 penalty and almost no truncation ranked best on held-out weeks of
-# both the impression log and the packed lines.
-HOLDOUT_MODEL = Adadelta(rho=0.9, epsilon=1.0, l1=0.01, l2=0.1, positive_weight=1.0,
+# Settings for models judged only by holdout ranking quality.  Of five candidates fitted on
+# the data before 2026-05-18, these ranked the week up to HOLDOUT_START best, in both the
+# impression log and the packed lines.
+HOLDOUT_MODEL = Adadelta(rho=0.9, epsilon=1.0, l1=0.01, l2=0.01, positive_weight=1.0,
                          threshold=1e-9, iterations=5)
 
 
