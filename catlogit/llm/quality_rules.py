@@ -84,12 +84,20 @@ def _distance(dims: int) -> Column:
     return sum(terms[1:], terms[0])
 
 
+def _join_groups(rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows with one row per group; a group of any size is spread over all partitions."""
+    spread = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.pmod(F.xxhash64("x", "salt"), F.lit(spread)).cast("int")
+    copies = groups.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    return rows.withColumn("share", share).join(copies, ["groups", "share"], how).drop("share")
+
+
 def robust_shapes(vectors: DataFrame, floors: list[float], steps: int = 4, share: float = 0.75) -> DataFrame:
-    """Center and precision of the tightest ``share`` of each group of ``vectors`` (``groups, x``).
+    """Center and precision of the tightest ``share`` of each group of ``vectors`` (``groups, x, salt``).
 
     Starts from medians and quartile ranges; each concentration step re-estimates mean
     and covariance from the rows nearest to the last estimate.  ``scale`` brings squared
-    distances to their chi-square scale.
+    distances to their chi-square scale.  ``salt`` tells apart rows with equal statistics.
     """
     dims = len(floors)
 
@@ -110,12 +118,12 @@ def robust_shapes(vectors: DataFrame, floors: list[float], steps: int = 4, share
                               F.array(*(1 / spread[i] if i == j else F.lit(0.0) for i in range(dims) for j in range(dims))).alias("precision"))
     sums = F.array(F.count("*").cast("double"), *(F.sum(c) for c in x), *(F.sum(a * b) for a in x for b in x))
     for _ in range(steps):
-        near = vectors.join(shapes, "groups").select("groups", "x", _distance(dims).alias("d2"))
+        near = _join_groups(vectors, shapes).select("groups", "x", "salt", _distance(dims).alias("d2"))
         limits = near.groupBy("groups").agg(F.percentile_approx("d2", share).alias("limit"))
-        kept = near.join(limits, "groups").where("d2 <= limit")
+        kept = _join_groups(near, limits).where("d2 <= limit")
         shapes = stored(kept.groupBy("groups").agg(sums.alias("sums")).mapInPandas(
             invert, "groups array<string>, center array<double>, precision array<double>"), "shapes")
-    scale = vectors.join(shapes, "groups").groupBy("groups").agg(
+    scale = _join_groups(vectors, shapes).groupBy("groups").agg(
         F.greatest(F.percentile_approx(_distance(dims), 0.5) / _CHI2_HALF, F.lit(1.0)).alias("scale"))
     return stored(shapes.join(scale, "groups"), "shapes")
 
@@ -130,10 +138,10 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     counts = stored(document_statistics(docs, id_col, text_col, list(group_cols))
                     .withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-                    .withColumn("x", F.array(*transformed())), "statistics")
-    shapes = robust_shapes(counts.where("NOT base_failed").select("groups", "x"), FLOORS)
+                    .withColumn("x", F.array(*transformed())).withColumn("salt", F.xxhash64("doc_id")), "statistics")
+    shapes = robust_shapes(counts.where("NOT base_failed").select("groups", "x", "salt"), FLOORS)
     distance = F.when(~F.col("base_failed"), _distance(len(FLOORS)) / F.col("scale"))
-    return counts.join(shapes, "groups", "left").withColumn("distance", distance).select(
+    return _join_groups(counts, shapes, "left").withColumn("distance", distance).select(
         "doc_id", *STATISTICS, "base_failed", F.coalesce(F.col("distance") <= limit, F.lit(False)).alias("kept"), "distance")
 
 
