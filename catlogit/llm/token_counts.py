@@ -10,6 +10,8 @@ fits a budget" by lookup, without encoding anything again.
 
 from __future__ import annotations
 
+import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,12 +46,16 @@ class PrefixCounter:
 
     def _merge(self, text: str) -> list[str]:
         """Plain byte-pair merging of a short text, best score first, leftmost on ties."""
-        parts = list(text)
-        while len(parts) > 1:
-            best = max(range(len(parts) - 1), key=lambda i: (self._score.get(parts[i] + parts[i + 1], -np.inf), -i))
-            if parts[best] + parts[best + 1] not in self._score:
-                break
-            parts[best : best + 2] = [parts[best] + parts[best + 1]]
+        parts, score = list(text), self._score.get
+        scores = [score(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > -np.inf:
+            i = scores.index(best)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del scores[i]
+            if i < len(scores):
+                scores[i] = score(parts[i] + parts[i + 1], -np.inf)
+            if i:
+                scores[i - 1] = score(parts[i - 1] + parts[i], -np.inf)
         return parts
 
     def _may_follow(self, left: str, right: str) -> bool:
@@ -60,36 +66,38 @@ class PrefixCounter:
             known = self._follows[left, right] = self._merge(left + right) == [left, right]
         return known
 
-    def _changes(self, part: str) -> bytes:
-        """Change of the token count with each further character, as 16-bit numbers."""
-        counts, last = [0], [""]
-        for end in range(1, len(part) + 1):
-            for start in range(max(0, end - self._longest), end):
-                token = part[start:end]
-                if token in self._score and (not last[start] or self._may_follow(last[start], token)):
-                    counts.append(counts[start] + 1)
-                    last.append(token)
-                    break
-            else:  # a character outside the vocabulary: one token for each of its bytes
-                counts.append(counts[-1] + len(part[end - 1].encode()))
-                last.append("")
-        return np.diff(counts).astype(np.int16).tobytes()
-
-    def prefix_counts(self, text: str) -> np.ndarray:
-        """Token counts of ``text[:1]``, ``text[:2]`` and so on up to the whole text."""
-        if not text:
-            return np.zeros(0, np.int32)
-        parts = self._parts.findall(_SPACE + text.replace(" ", _SPACE))
-        steps = self._steps
-        for part in set(parts).difference(steps):
-            if len(steps) > CACHED_WORDS:
-                steps.clear()
-            steps[part] = self._changes(part)
-        try:
-            joined = b"".join(map(steps.__getitem__, parts))
-        except KeyError:  # the store was emptied on the way
-            joined = b"".join(steps.get(p) or self._changes(p) for p in parts)
-        return np.cumsum(np.frombuffer(joined, np.int16), dtype=np.int32)[1:]
+    def _learn(self, parts: set[str]) -> None:
+        """Store the change of the token count with each further character of every part.
+
+        In sorted order a part continues the one before it where both begin alike.
+        """
+        counts, last, changes, before = [0], [""], array("h"), ""
+        for part in sorted(parts):
+            same = len(os.path.commonprefix((before, part)))
+            del counts[same + 1 :], last[same + 1 :], changes[same:]
+            for end in range(same + 1, len(part) + 1):
+                for start in range(max(0, end - self._longest), end):
+                    token = part[start:end]
+                    if token in self._score and (not last[start] or self._may_follow(last[start], token)):
+                        counts.append(counts[start] + 1)
+                        last.append(token)
+                        break
+                else:  # a character outside the vocabulary: one token for each of its bytes
+                    counts.append(counts[-1] + len(part[end - 1].encode()))
+                    last.append("")
+                changes.append(counts[-1] - counts[-2])
+            self._steps[part] = changes.tobytes()
+            before = part
+
+    def prefix_counts(self, texts: list[str]) -> list[np.ndarray]:
+        """For each text, the token counts of its first character, its first two and so on."""
+        split = [self._parts.findall(_SPACE + t.replace(" ", _SPACE)) if t else [] for t in texts]
+        wanted = set().union(*split)
+        if len(self._steps) + len(wanted) > CACHED_WORDS:
+            self._steps.clear()
+        self._learn(wanted.difference(self._steps))
+        joined = (b"".join(map(self._steps.__getitem__, parts)) for parts in split)
+        return [np.cumsum(np.frombuffer(changes, np.int16), dtype=np.int32)[1:] for changes in joined]
 
 
 def prefix_token_counts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -104,7 +112,7 @@ def prefix_token_counts(docs: DataFrame, model_path: str, id_col: str = "doc_id"
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PrefixCounter(model_path)
         for batch in small_batches(batches, "text"):
-            counts = [counter.prefix_counts(t or "") for t in batch.column("text").to_pylist()]
+            counts = counter.prefix_counts([t or "" for t in batch.column("text").to_pylist()])
             offsets = np.concatenate([[0], np.cumsum([len(c) for c in counts])]).astype(np.int32)
             values = np.concatenate(counts) if counts else np.zeros(0, np.int32)
             yield pa.RecordBatch.from_arrays(

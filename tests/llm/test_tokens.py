@@ -25,7 +25,7 @@ ENCODER, TOKENIZER = packing.WordEncoder(BPE), Tokenizer.from_file(BPE)
 @given(TEXT)
 def test_every_prefix_count_is_exact(text):
     expected = [len(MODEL.encode(text[:k])) for k in range(1, len(text) + 1)]
-    assert COUNTER.prefix_counts(text).tolist() == expected
+    assert COUNTER.prefix_counts([text])[0].tolist() == expected
 
 
 @settings(max_examples=300, deadline=None)
