@@ -32,10 +32,6 @@ def hash_uniform(*cols) -> Column:
     return h.cast("double") / F.lit(float(1 << _UNIT_BITS))
 
 
-def with_position(occ: DataFrame) -> DataFrame:
-    return occ.withColumn("field_pos", tokens.token_position("feature"))
-
-
 def admission_filter(
     known: Column, position: Column, rate: Column, example_key: Column, feature: Column,
     seed: int, iteration: int,

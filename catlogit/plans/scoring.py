@@ -368,11 +368,6 @@ SELECT model_name, CAST(count(*) AS BIGINT) AS requests,
        CASE WHEN sum(toks) > 0 THEN sum(kn) / sum(toks) END AS token_coverage
 FROM per GROUP BY 1"""
 
-_RSCORE_FTRL_SQL = f"""{common.REQUESTS_SQL}, {common.CURRENT_SQL},
-{common.current_line_sql(common.FTRL_LINE)},
-s AS (SELECT r.request_id, sum(coalesce(m.weight, 0)) AS margin
-      FROM rocc r LEFT JOIN m USING (feature) GROUP BY 1)"""
-
 REQUEST_SCORE_DRIFT_SQL = f"""
 WITH {_REQUEST_SCORES_SQL}
 SELECT CAST(req.requested_at AS DATE) AS day, rp.model_name, CAST(count(*) AS BIGINT) AS requests,

@@ -30,13 +30,6 @@ def latest_requests(requests: DataFrame) -> DataFrame:
     return picked.select("request_id", "_r.requested_at", *[f"_r.{c}" for c in FIELDS])
 
 
-def earliest_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``request_id``: the earliest ``requested_at``, ties to the smallest item."""
-    key = F.struct(F.col("requested_at"), *[F.col(c) for c in FIELDS])
-    picked = requests.groupBy("request_id").agg(F.min(key).alias("_r"))
-    return picked.select("request_id", "_r.requested_at", *[f"_r.{c}" for c in FIELDS])
-
-
 def encoded_requests(requests: DataFrame, *keep: str) -> DataFrame:
     return requests.select(*keep, tokens.field_tokens(*FIELDS).alias("tokens"))
 

@@ -32,11 +32,6 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((0, "") if v is None else (1, repr(v) if isinstance(v, float) else str(v))
-                 for v in row)
-
-
 def _close(a, b, rel: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return a == b or abs(a - b) <= rel * max(1.0, abs(a), abs(b))
