@@ -153,10 +153,11 @@ def remove_repeats(docs: DataFrame, size: int = 13, id_col: str = "doc_id", text
         part = (prefix[open_] % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         at, ids, whole = at[order], ids[order], whole[order]
-        labels = np.empty((len(at), size + 2), ">u4")
+        # One byte for each word orders the tree; the hash of all words tells labels apart.
+        labels = np.empty((len(at), size + 8), np.uint8)
         for k in range(size):
-            labels[:, k] = words.hashes[at + k] >> np.uint64(32)
-        labels[:, size:] = whole.view("<u4").reshape(-1, 2)
+            labels[:, k] = words.hashes[at + k] >> np.uint64(56)
+        labels[:, size:] = whole.view(np.uint8).reshape(-1, 8)
         cuts = np.searchsorted(part[order], np.arange(parts + 1))
         bucket = table.column("bucket")[0].as_py()
         out = [(bucket, p, labels[a:b].tobytes(), ids[a:b].tobytes(), at[a:b].astype(np.int32).tobytes())
@@ -167,14 +168,14 @@ def remove_repeats(docs: DataFrame, size: int = 13, id_col: str = "doc_id", text
 
     def repeats_in_tree(table: pa.Table) -> pa.Table:
         columns = table.to_pydict()
-        labels = np.frombuffer(b"".join(columns["labels"]), np.uint32).reshape(-1, size + 2)
+        labels = np.frombuffer(b"".join(columns["labels"]), np.uint8).reshape(-1, size + 8)
         ids = np.frombuffer(b"".join(columns["ids"]), np.int64)
         repeated = np.zeros(len(ids), bool)
         if len(ids):
-            leaves = np.argsort(labels.view(f"S{4 * (size + 2)}").ravel(), kind="stable")
+            leaves = np.argsort(labels.view(f"S{size + 8}").ravel(), kind="stable")
             same = labels[leaves[1:]] == labels[leaves[:-1]]
             depth = np.logical_and.accumulate(same, axis=1).sum(axis=1)
-            node = np.flatnonzero(np.append(True, depth < size + 2))
+            node = np.flatnonzero(np.append(True, depth < size + 8))
             lowest = np.minimum.reduceat(ids[leaves], node)
             repeated[leaves] = ids[leaves] > np.repeat(lowest, np.diff(np.append(node, len(ids))))
         places, at = [], 0
