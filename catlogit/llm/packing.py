@@ -8,8 +8,10 @@ pieces of one length form a bucket from which fixed-shape batches are drawn.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,43 +31,50 @@ def piece_lengths(n: int, longest: int) -> list[int]:
     return [longest] * (n // longest) + [1 << b for b in range(rest.bit_length() - 1, -1, -1) if rest >> b & 1]
 
 
-class WordEncoder:
-    """Token ids of whole texts, each distinct word encoded once.
+class WordEncoder(dict):
+    """Token ids of words by their UTF-8 form, each encoded on its first use.
 
-    Only for lower-casing tokenizers that never join text across white space and drop it.
+    Only for lower-casing tokenizers that never join text across white space and drop it,
+    and whose pieces are contractions, runs of letters, single digits and runs of marks.
     """
 
-    #: A special token that stands between words encoded in one go.
-    _BETWEEN = "<|startoftext|>"
+    #: Words of lower-case Latin letters, digits and marks, which normalization leaves alone.
+    _PLAIN = re.compile(r"[!-@\[-~ß-öø-ÿ]+")
+    _PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
+        super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
-        self._between = self._tokenizer.token_to_id(self._BETWEEN)
-        self._ids: dict[bytes, bytes] = {}
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        if any("<|" in w for w in words):
-            return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        ids = np.array(self._tokenizer.encode(self._BETWEEN.join(words), add_special_tokens=False).ids, "<u4")
-        ends = (4 * np.append(np.flatnonzero(ids == self._between), len(ids))).tolist()
-        held = ids.tobytes()
-        return [held[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends)]
-
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        """Little-endian unsigned 32-bit ids of each UTF-8 text."""
+        self._model = self._tokenizer.model
+        to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._letters = {c: to_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(ord("ß"), ord("ÿ") + 1)}
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self._PLAIN.fullmatch(text) and "<|" not in text:
+            pieces = self._PIECES.findall(text)
+            if not text.isascii():
+                pieces = [piece.translate(self._letters) for piece in pieces]
+            ids = [t.id for piece in pieces for t in self._model.tokenize(piece)]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = held = np.array(ids, "<u4").tobytes()
+        return held
+
+    def encode(self, text: bytes) -> bytes:
+        """Little-endian unsigned 32-bit ids of a UTF-8 text."""
         # Special tokens are told by their case, so texts with their opening keep it.
-        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        wanted = set().union(*split)
-        if len(self._ids) + len(wanted) > CACHED_WORDS:
-            self._ids.clear()
-        new = list(wanted.difference(self._ids))
-        for i in range(0, len(new), 4096):
-            part = new[i : i + 4096]
-            self._ids.update(zip(part, self._encode_words([w.decode() for w in part])))
-        for words in split:
-            yield b"".join(map(self._ids.__getitem__, words))
+        return b"".join(map(self.__getitem__, (text if b"<|" in text else text.lower()).split()))
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this worker, which keeps its words from one task to the next."""
+    return WordEncoder(path)
 
 
 def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -84,13 +93,13 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
     schema += ", tokens array<int>" if keep_tokens else ""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_path)
+        encoder = word_encoder(tokenizer_path)
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in small_batches(batches, "text"):
             texts = batch.column("text").cast(pa.binary()).fill_null(b"").to_pylist()
             rows, starts, lengths, sums, totals, tokens = [], [], [], [], [], []
-            for row, ids in enumerate(encoder.encode(texts)):
-                ids += end
+            for row, text in enumerate(texts):
+                ids = encoder.encode(text) + end
                 view, at, total = memoryview(ids), 0, len(ids) // 4
                 for n in piece_lengths(total, longest):
                     rows.append(row)

@@ -14,7 +14,7 @@ from catlogit.llm import packing, token_counts
 from catlogit.llm.tables import tokenizer_file
 
 BPE, PIECES = tokenizer_file("word_bpe_49k.json"), tokenizer_file("piece_bpe_32k.model")
-TEXT = st.text(alphabet=" \n\tabtheIN.,'!1é́İ日😀▁<|>", max_size=60)
+TEXT = st.text(alphabet=" \n\tabstheIN.,'!12éßÿÉ÷́İ日😀▁<|>", max_size=60)
 
 
 COUNTER, MODEL = token_counts.PrefixCounter(PIECES), SentencePieceProcessor(model_file=PIECES)
@@ -31,7 +31,7 @@ def test_every_prefix_count_is_exact(text):
 @settings(max_examples=300, deadline=None)
 @given(TEXT)
 def test_word_encoder_equals_the_tokenizer(text):
-    ids = np.frombuffer(next(ENCODER.encode([text.encode()])), "<u4").tolist()
+    ids = np.frombuffer(ENCODER.encode(text.encode()), "<u4").tolist()
     assert ids == TOKENIZER.encode(text, add_special_tokens=False).ids
 
 
