@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -62,7 +63,7 @@ class WordEncoder(dict):
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         if len(self) >= CACHED_WORDS:
             self.clear()
-        self[word] = held = np.array(ids, "<u4").tobytes()
+        self[word] = held = array("I", ids).tobytes()
         return held
 
     def encode(self, text: bytes) -> bytes:

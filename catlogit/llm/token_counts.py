@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from catlogit.llm.tables import read_table, small_batches, tokenizer_file
 
 #: Distinct space-led words whose counts a worker keeps; on overflow it starts anew.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 _SPACE = "▁"
 
 
@@ -61,7 +62,7 @@ class PrefixCounter:
     def _may_follow(self, left: str, right: str) -> bool:
         known = self._follows.get((left, right))
         if known is None:
-            if len(self._follows) > 4 * CACHED_WORDS:
+            if len(self._follows) > CACHED_WORDS:
                 self._follows.clear()
             known = self._follows[left, right] = self._merge(left + right) == [left, right]
         return known
@@ -92,14 +93,21 @@ class PrefixCounter:
     def prefix_counts(self, texts: list[str]) -> list[np.ndarray]:
         """For each text, the token counts of its first character, its first two and so on."""
         split = [self._parts.findall(_SPACE + t.replace(" ", _SPACE)) if t else [] for t in texts]
-        wanted = set().union(*split)
-        if len(self._steps) + len(wanted) > CACHED_WORDS:
+        new = set().union(*split).difference(self._steps)
+        if len(self._steps) + len(new) > CACHED_WORDS:
             self._steps.clear()
-        self._learn(wanted.difference(self._steps))
+            new = set().union(*split)
+        self._learn(new)
         joined = (b"".join(map(self._steps.__getitem__, parts)) for parts in split)
         return [np.cumsum(np.frombuffer(changes, np.int16), dtype=np.int32)[1:] for changes in joined]
 
 
+@lru_cache(maxsize=1)
+def prefix_counter(path: str) -> PrefixCounter:
+    """The counter of this worker, which keeps its words from one task to the next."""
+    return PrefixCounter(path)
+
+
 def prefix_token_counts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, its UTF-8 size and ``prefix_tokens``.
 
@@ -110,7 +118,7 @@ def prefix_token_counts(docs: DataFrame, model_path: str, id_col: str = "doc_id"
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PrefixCounter(model_path)
+        counter = prefix_counter(model_path)
         for batch in small_batches(batches, "text"):
             counts = counter.prefix_counts([t or "" for t in batch.column("text").to_pylist()])
             offsets = np.concatenate([[0], np.cumsum([len(c) for c in counts])]).astype(np.int32)
