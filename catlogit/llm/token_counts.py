@@ -10,7 +10,6 @@ fits a budget" by lookup, without encoding anything again.
 
 from __future__ import annotations
 
-import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -72,14 +71,16 @@ class PrefixCounter:
 
         In sorted order a part continues the one before it where both begin alike.
         """
-        counts, last, changes, before = [0], [""], array("h"), ""
+        counts, last, changes, before, follows = [0], [""], array("h"), "", self._follows
         for part in sorted(parts):
-            same = len(os.path.commonprefix((before, part)))
+            same, limit = 0, min(len(before), len(part))
+            while same < limit and before[same] == part[same]:
+                same += 1
             del counts[same + 1 :], last[same + 1 :], changes[same:]
             for end in range(same + 1, len(part) + 1):
                 for start in range(max(0, end - self._longest), end):
                     token = part[start:end]
-                    if token in self._score and (not last[start] or self._may_follow(last[start], token)):
+                    if token in self._score and (not last[start] or follows.get((last[start], token)) or self._may_follow(last[start], token)):
                         counts.append(counts[start] + 1)
                         last.append(token)
                         break
