@@ -10,6 +10,7 @@ from catlogit.sources import impressions, model_store, read_table
 
 # The impression log spans [LOG_START, LOG_END); the final week is held out.
 LOG_START = "2026-05-04 00:00:00"
+VALIDATION_START = "2026-05-18 00:00:00"  # the week before the holdout, for choosing settings
 HOLDOUT_START = "2026-05-25 00:00:00"
 LOG_END = "2026-06-01 00:00:00"
 

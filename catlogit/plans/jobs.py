@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catlogit.functions import logistic, state_text, times, tokens
+from catlogit.ml import CategoricalLogitModel, FtrlClassifier
 from catlogit.operators import scoring, training
 from catlogit.plans import common
 from catlogit.sources import impressions, model_store, packed_lines, requests, run_configs
@@ -84,6 +85,16 @@ def adadelta_train_packed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_packed(spark, data_dir, common.ADADELTA_BASELINE)
 
 
+def configured_trainer_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss history of a saved and reloaded model that the configured estimator fits on the packed lines."""
+    rule = common.FTRL_BASELINE
+    trainer = FtrlClassifier(alpha=rule.alpha, beta=rule.beta, l1=rule.l1, l2=rule.l2, threshold=rule.threshold,
+                             maxIter=rule.iterations, trackLoss=True, numPartitions=200)
+    path = new_run_dir(spark, "configured-trainer")
+    trainer.fit(packed_lines.training_lines(common.labeled_lines(spark, data_dir))).save(path)
+    return CategoricalLogitModel.load(spark, path).history
+
+
 def warm_start(spark: SparkSession, data_dir: str, line: str, rule,
                output_dir: Optional[str] = None) -> DataFrame:
     """One pass over the final log week continuing a line's current version.
@@ -344,6 +355,11 @@ WITH {_TRAIN}, {common.EMPTY_MODEL_SQL},
 {common.passes_sql(common.ADADELTA_BASELINE, 'empty_model', 5)}
 SELECT feature, weight, b AS avg_sq_grad, c AS avg_sq_delta FROM model5"""
 
+CONFIGURED_TRAINER_SAVE_LOAD_SQL = f"""
+WITH {common.PACKED_EXAMPLES_SQL}, {common.EMPTY_MODEL_SQL},
+{common.passes_sql(common.FTRL_BASELINE, 'empty_model', 5)}
+{" UNION ALL ".join(f"SELECT {i} AS iteration, loss FROM pass{i} WHERE feature = 'bias'" for i in range(1, 6))}"""
+
 FTRL_TRAIN_PACKED_JOB_SQL = f"""
 WITH {common.PACKED_EXAMPLES_SQL}, {common.EMPTY_MODEL_SQL},
 {common.passes_sql(common.FTRL_BASELINE, 'empty_model', 5)}

@@ -156,6 +156,22 @@ def _union(spark, parts, schema) -> DataFrame:
     return out
 
 
+def request_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's probability and the field values that raise and lower it most.
+
+    Of equal weights the smallest token is named; NULL if no token moves the score that way.
+    """
+    encoded = requests.encoded_requests(_requests(spark, data_dir), "request_id")
+    tokens_of = encoded.select("request_id", F.explode("tokens").alias("feature"))
+    weighed = tokens_of.join(scoring.state_lookup(common.ftrl_line(spark, data_dir)), "feature", "left")
+    weight, named = F.col("_w"), F.col("feature") != tokens.BIAS
+    scored = weighed.groupBy("request_id").agg(
+        logistic.sigmoid(F.coalesce(F.sum(weight), F.lit(0.0))).alias("probability"),
+        F.min(F.when(named & (weight > 0), F.struct(-weight, "feature"))).alias("up"),
+        F.min(F.when(named & (weight < 0), F.struct(weight, "feature"))).alias("down"))
+    return scored.select("request_id", "probability", F.col("up.feature").alias("raised_by"), F.col("down.feature").alias("lowered_by"))
+
+
 def top_scored_requests(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The k requests most likely to click under the current FTRL model."""
     scored = score_requests_with(common.ftrl_line(spark, data_dir), _requests(spark, data_dir))
@@ -327,6 +343,14 @@ WITH {_REQUEST_SCORES_SQL}
 SELECT model_name, CAST(count(*) AS BIGINT) AS requests, avg(p) AS mean_probability
 FROM rp GROUP BY 1"""
 
+REQUEST_SCORE_REASONS_SQL = f"""
+WITH {common.REQUESTS_SQL}, {common.CURRENT_SQL}, {common.current_line_sql(common.FTRL_LINE)},
+w AS (SELECT request_id, feature, coalesce(weight, 0) AS weight FROM rocc LEFT JOIN m USING (feature))
+SELECT request_id, 1 / (1 + exp(-sum(weight))) AS probability,
+       first(feature ORDER BY weight DESC, feature) FILTER (weight > 0 AND feature <> 'bias') AS raised_by,
+       first(feature ORDER BY weight, feature) FILTER (weight < 0 AND feature <> 'bias') AS lowered_by
+FROM w GROUP BY request_id"""
+
 TOP_SCORED_REQUESTS_SQL = f"""
 WITH {_REQUEST_SCORES_SQL}
 SELECT CAST(row_number() OVER (ORDER BY p DESC, request_id) AS INTEGER) AS rank,

@@ -2,7 +2,7 @@
 
 import pytest
 
-from catlogit.plans import inputs, jobs, models, scoring, training
+from catlogit.plans import inputs, jobs, models, scoring, selection, training
 from catlogit.streaming import jobs as streams
 
 from sqlcheck import compare, duckdb_rows
@@ -71,6 +71,11 @@ CASES = {
     "batch_scoring_job": (jobs.batch_scoring_job, jobs.BATCH_SCORING_JOB_SQL),
     "request_scores_upsert": (jobs.request_scores_upsert, jobs.REQUEST_SCORES_UPSERT_SQL),
     "ingest_impressions_job": (jobs.ingest_impressions_job, jobs.INGEST_IMPRESSIONS_JOB_SQL),
+    "configured_trainer_save_load": (jobs.configured_trainer_save_load, jobs.CONFIGURED_TRAINER_SAVE_LOAD_SQL),
+    "request_score_reasons": (scoring.request_score_reasons, scoring.REQUEST_SCORE_REASONS_SQL),
+    "field_ablation_job": (selection.field_ablation_job, selection.FIELD_ABLATION_JOB_SQL),
+    "group_models_job": (selection.group_models_job, selection.GROUP_MODELS_JOB_SQL),
+    "champion_model_job": (selection.champion_model_job, selection.CHAMPION_MODEL_JOB_SQL),
     "streaming_label_quarantine": (streams.streaming_label_quarantine,
                                    streams.STREAMING_LABEL_QUARANTINE_SQL),
     "streaming_dedup_impressions": (streams.streaming_dedup_impressions,
@@ -90,7 +95,8 @@ def test_matches_sql_statement(spark, small_dir, name):
 
 ODD_CASES = ["feature_counts", "dedupe_impressions", "load_saved_model", "score_examples",
              "ftrl_fit", "adadelta_loss_history", "packed_line_validation",
-             "streaming_dedup_impressions", "ingest_impressions_job", "unknown_token_rate"]
+             "streaming_dedup_impressions", "ingest_impressions_job", "unknown_token_rate",
+             "group_models_job", "champion_model_job", "request_score_reasons"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
