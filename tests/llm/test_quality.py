@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from catlogit.llm import language, quality_classifier, quality_rules
 from catlogit.llm.tables import read_table
+from invented_texts import prose
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +49,17 @@ def test_rules_keep_good_and_reject_bad(spark, medium_dir):
     assert shares[1] > 0.98 and shares[0] < 0.2
 
 
+def test_rules_reject_junk_that_is_a_large_part_of_its_group(spark):
+    # Invented texts; the junk ones carry marks after every word.
+    texts = [prose(i, 60 + 7 * (i % 40)) for i in range(200)]
+    texts = [t.replace(" ", "$|# ") if i % 5 < 2 else t for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([(i, t, "en", "web") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    rows = quality_rules.judge_documents(docs).collect()
+    assert not any(r.base_failed for r in rows)
+    assert not any(r.kept for r in rows if r.doc_id % 5 < 2)
+    assert sum(r.kept for r in rows if r.doc_id % 5 >= 2) >= 118
+
+
 def test_classifier_on_labels_it_did_not_see(spark, medium_dir):
     docs, labels = read_table(spark, medium_dir, "documents"), read_table(spark, medium_dir, "labels")
     unseen = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(3)) == 0
