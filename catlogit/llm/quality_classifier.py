@@ -4,6 +4,9 @@ The content view sees word statistics of the text; the metadata view sees only t
 document's other columns.  Both start from labelled documents.  In each round either
 view labels the unlabelled documents it is surest of, for the other to learn from.
 Held-back labels then calibrate the views and weigh them into one score.
+
+Toxic documents are learnt in the same way as a target of their own.  An insult can stand
+in otherwise good prose, so for them the content view also sees the telling words.
 """
 
 from __future__ import annotations
@@ -17,11 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catlogit.llm.quality_rules import word_statistics
-from catlogit.llm.tables import free_name, read_table, small_batches
+from catlogit.llm.tables import free_name, read_table, small_batches, stored
 from catlogit.llm.words import split_words
 
 #: Hashed columns of the metadata view.
 _SLOTS = 64
+#: Words that the content view sees of a toxic text, and in how many labelled texts each must occur.
+_TELLING, _LEAST_TEXTS = 128, 3
+#: Words are compared in lower case and without ASCII marks.
+_PLAIN = np.array([b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 _UPPER = np.array([65 <= b <= 90 for b in range(256)])
 _MARKS = np.array([b < 128 and not (65 <= b <= 90 or 97 <= b <= 122 or b in b" \t\n\v\f\r") for b in range(256)])
 
@@ -44,6 +51,27 @@ def content_view(texts: pa.Array) -> np.ndarray:
                             np.sqrt(counts[:, 4] / n), np.sqrt(share(_UPPER)), np.sqrt(share(_MARKS)), distinct, counts[:, 0] < 50])
 
 
+def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of every distinct plain word of every text."""
+    words = split_words(texts, _PLAIN)
+    order = np.lexsort((words.hashes, words.rows))
+    rows, hashes = words.rows[order], words.hashes[order].view(np.int64)
+    new = np.append(True, (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1]))[: len(rows)]
+    return rows[new], hashes[new]
+
+
+def word_view(texts: pa.Array, telling: np.ndarray) -> np.ndarray:
+    """Which of the ``telling`` words (sorted hashes) every text has."""
+    out = np.zeros((len(texts), len(telling)))
+    if len(telling):
+        words = split_words(texts, _PLAIN)
+        hashes = words.hashes.view(np.int64)
+        at = np.minimum(np.searchsorted(telling, hashes), len(telling) - 1)
+        found = telling[at] == hashes
+        out[words.rows[found], at[found]] = 1
+    return out
+
+
 def metadata_view(columns: list[pa.Array]) -> np.ndarray:
     """Hashed indicators of the metadata columns; numbers enter by their order of magnitude."""
     out = np.zeros((len(columns[0]) if columns else 0, _SLOTS + 1))
@@ -98,9 +126,33 @@ def co_train(views: list[np.ndarray], labels: np.ndarray, held: np.ndarray, roun
     return weights, _fit(margins[rows], labels[rows], np.ones(rows.sum()), ridge=0.1)
 
 
+def _held_back(keys: list[object]) -> np.ndarray:
+    """A fifth of the documents, whose labels only calibrate."""
+    return np.array([xxhash.xxh64_intdigest(str(k)) % 5 == 0 for k in keys], bool)
+
+
+def telling_words(sample: DataFrame, label: str) -> np.ndarray:
+    """Sorted hashes of the words that tell the classes of ``label`` best apart in ``sample`` (``key, text, label``)."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            batch = batch.filter(pa.array(~_held_back(batch.column("key").to_pylist())))
+            rows, hashes = distinct_words(batch.column("text"))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), batch.column(label).take(pa.array(rows))], ["word", "label"])
+
+    known = sample.where(F.col(label) >= 0)
+    rate = known.agg(F.avg(label)).first()[0]
+    if not rate or rate == 1:
+        return np.zeros(0, np.int64)
+    counts = known.select("key", "text", label).mapInArrow(split, "word long, label int").groupBy("word").agg(F.count("*").alias("n"), F.sum("label").alias("k"))
+    surprise = F.pow(F.col("k") - F.col("n") * rate, F.lit(2)) / F.col("n")
+    best = counts.where(F.col("n") >= _LEAST_TEXTS).orderBy(surprise.desc(), "word").limit(_TELLING)
+    return np.sort(np.array([r.word for r in best.collect()], np.int64))
+
+
 def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
                      metadata_cols: tuple[str, ...] = ("lang", "source", "n_chars"), labelled: int = 8000, unlabelled: int = 4000,
-                     accept: float = 0.5) -> DataFrame:
+                     accept: float = 0.5, toxic_col: str | None = None) -> DataFrame:
     """``docs`` with ``quality_score`` (0 to 1) and ``accepted`` (the score reaches ``accept``).
 
     The models are fitted on at most ``labelled`` labelled and ``unlabelled`` other
@@ -108,54 +160,70 @@ def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     NULL and empty texts count as texts without words, NULL metadata as a value of its own.
     Rows with a NULL id are scored but not learnt from; of several labels for one id one
     counts.  Without labels of both classes every document gets 0.5 and is accepted.
+    With ``toxic_col``, a 0/1 column of ``labels``, the result also has ``toxic_score`` and
+    ``toxic`` (the score reaches 0.5); without labels of both classes no document is toxic.
     The new columns' names are lengthened by ``_`` where ``docs`` has them already.
     """
     spark = docs.sparkSession
     order = F.xxhash64("key")
-    truth = labels.select(F.col(id_col).alias("key"), F.col(label_col).cast("int").alias("label")).where("key IS NOT NULL AND label IN (0, 1)")
-    truth = truth.groupBy("key").agg(F.max("label").alias("label")).orderBy(order, "key").limit(labelled)
+    targets = {"label": label_col} | ({"toxic": toxic_col} if toxic_col else {})
+    known = [F.when(F.col(c).cast("int").isin(0, 1), F.col(c).cast("int")).alias(t) for t, c in targets.items()]
+    truth = labels.select(F.col(id_col).alias("key"), *known).where(F.col("key").isNotNull() & F.coalesce(*targets).isNotNull())
+    truth = truth.groupBy("key").agg(*(F.coalesce(F.max(t), F.lit(-1)).alias(t) for t in targets)).orderBy(order, "key").limit(labelled)
     others = docs.select(F.col(id_col).alias("key")).where("key IS NOT NULL").orderBy(order, "key").limit(unlabelled)
-    chosen = truth.union(others.join(truth, "key", "left_anti").distinct().withColumn("label", F.lit(-1)))
+    chosen = truth.union(others.join(truth, "key", "left_anti").distinct().select("key", *(F.lit(-1).alias(t) for t in targets)))
     meta = [f"m{i}" for i in range(len(metadata_cols))]
     inputs = [F.col(text_col).alias("text"), *(F.col(c).alias(m) for c, m in zip(metadata_cols, meta))]
+    # ``chosen`` has at most labelled + unlabelled rows.
+    sample = docs.select(F.col(id_col).alias("key"), *inputs).join(F.broadcast(chosen), "key")
+    telling = np.zeros(0, np.int64)
+    if toxic_col:
+        sample = stored(sample, "sample")
+        telling = telling_words(sample, "toxic")
 
-    def views(batch: pa.RecordBatch) -> list[np.ndarray]:
-        return [content_view(batch.column("text")), metadata_view([batch.column(m) for m in meta])]
+    def views(texts: pa.Array, columns: list[pa.Array]) -> list[np.ndarray]:
+        return [content_view(texts), metadata_view(columns), word_view(texts, telling)]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            both = np.hstack(views(batch))
-            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("label"), pa.array(list(both), pa.list_(pa.float64()))], ["key", "label", "x"])
+            x = np.hstack(views(batch.column("text"), [batch.column(m) for m in meta]))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ["key", *targets]), pa.array(list(x), pa.list_(pa.float64()))], ["key", *targets, "x"])
 
     key_type = docs.schema[id_col].dataType.simpleString()
-    # ``chosen`` has at most labelled + unlabelled rows.
-    sample = docs.select(F.col(id_col).alias("key"), *inputs).join(F.broadcast(chosen), "key").mapInArrow(
-        measure, f"key {key_type}, label int, x array<double>").toPandas().drop_duplicates("key").sort_values("key")
-    y = sample["label"].to_numpy(float)
-    model = None
-    if {0.0, 1.0} <= set(y):
-        x = np.array(sample["x"].to_list())
-        held = np.array([xxhash.xxh64_intdigest(str(k)) % 5 == 0 for k in sample["key"]])
-        cut = x.shape[1] - _SLOTS - 1
-        model = co_train([x[:, :cut], x[:, cut:]], y, held)
+    rows = sample.mapInArrow(measure, f"key {key_type}, {', '.join(f'{t} int' for t in targets)}, x array<double>").toPandas()
+    rows = rows.drop_duplicates("key").sort_values("key")
+    models = {}
+    for target in targets:
+        y = rows[target].to_numpy(float)
+        if {0.0, 1.0} <= set(y):
+            x = np.array(rows["x"].to_list())
+            ends = [x.shape[1] - len(telling) - _SLOTS - 1, x.shape[1] - len(telling)]
+            content, metadata, words = np.split(x, ends, axis=1)
+            models[target] = co_train([np.hstack([content, words]) if target == "toxic" else content, metadata], y, _held_back(rows["key"]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, text):
-            if model is None:
-                scores = np.full(len(batch), 0.5)
-            else:
-                both = [content_view(batch.column(text)), metadata_view([batch.column(c) for c in metadata_cols])]
-                margins = np.column_stack([*(v @ w for v, w in zip(both, model[0])), np.ones(len(batch))])
-                scores = 1 / (1 + np.exp(-np.clip(margins @ model[1], -30, 30)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores), pa.array(scores >= accept)], schema_names)
-
-    text, score_col, accepted_col = text_col, free_name(docs, "quality_score"), free_name(docs, "accepted")
-    schema_names = [*docs.columns, score_col, accepted_col]
-    schema = spark.createDataFrame([], docs.schema).withColumn(score_col, F.lit(0.0)).withColumn(accepted_col, F.lit(True)).schema
+        for batch in small_batches(batches, text_col):
+            content, metadata, words = views(batch.column(text_col), [batch.column(c) for c in metadata_cols]) if models else [None] * 3
+            added = []
+            for target in targets:
+                if target not in models:
+                    scores = np.full(len(batch), 0.0 if target == "toxic" else 0.5)
+                else:
+                    weights, joint = models[target]
+                    both = [np.hstack([content, words]) if target == "toxic" else content, metadata]
+                    margins = np.column_stack([*(v @ w for v, w in zip(both, weights)), np.ones(len(batch))])
+                    scores = 1 / (1 + np.exp(-np.clip(margins @ joint, -30, 30)))
+                reached = scores >= (0.5 if target == "toxic" else accept)
+                added += [pa.array(scores), pa.array(reached)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], schema_names)
+
+    new = [free_name(docs, c) for c in ["quality_score", "accepted", *(["toxic_score", "toxic"] if toxic_col else [])]]
+    schema_names = [*docs.columns, *new]
+    schema = spark.createDataFrame([], docs.schema).select("*", *(F.lit(False if i % 2 else 0.0).alias(c) for i, c in enumerate(new))).schema
     return docs.mapInArrow(score, schema)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality score and verdict of every document."""
-    scored = classify_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
-    return scored.select("doc_id", "quality_score", "accepted")
+    """Quality and toxicity of every document, each as a score and a verdict."""
+    scored = classify_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), toxic_col="toxic")
+    return scored.select("doc_id", "quality_score", "accepted", "toxic_score", "toxic")

@@ -19,9 +19,9 @@ from catlogit.llm.tables import free_name, read_table, stored, tokenizer_file
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    scored = classify_quality(docs, read_table(spark, sf_dir, "labels"))
-    return scored.where(F.col(free_name(docs, "accepted"))).select(*docs.columns)
+    """Drop documents that the quality classifier rejects or finds toxic."""
+    scored = classify_quality(docs, read_table(spark, sf_dir, "labels"), toxic_col="toxic")
+    return scored.where(F.col(free_name(docs, "accepted")) & ~F.col(free_name(docs, "toxic"))).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

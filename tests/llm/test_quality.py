@@ -68,6 +68,16 @@ def test_classifier_on_labels_it_did_not_see(spark, medium_dir):
     assert shares[1] > 0.97 and shares[0] < 0.1
 
 
+def test_toxic_documents_with_labels_it_did_not_see(spark):
+    large_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = read_table(spark, large_dir, "documents"), read_table(spark, large_dir, "labels")
+    unseen = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(3)) == 0
+    judged = quality_classifier.classify_quality(docs, labels.where(~unseen), toxic_col="toxic")
+    rows = judged.select("doc_id", F.col("toxic").alias("found")).join(labels.where(unseen), "doc_id").collect()
+    toxic, other = [r.found for r in rows if r.toxic == 1], [r.found for r in rows if r.toxic == 0]
+    assert sum(toxic) > 0.8 * len(toxic) > 0 and sum(other) < 0.02 * len(other)
+
+
 def test_classifier_on_odd_documents(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(i, i % 2) for i in range(20)] + [(3, 1), (None, 1), (5, None)], "doc_id long, quality int")
     scored = quality_classifier.classify_quality(odd_docs, labels)
