@@ -29,8 +29,9 @@ _FOLD = np.array([b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <=
 _SLOTS = 1 << 20
 _BLOCK = 16  # words; a window is three blocks
 _WINDOW = 3 * _BLOCK
+_GATHERED = 256  # blocks summed at a time
 #: Part of a passage's length in latent space that a candidate window must reach along it.
-_LEAST_PART = 0.45
+_LEAST_PART = 0.3
 
 
 def _slots(words: Words) -> np.ndarray:
@@ -146,7 +147,11 @@ def _block_vectors(words: Words, index: np.ndarray, vectors: np.ndarray) -> tupl
     sums = np.zeros((n + 2, vectors.shape[1]), np.float32)
     if len(held):
         starts = np.flatnonzero(np.append(True, np.diff(block[held]) > 0))
-        sums[block[held][starts]] = np.add.reduceat(vectors[at[held]], starts, axis=0)
+        # A few blocks at a time, so that the gathered vectors stay in the processor's cache.
+        for a in range(0, len(starts), _GATHERED):
+            own = starts[a : a + _GATHERED]
+            stop = starts[a + _GATHERED] if a + _GATHERED < len(starts) else len(held)
+            sums[block[held[own]]] = np.add.reduceat(vectors[at[held[own[0] : stop]]], own - own[0], axis=0)
     rows = np.repeat(np.arange(len(counts)), blocks)
     same = np.append(rows, [-1, -1])
     windows = sums[:n].copy()
@@ -156,7 +161,7 @@ def _block_vectors(words: Words, index: np.ndarray, vectors: np.ndarray) -> tupl
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
-                       item_text_col: str = "text", answer_col: str | None = None, rank: int = 128, min_cosine: float = 0.4,
+                       item_text_col: str = "text", answer_col: str | None = None, rank: int = 128, min_cosine: float = 0.3,
                        min_common: float = 0.75, min_common_with_answer: float = 0.5, items_at_once: int = 5000) -> DataFrame:
     """Rows ``doc_id, item_id, common_share, answer_found, first_word`` for each item found in a document.
 
@@ -226,7 +231,7 @@ def _search(texts: DataFrame, items: DataFrame, rank: int, min_cosine: float, mi
                  pa.array([best[k][0] for k in keys], pa.float64()), pa.array([best[k][1] for k in keys], pa.bool_()),
                  pa.array([best[k][2] for k in keys], pa.int64())], ["doc_id", "item_id", "common_share", "answer_found", "first_word"])
 
-    id_type = pa.array([r.item_id for r in rows]).type if rows else pa.int64()
+    id_type = items.select("item_id").limit(0).toArrow().schema.field(0).type
     return texts.mapInArrow(search, schema)
 
 

@@ -1,6 +1,7 @@
 """Benchmark decontamination and the dated URL filter; texts, hosts and lists are made up for the test."""
 
 import datetime as dt
+import random
 
 from invented_texts import prose
 from pyspark.sql import functions as F
@@ -32,6 +33,21 @@ def test_items_are_found_also_reworded(spark, odd_docs):
     assert decontamination.find_contamination(table.limit(0), benchmark).count() == 0
 
 
+def test_strongly_reworded_items_are_found(spark):
+    draw = random.Random(4)
+    names = [f"term{i}" for i in range(3000)]
+    items = [(i, " ".join(draw.choices(names, k=40)) + f". It is {' '.join(draw.choices(names, k=4))}.") for i in range(100)]
+    texts = []
+    for i, text in items:
+        words = text.split()
+        for k in draw.sample(range(40), 18 + i % 3):  # 40 to 50 % of all words
+            words[k] = draw.choice(names)
+        texts.append((i, f"{' '.join(draw.choices(names, k=70))} {' '.join(words)} {' '.join(draw.choices(names, k=70))}"))
+    found = decontamination.find_contamination(spark.createDataFrame(texts, "doc_id int, text string"), spark.createDataFrame(items, "item_id int, text string"))
+    pairs = {(r.doc_id, r.item_id) for r in found.collect()}
+    assert all(a == b for a, b in pairs) and len(pairs) >= 95
+
+
 def test_common_length():
     assert decontamination.common_length([1, 2, 3, 4, 2], [9, 2, 4, 3, 2, 1]) == 3
 
