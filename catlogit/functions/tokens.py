@@ -38,13 +38,22 @@ def is_present(c) -> Column:
     return t.isNotNull() & (t != F.lit(""))
 
 
-def field_tokens(*cols) -> Column:
-    """array<string> of ``k#v`` tokens for present fields, in order, then ``bias``."""
-    tagged = [
+def place_tokens(*cols) -> list[Column]:
+    """The ``k#v`` token of every field, NULL where it is missing."""
+    return [
         F.when(is_present(c), F.concat(F.lit(f"{k}#"), field_text(c)))
         for k, c in enumerate(cols, start=1)
     ]
-    return F.array_append(F.array_compact(F.array(*tagged)), F.lit(BIAS))
+
+
+def field_tokens(*cols) -> Column:
+    """array<string> of ``k#v`` tokens for present fields, in order, then ``bias``."""
+    return F.array_append(F.array_compact(F.array(*place_tokens(*cols))), F.lit(BIAS))
+
+
+def named_tokens(*cols) -> Column:
+    """``field_tokens`` as the column ``tokens``, which notes how many it can hold."""
+    return field_tokens(*cols).alias("tokens", metadata={"places": len(cols) + 1})
 
 
 def pack_fields(*cols) -> Column:

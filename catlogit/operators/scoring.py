@@ -6,7 +6,9 @@ within a configured bound (``spark.catlogit.broadcastModelRows``, default
 two million rows); a larger model is joined by a shuffle, where adaptive
 execution splits hot keys such as ``bias``.
 
-Margins are per-example sums over the exploded occurrences.  Because all
+Margins are sums over an example's tokens.  With a broadcast model the tokens
+are looked up within the row, and the log is neither split nor shuffled.  With a
+larger one they are split into occurrences; because all
 occurrences of an example come from one input row, the partial aggregation
 before the shuffle already collapses them, so the shuffle carries about one
 small record per example.
@@ -14,12 +16,14 @@ small record per example.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Optional, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catlogit.functions import logistic
+from catlogit.operators import row_lookup
 
 BROADCAST_ROWS_CONF = "spark.catlogit.broadcastModelRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -31,14 +35,17 @@ def broadcast_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
 
 
-def should_broadcast(model: DataFrame, rows: Optional[int] = None) -> bool:
-    """Size check for broadcasting a model: its rows, and its token texts if it has any."""
+def should_broadcast(model: DataFrame, rows: Optional[int] = None, slots: int = 1) -> bool:
+    """Size check for broadcasting a model: its rows, and its token texts if it has any.
+
+    ``slots`` is the number of models that share the rows.
+    """
     text = 0
     if "feature" in model.columns:
         rows, text = model.agg(F.count(F.lit(1)), F.sum(F.octet_length("feature"))).first()
     elif rows is None:
         rows = model.count()
-    return rows <= broadcast_row_limit(model.sparkSession) and (text or 0) <= BROADCAST_TEXT_BYTES
+    return rows * slots <= broadcast_row_limit(model.sparkSession) and (text or 0) <= BROADCAST_TEXT_BYTES
 
 
 def state_lookup(
@@ -98,6 +105,18 @@ def score_rows(
     ``encoded`` has a ``tokens`` column; repeated rows are scored separately.
     With ``penalties`` also ``abs_sum`` and ``sq_sum`` of the active weights.
     """
+    if broadcast is None:
+        broadcast = should_broadcast(model)
+    places = row_lookup.place_count(encoded) if broadcast else None
+    if places is not None:
+        rows = encoded.select(*(F.col(c).alias(f"keep_{c}") for c in keep), "tokens")
+        rows = row_lookup.with_values(rows, places, model.select("feature", "weight"), "weight")
+        weights = [F.coalesce(f"v{i}", F.lit(0.0)) for i in range(places)]
+        sums = {"margin": weights}
+        if penalties:
+            sums |= {"abs_sum": [F.abs(w) for w in weights], "sq_sum": [w * w for w in weights]}
+        scored = rows.select(*(F.col(f"keep_{c}").alias(c) for c in keep), *(row_lookup.total(v).alias(name) for name, v in sums.items()))
+        return scored.select(*keep, "margin", logistic.sigmoid("margin").alias("probability"), *list(sums)[1:])
     ex = encoded.select(F.monotonically_increasing_id().alias("_row"), *keep, "tokens")
     occ = ex.select("_row", *keep, F.explode("tokens").alias("feature"))
     lookup = state_lookup(model, (), broadcast)
@@ -146,3 +165,31 @@ def regularized_loss(
 
 def weighted_loss_expr(positive_weight: float = 1.0) -> Column:
     return logistic.row_log_loss("label", "probability", positive_weight)
+
+
+def losses_of_many(encoded: DataFrame, models: Sequence[DataFrame], rows: Optional[Sequence[Column]] = None,
+                   without: Optional[Sequence[Sequence[int]]] = None) -> list[tuple[int, Optional[float]]]:
+    """Rows and mean log loss of every model, from one read of the examples.
+
+    ``rows`` holds a condition for each model on the examples it is judged by, ``without`` the
+    places of the token list that it ignores.  A token's weights in all models travel together.
+    """
+    conditions = rows or [F.lit(True)] * len(models)
+    ignored = without or [()] * len(models)
+    named = [m.select("feature", "weight", F.lit(s).alias("slot")) for s, m in enumerate(models)]
+    table = reduce(DataFrame.unionByName, named).groupBy("feature").agg(
+        F.array(*(F.max(F.when(F.col("slot") == s, F.col("weight"))) for s in range(len(models)))).alias("weights"))
+    places = row_lookup.place_count(encoded) if should_broadcast(table, slots=len(models)) else None
+    if places is None:
+        found = []
+        for model, condition, left_out in zip(models, conditions, ignored):
+            part = encoded.where(condition).select("label", F.filter("tokens", lambda t, i: ~i.isin(*left_out)).alias("tokens") if left_out else "tokens")
+            found.append(tuple(mean_log_loss(score_rows(part, model, ["label"])).first()))
+        return found
+    joined = row_lookup.with_values(encoded, places, table, "weights")
+    losses = []
+    for s, (condition, left_out) in enumerate(zip(conditions, ignored)):
+        margin = row_lookup.total([F.coalesce(F.get(f"v{i}", F.lit(s)), F.lit(0.0)) for i in range(places) if i not in left_out])
+        losses.append(F.when(condition, logistic.row_log_loss(F.col("label"), logistic.sigmoid(margin))).alias(f"l{s}"))
+    sums = joined.select(*losses).agg(*(f(f"l{s}") for s in range(len(models)) for f in (F.count, F.avg))).first()
+    return [(sums[2 * s], sums[2 * s + 1]) for s in range(len(models))]

@@ -1,7 +1,7 @@
 """Training: proposals, per-feature averaging, truncation, passes and fits.
 
-A pass is not online: every example reads the same start model.  As one
-Spark plan it is::
+A pass is not online: every example reads the same start model.  A fit of several
+passes first splits its examples into occurrences; as one Spark plan a pass is then::
 
     occurrences (row_id, label, feature), hash-partitioned and sorted by row_id
       -> left join the start model on feature (broadcast if its size allows)
@@ -23,12 +23,16 @@ Each pass's result is written with a reliable ``checkpoint`` (the session's
 ``spark.checkpoint.dir``), which cuts the lineage and survives lost
 executors.  The occurrences are checkpointed once per fit, which also fixes
 the row ids they carry.
+
+Single passes (``step``) and fits of several settings at once (``fit_many``) keep each
+example in one row instead; see ``catlogit.operators.passes``.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Callable, Optional
+from functools import reduce
+from typing import Callable, Optional, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,8 +41,9 @@ from pyspark import StorageLevel
 
 from catlogit.functions import logistic, tokens
 from catlogit.operators import occurrences as occ_ops
-from catlogit.operators import scoring
-from catlogit.session import checkpoint_root, default_partitions
+from catlogit.operators import row_lookup, scoring
+from catlogit.operators.passes import Passes, Setting, slot_model
+from catlogit.session import checkpoint_root, default_partitions, written
 
 HISTORY_SCHEMA = "iteration int, loss double"
 
@@ -319,6 +324,64 @@ class FitResult:
         return self._rows
 
 
+#: Settings whose passes run together; more would make the generated code too large.
+SETTINGS_AT_ONCE = 8
+
+
+def _loss_row(means: DataFrame, slot: int, iteration: int) -> DataFrame:
+    """The history row of a pass, read from its checkpoint."""
+    loss = F.max(f"l{slot}") if f"l{slot}" in means.columns else F.max(F.lit(None).cast("double"))
+    return means.agg(loss.alias("loss")).select(F.lit(iteration).cast("int").alias("iteration"), "loss")
+
+
+def fit_many(encoded: DataFrame, settings: Sequence[Setting], num_partitions: Optional[int] = None) -> list[FitResult]:
+    """Fit every setting over the same examples; the passes are shared.
+
+    Equal to a ``fit`` for each setting, over the examples that meet its ``rows`` and without
+    the tokens at the places ``without``.  Settings may differ in rule and in number of passes.
+    """
+    places = row_lookup.place_count(encoded)
+    if places is None:
+        return [_fit_alone(encoded, setting) for setting in settings]
+    passes = Passes(encoded, places, num_partitions=num_partitions)
+    try:
+        found = []
+        for k in range(0, len(settings), SETTINGS_AT_ONCE):
+            found += _fit_together(passes, encoded, settings[k : k + SETTINGS_AT_ONCE])
+        return found
+    finally:
+        passes.release()
+
+
+def _fit_alone(encoded: DataFrame, setting: Setting) -> FitResult:
+    """One setting whose model or examples are too large for the shared passes."""
+    examples = encoded if setting.rows is None else encoded.where(setting.rows)
+    if setting.without:
+        examples = examples.withColumn("tokens", F.filter("tokens", lambda t, i: ~i.isin(*setting.without)))
+    return fit(examples, setting.rule, broadcast=False)
+
+
+def _fit_together(passes: Passes, encoded: DataFrame, settings: Sequence[Setting]) -> list[FitResult]:
+    live = list(range(len(settings)))
+    models, histories = {}, {s: [] for s in live}
+    passes.state = None
+    for i in range(1, max(setting.rule.iterations for setting in settings) + 1):
+        running = [settings[s] for s in live]
+        means = written(passes.run(running, [setting.rule.track_loss for setting in running]), "pass")
+        # The first pass has a row for every token of the examples, which bounds all later models.
+        if i == 1 and not scoring.should_broadcast(means.select("feature"), slots=len(live)):
+            return [_fit_alone(encoded, setting) for setting in settings]
+        for slot, s in enumerate(live):
+            models[s] = slot_model(means, slot, settings[s].rule)
+            if settings[s].rule.track_loss:
+                histories[s].append(_loss_row(means, slot, i))
+        going = {slot: settings[s].rule for slot, s in enumerate(live) if settings[s].rule.iterations > i}
+        live = [live[slot] for slot in going]
+        passes.advance(means, going)
+    empty = encoded.sparkSession.createDataFrame([], HISTORY_SCHEMA)
+    return [FitResult(models[s], reduce(DataFrame.unionByName, histories[s], empty)) for s in range(len(settings))]
+
+
 def fit(
     encoded: DataFrame,
     rule,
@@ -328,7 +391,7 @@ def fit(
     admission: Optional[Admission] = None,
     track_loss: Optional[bool] = None,
     first_iteration: int = 1,
-    on_pass: Optional[Callable[[int, DataFrame, DataFrame], None]] = None,
+    on_pass: Optional[Callable[[int, DataFrame, DataFrame], Optional[bool]]] = None,
     occurrences: Optional[TrainingInput] = None,
     broadcast: Optional[bool] = None,
 ) -> FitResult:
@@ -337,7 +400,7 @@ def fit(
     Starts from ``start_model`` (default: empty) and runs passes
     ``first_iteration .. iterations`` (default ``rule.iterations``).
     ``on_pass(i, model, history_row)`` is called after each materialized
-    pass, e.g. to persist it.  ``occurrences`` may pass the output of
+    pass, e.g. to persist it; training ends early if it returns True.  ``occurrences`` may pass the output of
     ``prepare_training`` for these examples, so that several fits share one
     materialized input (the caller then releases it).
 
@@ -370,8 +433,8 @@ def fit(
                               with_loss=with_loss, key="fid", frequent=data.frequent)
             model = result.model
             passes.append(result.history)
-            if on_pass is not None:
-                on_pass(i, to_features(model, data, rule), result.history)
+            if on_pass is not None and on_pass(i, to_features(model, data, rule), result.history):
+                break
     finally:
         if owned:
             data.unpersist()
@@ -386,6 +449,12 @@ def step(encoded: DataFrame, model: DataFrame, rule, admission: Optional[Admissi
 
     A single pass needs neither a copy of the examples nor a vocabulary.
     """
+    small = scoring.should_broadcast(model)
+    places = row_lookup.place_count(encoded) if small and admission is None else None
     checkpoint_root(encoded.sparkSession)
+    if places is not None:
+        passes = Passes(encoded, places, once=True)
+        passes.state = model.select("feature", F.array("weight", *rule.state_columns).alias("state"))
+        return slot_model(passes.run([Setting(rule)], [False]), 0, rule)
     occ = prepare_occurrences(encoded, rule.num_partitions)
-    return run_pass(occ, model, rule, broadcast=scoring.should_broadcast(model), admission=admission).model
+    return run_pass(occ, model, rule, broadcast=small, admission=admission).model

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from catlogit.functions import logistic, state_text, times, tokens
 from catlogit.ml import CategoricalLogitModel, FtrlClassifier
 from catlogit.operators import scoring, training
+from catlogit.operators.passes import Setting
 from catlogit.plans import common
 from catlogit.sources import impressions, model_store, packed_lines, requests, run_configs
 from catlogit.session import new_run_dir, read_written
@@ -147,24 +148,26 @@ def config_sweep_job(spark: SparkSession, data_dir: str,
                      output_dir: Optional[str] = None) -> DataFrame:
     """Validate every run and train each valid one; a model and loss history per run.
 
-    Returns one row per run: validity, problem, model size, last reported
+    Runs differ in window, rule and settings, but all of them train in the same passes over
+    the log.  Returns one row per run: validity, problem, model size, last reported
     loss and the folder its outputs went to.
     """
     out = _out(spark, "config-sweep", output_dir)
     configs = common.run_configs(spark, data_dir)
-    checks = run_configs.validate_run_configs(configs).collect()
-    rows = []
-    for check in sorted(checks, key=lambda r: r["run_id"]):
-        run_dir, model_rows, last_loss = None, None, None
-        if check["valid"]:
-            run_dir = f"{out}/run_id={check['run_id']}"
-            model = train_run(spark, data_dir, check["run_id"], run_dir)
-            model_rows = model.count()
-            hist = spark.read.parquet(f"{run_dir}/loss_history")
-            last = hist.orderBy(F.col("iteration").desc()).limit(1).collect()
-            last_loss = last[0]["loss"] if last else None
-        rows.append((check["run_id"], check["valid"], check["problem"], model_rows,
-                     last_loss, run_dir))
+    checks = sorted(run_configs.validate_run_configs(configs).collect(), key=lambda r: r["run_id"])
+    runs = {c["run_id"]: run_configs.load_run(configs, c["run_id"]) for c in checks if c["valid"]}
+    settings = [Setting(run.rule.with_settings(track_loss=True), impressions.in_window("event_time", run.train_from, run.train_until))
+                for run in runs.values()]
+    log = common.impression_log(spark, data_dir)
+    fitted = training.fit_many(impressions.encoded(impressions.trainable(log), "label", "event_time"), settings) if runs else []
+    found = {}
+    for (run_id, run), setting, fit in zip(runs.items(), settings, fitted):
+        run_dir = f"{out}/run_id={run_id}"
+        log.where(setting.rows & ~logistic.is_usable_label("label")).write.parquet(f"{run_dir}/quarantine")
+        model = publish_fit(fit, run.rule, run_dir)
+        last = fit.history.orderBy(F.desc("iteration")).first()
+        found[run_id] = (model.count(), last and last["loss"], run_dir)
+    rows = [(c["run_id"], c["valid"], c["problem"], *found.get(c["run_id"], (None,) * 3)) for c in checks]
     return spark.createDataFrame(
         rows, "run_id bigint, valid boolean, problem string, model_rows bigint, "
               "last_pass_loss double, output string")

@@ -6,7 +6,6 @@ Jobs write below ``output_dir``, or below a fresh run folder without one.
 from __future__ import annotations
 
 import math
-from dataclasses import replace
 from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from catlogit.functions import logistic, state_text, times, tokens
 from catlogit.operators import evaluation, scoring, training
+from catlogit.operators.passes import Setting
 from catlogit.plans import common
 from catlogit.plans.jobs import publish_fit
 from catlogit.session import new_run_dir
@@ -23,16 +23,24 @@ from catlogit.sources import impressions, model_store, run_configs
 LOSS_TIE = 1e-6
 
 
-def _fitting_examples(spark, data_dir) -> DataFrame:
-    return common.examples(spark, data_dir, common.LOG_START, common.VALIDATION_START)
+FITTING_SPAN = (common.LOG_START, common.VALIDATION_START)
+VALIDATION_SPAN = (common.VALIDATION_START, common.HOLDOUT_START)
 
 
-def _validation_examples(spark, data_dir) -> DataFrame:
-    return common.examples(spark, data_dir, common.VALIDATION_START, common.HOLDOUT_START)
+def _positional(spark, data_dir, start: str, end: str, *more) -> DataFrame:
+    """Trainable impressions whose tokens keep their field's place (NULL if missing), then ``more``, then ``bias``."""
+    log = impressions.trainable(common.impression_log(spark, data_dir).where(impressions.in_window("event_time", start, end)))
+    places = [*tokens.place_tokens(*tokens.IMPRESSION_FIELDS), *more, F.lit(tokens.BIAS)]
+    return log.select("label", F.array(*places).alias("tokens", metadata={"places": len(places)}))
 
 
-def _mean_loss(model: DataFrame, examples: DataFrame) -> Optional[float]:
-    return scoring.mean_log_loss(scoring.score_rows(examples, model, ["label"])).first()["loss"]
+def _validation_losses(examples: DataFrame, fitted: list, without=None) -> list[Optional[float]]:
+    """Mean loss of each fitted model, some models to a read of the examples."""
+    losses = []
+    for k in range(0, len(fitted), training.SETTINGS_AT_ONCE):
+        part = slice(k, k + training.SETTINGS_AT_ONCE)
+        losses += [loss for _, loss in scoring.losses_of_many(examples, [f.model for f in fitted[part]], without=without and without[part])]
+    return losses
 
 
 def model_selection_job(spark: SparkSession, data_dir: str, output_dir: Optional[str] = None) -> DataFrame:
@@ -46,13 +54,10 @@ def model_selection_job(spark: SparkSession, data_dir: str, output_dir: Optional
     configs = common.run_configs(spark, data_dir)
     valid = run_configs.validate_run_configs(configs).where("valid").select("run_id")
     rules = {r["run_id"]: run_configs.rule_of_row(r) for r in configs.join(valid, "run_id", "left_semi").orderBy("run_id").collect()}
-    examples, validation = _fitting_examples(spark, data_dir), _validation_examples(spark, data_dir)
-    data = training.prepare_training(examples)
-    try:
-        losses = {run: _mean_loss(training.fit(examples, rule, track_loss=False, occurrences=data).model, validation)
-                  for run, rule in rules.items()}
-    finally:
-        data.unpersist()
+    examples, validation = (common.examples(spark, data_dir, *span) for span in (FITTING_SPAN, VALIDATION_SPAN))
+    untracked = [Setting(rule.with_settings(track_loss=False)) for rule in rules.values()]
+    fitted = training.fit_many(examples, untracked) if untracked else []
+    losses = dict(zip(rules, _validation_losses(validation, fitted)))
     known = [loss for loss in losses.values() if loss is not None and not math.isnan(loss)]
     chosen = min((run for run, loss in losses.items() if known and loss is not None and loss <= min(known) * (1 + LOSS_TIE)), default=None)
     if chosen is not None:
@@ -64,17 +69,13 @@ def model_selection_job(spark: SparkSession, data_dir: str, output_dir: Optional
 def field_ablation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and validation loss of the FTRL model with all fields and without each of them.
 
-    All fits share one prepared input, from which a field's tokens are filtered.
+    All fits share their passes; each passes over the places of its field.
     """
-    examples, validation = _fitting_examples(spark, data_dir), _validation_examples(spark, data_dir)
-    data = training.prepare_training(examples)
-    rows = []
-    for position, name in enumerate(("none", *tokens.IMPRESSION_FIELDS)):
-        part = replace(data, occ=data.occ.where(~F.col("field_pos").eqNullSafe(F.lit(position))))
-        fitted = training.fit(examples, common.FTRL_BASELINE, occurrences=part)
-        left = validation.withColumn("tokens", F.filter("tokens", lambda t: ~F.startswith(t, F.lit(f"{position}#"))))
-        rows.append((name, fitted.rows, _mean_loss(fitted.model, left)))
-    data.unpersist()
+    without = [(), *((k,) for k in range(len(tokens.IMPRESSION_FIELDS)))]
+    examples, validation = (_positional(spark, data_dir, *span) for span in (FITTING_SPAN, VALIDATION_SPAN))
+    fitted = training.fit_many(examples, [Setting(common.FTRL_BASELINE, without=places) for places in without])
+    losses = _validation_losses(validation, fitted, without)
+    rows = [(name, f.rows, loss) for name, f, loss in zip(("none", *tokens.IMPRESSION_FIELDS), fitted, losses)]
     return spark.createDataFrame(rows, "left_out string, model_rows bigint, validation_loss double")
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catlogit.functions import logistic, times, tokens
 from catlogit.operators import evaluation, scoring, training
+from catlogit.operators.passes import Setting
 from catlogit.plans import common
 from catlogit.session import new_run_dir
 from catlogit.sources import packed_lines, run_configs
@@ -143,71 +146,37 @@ def holdout_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def positive_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss per pass of FTRL fits for positive-class weights 1, 2 and 4."""
-    ex = common.training_window(spark, data_dir)
-    occ = training.prepare_training(ex)
-    parts = []
-    for c in POSITIVE_WEIGHTS:
-        rule = common.FTRL_BASELINE.with_settings(positive_weight=c)
-        hist = training.fit(ex, rule, track_loss=True, occurrences=occ).history
-        parts.append(hist.select(F.lit(c).alias("positive_weight"), "iteration", "loss"))
-    return _release(occ, _union(parts))
-
-
-def _release(occ: DataFrame, result: DataFrame) -> DataFrame:
-    """Release the shared occurrences; ``result`` only reads the fits' checkpoints."""
-    occ.unpersist()
-    return result
-
-
-def _union(parts) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rules = [common.FTRL_BASELINE.with_settings(positive_weight=c, track_loss=True) for c in POSITIVE_WEIGHTS]
+    fitted = training.fit_many(common.training_window(spark, data_dir), [Setting(rule) for rule in rules])
+    return reduce(DataFrame.unionByName, (
+        f.history.select(F.lit(c).alias("positive_weight"), "iteration", "loss") for c, f in zip(POSITIVE_WEIGHTS, fitted)))
 
 
 def l1_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final model size and bias weight of FTRL fits for several L1 strengths."""
-    ex = common.training_window(spark, data_dir)
-    occ = training.prepare_training(ex)
-    parts = []
-    for l1 in L1_STRENGTHS:
-        rule = common.FTRL_BASELINE.with_settings(l1=l1)
-        fitted = training.fit(ex, rule, occurrences=occ)
-        bias = fitted.model.agg(
-            F.max(F.when(F.col("feature") == tokens.BIAS, F.col("weight"))).alias("bias_weight")
-        )
-        parts.append(bias.select(
-            F.lit(l1).alias("l1"), F.lit(fitted.rows).cast("bigint").alias("model_rows"),
-            "bias_weight",
-        ))
-    return _release(occ, _union(parts))
+    fitted = training.fit_many(common.training_window(spark, data_dir), [Setting(common.FTRL_BASELINE.with_settings(l1=l1)) for l1 in L1_STRENGTHS])
+    bias = F.max(F.when(F.col("feature") == tokens.BIAS, F.col("weight")))
+    return reduce(DataFrame.unionByName, (
+        f.model.agg(F.lit(l1).alias("l1"), F.count("*").alias("model_rows"), bias.alias("bias_weight")) for l1, f in zip(L1_STRENGTHS, fitted)))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final model size of Adadelta fits for several truncation thresholds."""
-    ex = common.training_window(spark, data_dir)
-    occ = training.prepare_training(ex)
-    rows = []
-    for t in ADADELTA_THRESHOLDS:
-        rule = common.ADADELTA_BASELINE.with_settings(threshold=t)
-        rows.append((t, training.fit(ex, rule, occurrences=occ).rows))
-    occ.unpersist()
-    return spark.createDataFrame(rows, "threshold double, model_rows bigint")
+    rules = [common.ADADELTA_BASELINE.with_settings(threshold=t) for t in ADADELTA_THRESHOLDS]
+    fitted = training.fit_many(common.training_window(spark, data_dir), [Setting(rule) for rule in rules])
+    return spark.createDataFrame([(t, f.rows) for t, f in zip(ADADELTA_THRESHOLDS, fitted)], "threshold double, model_rows bigint")
 
 
 def cross_validated_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-fold cross-validated FTRL log loss; folds by event id, so repeats share a fold."""
-    ex = _all_examples(spark, data_dir, "event_id").withColumn(
-        "fold", F.pmod(F.col("event_id"), F.lit(FOLDS)).cast("int")
-    )
-    parts = []
-    for f in range(FOLDS):
-        fitted = training.fit(ex.where(F.col("fold") != f), common.FTRL_BASELINE)
-        test = ex.where(F.col("fold") == f)
-        loss = scoring.mean_log_loss(holdout_scores(fitted.model, test))
-        parts.append(loss.select(F.lit(f).alias("fold"), "rows", "loss"))
-    return _union(parts)
+    """Five-fold cross-validated FTRL log loss; folds by event id, so repeats share a fold.
+
+    All folds are trained in the same passes and judged in one more read of the log.
+    """
+    ex = _all_examples(spark, data_dir, "event_id")
+    fold = F.pmod(F.col("event_id"), F.lit(FOLDS))
+    fitted = training.fit_many(ex, [Setting(common.FTRL_BASELINE, fold != f) for f in range(FOLDS)])
+    losses = scoring.losses_of_many(ex, [f.model for f in fitted], [fold == f for f in range(FOLDS)])
+    return spark.createDataFrame([(f, *found) for f, found in enumerate(losses)], "fold int, rows bigint, loss double")
 
 
 def holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,18 +222,16 @@ def _side_by_side(a: DataFrame, b: DataFrame) -> DataFrame:
 
 def ftrl_vs_adadelta_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both rules at their baseline settings: model size, final-week loss and AUC."""
-    ex = common.training_window(spark, data_dir)
-    occ = training.prepare_training(ex)
     ho = common.holdout(spark, data_dir)
+    rules = (common.FTRL_BASELINE, common.ADADELTA_BASELINE)
     parts = []
-    for name, rule in (("ftrl", common.FTRL_BASELINE), ("adadelta", common.ADADELTA_BASELINE)):
-        fitted = training.fit(ex, rule, occurrences=occ)
+    for rule, fitted in zip(rules, training.fit_many(common.training_window(spark, data_dir), [Setting(rule) for rule in rules])):
         report = _holdout_report(fitted.model, ho)
         parts.append(report.select(
-            F.lit(name).alias("rule"), F.lit(fitted.rows).cast("bigint").alias("model_rows"),
+            F.lit(rule.name).alias("rule"), F.lit(fitted.rows).cast("bigint").alias("model_rows"),
             "holdout_loss", "holdout_auc",
         ))
-    return _release(occ, _union(parts))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def warm_start_vs_cold_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,7 +250,8 @@ def warm_start_vs_cold_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(name).alias("start"), F.lit(fitted.rows).cast("bigint").alias("model_rows"),
             "holdout_loss",
         ))
-    return _release(occ, _union(parts))
+    occ.unpersist()  # what is returned only reads the fits' checkpoints
+    return reduce(DataFrame.unionByName, parts)
 
 
 # ---------------------------------------------------------------------------

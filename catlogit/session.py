@@ -53,6 +53,17 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once below the checkpoint folder and read back.
+
+    Like a checkpoint this cuts the lineage.  It also replaces Spark's estimate of the size,
+    which multiplies with every join and would grow without end in a loop, by the files' own.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The table at ``path``, or an empty one if nothing has been written there yet."""
     try:

@@ -40,7 +40,7 @@ def labeled_examples(log: DataFrame) -> DataFrame:
 
 def encoded(log: DataFrame, *keep: str) -> DataFrame:
     """``keep`` columns plus ``tokens``, the row's sparse token list."""
-    return log.select(*keep, tokens.field_tokens(*FIELDS).alias("tokens"))
+    return log.select(*keep, tokens.named_tokens(*FIELDS))
 
 
 def trainable(log: DataFrame) -> DataFrame:

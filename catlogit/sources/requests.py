@@ -31,7 +31,7 @@ def latest_requests(requests: DataFrame) -> DataFrame:
 
 
 def encoded_requests(requests: DataFrame, *keep: str) -> DataFrame:
-    return requests.select(*keep, tokens.field_tokens(*FIELDS).alias("tokens"))
+    return requests.select(*keep, tokens.named_tokens(*FIELDS))
 
 
 def retry_report(requests: DataFrame) -> DataFrame:
