@@ -122,6 +122,52 @@ def progressive_validation_job(spark: SparkSession, data_dir: str, output_dir: O
     return spark.createDataFrame(rows, "day date, rows bigint, loss double, auc double")
 
 
+def early_stopping_job(spark: SparkSession, data_dir: str, output_dir: Optional[str] = None, patience: int = 2, most_passes: int = 20) -> DataFrame:
+    """Size and validation loss of the Adadelta model after each pass; the best pass's model is written.
+
+    Training ends once ``patience`` passes in a row have not improved on the validation week.
+    """
+    out = output_dir or new_run_dir(spark, "early-stopping")
+    validation = common.examples(spark, data_dir, *VALIDATION_SPAN).persist()
+    passes, best = [], {}
+
+    def judge(i: int, model: DataFrame, _history: DataFrame) -> bool:
+        loss = scoring.losses_of_many(validation, [model])[0][1]
+        passes.append((i, model.count(), loss))
+        if not best or loss is not None and loss < best["loss"] * (1 - LOSS_TIE):
+            best.update(iteration=i, loss=loss, model=model)
+        return i - best["iteration"] >= patience
+
+    training.fit(common.examples(spark, data_dir, *FITTING_SPAN), common.ADADELTA_BASELINE, iterations=most_passes, on_pass=judge)
+    validation.unpersist()
+    best["model"].write.parquet(f"{out}/model")
+    return spark.createDataFrame([(*row, row[0] == best["iteration"]) for row in passes],
+                                 "iteration int, model_rows bigint, validation_loss double, best boolean")
+
+
+def release_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss of every released model version while it was live, and of the version it replaced over the same rows."""
+    saved = common.saved_models(spark, data_dir)
+    versions = [tuple(r) for r in saved.select("model_name", "saved_at").distinct().orderBy("model_name", "saved_at").collect()]
+    parsed = model_store.parse_saved_models(saved)[0].where(~F.isnan("weight"))
+    judged = []  # version, the version whose weights are used, and the rows in its live time
+    for k, (name, at) in enumerate(versions):
+        until = versions[k + 1][1] if versions[k + 1 : k + 2] and versions[k + 1][0] == name else None
+        live = impressions.in_window("event_time", at, until)
+        judged.append((k, k, live))
+        if k and versions[k - 1][0] == name:
+            judged.append((k, k - 1, live))
+    models = [parsed.where((F.col("model_name") == name) & (F.col("saved_at") == times.ntz(at))) for name, at in versions]
+    log = common.impression_log(spark, data_dir).where(logistic.is_binary_label("label"))
+    examples, found = impressions.encoded(log, "label", "event_time"), {}
+    for first in range(0, len(judged), training.SETTINGS_AT_ONCE):
+        part = judged[first : first + training.SETTINGS_AT_ONCE]
+        losses = scoring.losses_of_many(examples, [models[used] for _, used, _ in part], [live for _, _, live in part])
+        found |= {(k, used): loss for (k, used, _), loss in zip(part, losses)}
+    return spark.createDataFrame([(*version, *found[k, k], found.get((k, k - 1), (0, None))[1]) for k, version in enumerate(versions)],
+                                 "model_name string, saved_at timestamp_ntz, rows bigint, live_loss double, replaced_loss double")
+
+
 def champion_model_job(spark: SparkSession, data_dir: str, output_dir: Optional[str] = None) -> DataFrame:
     """Loss of every saved model version on the final week; the best one's export is written.
 
@@ -191,3 +237,18 @@ scored AS (SELECT v.model_name, v.saved_at, rid, any_value(label) AS label, 1 /
            WHERE label IN (0.0, 1.0) GROUP BY ALL),
 losses AS (SELECT model_name, saved_at, {_VALIDATION_LOSS} AS loss FROM scored GROUP BY ALL)
 SELECT *, row_number() OVER (ORDER BY loss, saved_at DESC, model_name) = 1 AS champion FROM losses"""
+
+RELEASE_REPLAY_JOB_SQL = f"""
+WITH {common.window_examples_sql()}, {common.PARSED_SQL},
+versions AS (SELECT *, lead(saved_at) OVER w AS until, lag(saved_at) OVER w AS before
+             FROM (SELECT DISTINCT model_name, saved_at FROM saved_models) WINDOW w AS (PARTITION BY model_name ORDER BY saved_at)),
+usable AS (SELECT * FROM parsed WHERE NOT (CAST(weight AS VARCHAR) ILIKE '%nan%')),
+scored AS (SELECT v.model_name, v.saved_at, v.before, ex.rid, any_value(ex.label) AS label,
+                  1 / (1 + exp(-sum(coalesce(a.weight, 0)))) AS p, 1 / (1 + exp(-sum(coalesce(b.weight, 0)))) AS q
+           FROM ex JOIN occ USING (rid) JOIN versions v ON ex.event_time >= v.saved_at AND (v.until IS NULL OR ex.event_time < v.until)
+           LEFT JOIN usable a ON a.model_name = v.model_name AND a.saved_at = v.saved_at AND a.feature = occ.feature
+           LEFT JOIN usable b ON b.model_name = v.model_name AND b.saved_at = v.before AND b.feature = occ.feature
+           WHERE ex.label IN (0.0, 1.0) GROUP BY ALL)
+SELECT v.model_name, v.saved_at, count(rid) AS rows, {_VALIDATION_LOSS} AS live_loss,
+       CASE WHEN any_value(v.before) IS NOT NULL THEN {_VALIDATION_LOSS.replace('p,', 'q,').replace('- p', '- q')} END AS replaced_loss
+FROM versions v LEFT JOIN scored s ON s.model_name = v.model_name AND s.saved_at = v.saved_at GROUP BY ALL"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from catlogit.plans import inputs, jobs, models, scoring, selection, training
+from catlogit.plans import inputs, jobs, models, preparation, scoring, selection, training
 from catlogit.streaming import jobs as streams
 
 from sqlcheck import compare, duckdb_rows
@@ -76,6 +76,8 @@ CASES = {
     "field_ablation_job": (selection.field_ablation_job, selection.FIELD_ABLATION_JOB_SQL),
     "group_models_job": (selection.group_models_job, selection.GROUP_MODELS_JOB_SQL),
     "champion_model_job": (selection.champion_model_job, selection.CHAMPION_MODEL_JOB_SQL),
+    "release_replay_job": (selection.release_replay_job, selection.RELEASE_REPLAY_JOB_SQL),
+    "value_cleanup_job": (preparation.value_cleanup_job, preparation.VALUE_CLEANUP_JOB_SQL),
     "streaming_label_quarantine": (streams.streaming_label_quarantine,
                                    streams.STREAMING_LABEL_QUARANTINE_SQL),
     "streaming_dedup_impressions": (streams.streaming_dedup_impressions,
@@ -96,7 +98,7 @@ def test_matches_sql_statement(spark, small_dir, name):
 ODD_CASES = ["feature_counts", "dedupe_impressions", "load_saved_model", "score_examples",
              "ftrl_fit", "adadelta_loss_history", "packed_line_validation",
              "streaming_dedup_impressions", "ingest_impressions_job", "unknown_token_rate",
-             "group_models_job", "champion_model_job", "request_score_reasons"]
+             "group_models_job", "champion_model_job", "request_score_reasons", "release_replay_job", "value_cleanup_job"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
