@@ -85,3 +85,24 @@ def test_folds_are_judged_by_models_of_the_others(spark, small_dir):
     model = training.fit(ex.where("fold != 2"), common.FTRL_BASELINE).model
     one = scoring.mean_log_loss(scoring.score_rows(ex.where("fold = 2"), model, ["label"])).first()
     assert (found[2].rows, found[2].loss) == (one["rows"], pytest.approx(one["loss"], rel=1e-9)) and len(found) == 5
+
+
+def test_sweeps_equal_separate_fits(spark, small_dir):
+    window = common.training_window(spark, small_dir)
+    fit = lambda rule, **changes: training.fit(window, rule.with_settings(**changes))
+    strong = next(r for r in plans.l1_sweep(spark, small_dir).collect() if r.l1 == 0.1)
+    alone = fit(common.FTRL_BASELINE, l1=0.1)
+    assert (strong.model_rows, strong.bias_weight) == (alone.rows, pytest.approx(_model(alone.model)["bias"][0], rel=1e-9))
+    sizes = {r.threshold: r.model_rows for r in plans.threshold_sweep(spark, small_dir).collect()}
+    assert len(sizes) == 4 and sizes[0.05] == fit(common.ADADELTA_BASELINE, threshold=0.05).rows
+    losses = {(r.positive_weight, r.iteration): r.loss for r in plans.positive_weight_sweep(spark, small_dir).collect()}
+    history = fit(common.FTRL_BASELINE, positive_weight=2.0, track_loss=True).history.collect()
+    assert len(losses) == 15 and all(losses[2.0, r.iteration] == pytest.approx(r.loss, rel=1e-9) for r in history)
+
+
+def test_holdout_comparisons(spark, small_dir):
+    fitted = training.fit(common.training_window(spark, small_dir), common.FTRL_BASELINE)
+    loss = scoring.mean_log_loss(scoring.score_rows(common.holdout(spark, small_dir), fitted.model, ["label"])).first()["loss"]
+    for row in (next(r for r in plans.ftrl_vs_adadelta_holdout(spark, small_dir).collect() if r.rule == "ftrl"),
+                next(r for r in plans.warm_start_vs_cold_holdout(spark, small_dir).collect() if r.start == "cold")):
+        assert (row.model_rows, row.holdout_loss) == (fitted.rows, pytest.approx(loss, rel=1e-9))
