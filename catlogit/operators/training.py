@@ -356,8 +356,8 @@ def fit_many(encoded: DataFrame, settings: Sequence[Setting], num_partitions: Op
 def _fit_alone(encoded: DataFrame, setting: Setting) -> FitResult:
     """One setting whose model or examples are too large for the shared passes."""
     examples = encoded if setting.rows is None else encoded.where(setting.rows)
-    if setting.without:
-        examples = examples.withColumn("tokens", F.filter("tokens", lambda t, i: ~i.isin(*setting.without)))
+    # Places may be NULL, which occurrences must not take for a token.
+    examples = examples.withColumn("tokens", F.filter("tokens", lambda t, i: t.isNotNull() & ~i.isin(*setting.without) if setting.without else t.isNotNull()))
     return fit(examples, setting.rule, broadcast=False)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import Optional
 
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +20,11 @@ from catlogit.operators import scoring, training
 from catlogit.operators.passes import Setting
 from catlogit.plans import common
 from catlogit.sources import impressions, model_store, packed_lines, requests, run_configs
-from catlogit.session import new_run_dir, read_written
+from catlogit.sources.published import PublishedTable
+from catlogit.session import new_run_dir, read_written, written
 
 DAY = dt.timedelta(days=1)
+SCORES_SCHEMA = "request_id bigint, requested_at timestamp_ntz, item string, margin double, probability double"
 
 
 def _out(spark, name: str, output_dir: Optional[str]) -> str:
@@ -314,34 +317,57 @@ def request_scores_upsert(spark: SparkSession, data_dir: str,
                           output_dir: Optional[str] = None) -> DataFrame:
     """Merge each day's scored requests into a scores table keyed by request id.
 
-    Without a transactional table format, each merge writes a new snapshot
-    version (``scores/version=N``) computed from the newest one and the
-    day's batch; readers take the newest version.  Running the job again on
-    its folder goes on from there and changes no score.
+    The table has one part for each day of ``requested_at``.  A merge rewrites the batch's own
+    day and the days that hold an earlier score of one of its ids, and shows them all at once.
+    Running the job again on its folder goes on from there and changes no score.
     """
     out = _out(spark, "request-scores", output_dir)
     model = common.ftrl_line(spark, data_dir).cache()
     small = scoring.should_broadcast(model)
     reqs = common.score_requests(spark, data_dir)
     day_col = times.day_of("requested_at")
-    days = [r[0] for r in reqs.select(day_col.alias("d")).distinct().orderBy("d").collect()]
-    versions = read_written(spark, f"{out}/scores", "version int").agg(F.max("version")).first()[0] or 0
-    current = spark.read.parquet(f"{out}/scores/version={versions}") if versions else None
-    for n, day in enumerate(days, start=versions + 1):
-        batch_rows = reqs.where(day_col == F.lit(day))
-        scored = scoring.score_rows(
-            requests.encoded_requests(batch_rows, "request_id", "requested_at", "item"),
+    table = PublishedTable(spark, f"{out}/scores", SCORES_SCHEMA)
+    for (day,) in reqs.select(day_col.alias("d")).distinct().orderBy("d").collect():
+        scored = written(scoring.score_rows(
+            requests.encoded_requests(reqs.where(day_col.eqNullSafe(F.lit(day))), "request_id", "requested_at", "item"),
             model, ["request_id", "requested_at", "item"], broadcast=small,
-        )
-        merged = merge_scores(current, scored)
-        path = f"{out}/scores/version={n}"
-        merged.write.parquet(path)
-        current = spark.read.parquet(path)
+        ), "scored-requests")
+        changed = table.read().join(scored.select("request_id"), "request_id", "left_semi").select(day_col.alias("d")).distinct()
+        days = {day, *(r.d for r in changed.collect())}
+        merged = written(merge_scores(table.read(map(str, days)), scored), "merged-scores")
+        table.replace({str(d): merged.where(day_col.eqNullSafe(F.lit(d))) for d in days})
     model.unpersist()
-    if current is None:
-        return spark.createDataFrame(
-            [], "request_id bigint, requested_at timestamp_ntz, margin double, probability double")
-    return current.select("request_id", "requested_at", "margin", "probability")
+    return table.read().select("request_id", "requested_at", "margin", "probability")
+
+
+def calibrated_scoring_job(spark: SparkSession, data_dir: str, output_dir: Optional[str] = None) -> DataFrame:
+    """Click probability of every request, also corrected to the click rates of a held-back week.
+
+    An FTRL model is fitted on the log before that week.  The correction is the never-falling
+    function of its probability with the least squared error there, linear between
+    neighbouring probabilities of the week.  It is written to ``correction`` for later requests, and
+    the result to ``scores``.  Without rows to learn from, ``calibrated`` is NULL.
+    """
+    out = _out(spark, "calibrated-scoring", output_dir)
+    model = training.fit(common.examples(spark, data_dir, common.LOG_START, common.VALIDATION_START), common.FTRL_BASELINE).model
+
+    def probabilities(encoded: DataFrame, keep: str) -> DataFrame:
+        return scoring.score_rows(encoded, model, [keep]).select(keep, F.round("probability", 9).alias("probability"))
+
+    held_back = common.examples(spark, data_dir, common.VALIDATION_START, common.HOLDOUT_START).where(logistic.is_binary_label("label"))
+    # One weighted row for each probability.
+    rates = written(probabilities(held_back, "label").groupBy("probability").agg(
+        F.avg("label").alias("rate"), F.count("*").cast("double").alias("rows")), "click-rates")
+    latest = requests.latest_requests(common.score_requests(spark, data_dir))
+    scores = probabilities(requests.encoded_requests(latest, "request_id"), "request_id")
+    if rates.isEmpty():
+        scores = scores.withColumn("calibrated", F.lit(None).cast("double"))
+    else:
+        learner = IsotonicRegression(featuresCol="probability", labelCol="rate", weightCol="rows", predictionCol="calibrated")
+        learner.fit(rates).save(f"{out}/correction")
+        scores = IsotonicRegressionModel.load(f"{out}/correction").transform(scores)
+    scores.write.parquet(f"{out}/scores")
+    return spark.read.parquet(f"{out}/scores")
 
 
 # ---------------------------------------------------------------------------

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from typing import Optional
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from catlogit.functions import tokens
+from catlogit.functions import times, tokens
 from catlogit.operators import training
 from catlogit.plans import common
-from catlogit.session import new_run_dir
+from catlogit.session import new_run_dir, written
 from catlogit.sources import model_store
+from catlogit.sources.published import PublishedTable
 
 
 def truncate_model(spark: SparkSession, data_dir: str, threshold: float = 0.01) -> DataFrame:
@@ -152,6 +156,29 @@ def feature_weight_history(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("change", F.col("weight") - F.col("previous_weight"))
 
 
+def safe_model_publish_job(spark: SparkSession, data_dir: str, output_dir: Optional[str] = None) -> DataFrame:
+    """What readers see while the publication of every line's latest version is broken off.
+
+    All versions are published in order to the table ``models`` below the output folder.
+    The latest ones break off after part of their rows, so readers still see the versions
+    before them, whole; a line's first version is not seen at all.  They are then published again, to the end.
+    """
+    saved = common.saved_models(spark, data_dir)
+    usable = model_store.parse_saved_models(saved)[0].where(~F.isnan("weight")).select("model_name", "feature", "saved_at", "weight", "b", "c")
+    usable = written(usable, "usable-models")
+    versions = defaultdict(list)
+    for r in saved.select("model_name", "saved_at").dropna().distinct().orderBy("saved_at").collect():
+        versions[r.model_name].append(usable.where((F.col("model_name") == r.model_name) & (F.col("saved_at") == times.ntz(r.saved_at))))
+    table = PublishedTable(spark, f"{output_dir or new_run_dir(spark, 'safe-model-publish')}/models", usable.schema)
+    for name, (*earlier, latest) in versions.items():
+        for version in earlier:
+            table.replace({name: version})
+        table.write(latest.where(F.pmod(F.xxhash64("feature"), F.lit(2)) == 0))
+    seen = table.read()
+    table.replace({name: latest for name, (*_, latest) in versions.items()})
+    return seen
+
+
 # ---------------------------------------------------------------------------
 # SQL (DuckDB) stating what the queries above return.
 
@@ -227,3 +254,10 @@ SELECT model_name, feature, saved_at, weight,
        lag(weight) OVER (PARTITION BY model_name, feature ORDER BY saved_at) AS previous_weight,
        weight - lag(weight) OVER (PARTITION BY model_name, feature ORDER BY saved_at) AS change
 FROM ok"""
+
+SAFE_MODEL_PUBLISH_JOB_SQL = f"""
+WITH {common.PARSED_SQL},
+versions AS (SELECT model_name, saved_at, row_number() OVER (PARTITION BY model_name ORDER BY saved_at DESC) AS age
+             FROM (SELECT DISTINCT model_name, saved_at FROM saved_models))
+SELECT model_name, feature, saved_at, weight, b, c FROM parsed JOIN versions USING (model_name, saved_at)
+WHERE age = 2 AND NOT (CAST(weight AS VARCHAR) ILIKE '%nan%')"""

@@ -6,6 +6,7 @@ Jobs write below ``output_dir``, or below a fresh run folder without one.
 from __future__ import annotations
 
 import math
+from itertools import combinations
 from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from catlogit.sources import impressions, model_store, run_configs
 
 #: Validation losses this close to the best one, relative to it, count as equal.
 LOSS_TIE = 1e-6
+#: Pairs of fields whose models are fitted together.
+CROSSES_AT_ONCE = 5
 
 
 FITTING_SPAN = (common.LOG_START, common.VALIDATION_START)
@@ -43,6 +46,12 @@ def _validation_losses(examples: DataFrame, fitted: list, without=None) -> list[
     return losses
 
 
+def _best(losses: dict):
+    """The key with the lowest loss, of equals the smallest; None without a loss."""
+    known = {key: loss for key, loss in losses.items() if loss is not None and not math.isnan(loss)}
+    return min((key for key, loss in known.items() if loss <= min(known.values()) * (1 + LOSS_TIE)), default=None)
+
+
 def model_selection_job(spark: SparkSession, data_dir: str, output_dir: Optional[str] = None) -> DataFrame:
     """Validation loss of every valid run's settings; the best run is refitted and published.
 
@@ -58,8 +67,7 @@ def model_selection_job(spark: SparkSession, data_dir: str, output_dir: Optional
     untracked = [Setting(rule.with_settings(track_loss=False)) for rule in rules.values()]
     fitted = training.fit_many(examples, untracked) if untracked else []
     losses = dict(zip(rules, _validation_losses(validation, fitted)))
-    known = [loss for loss in losses.values() if loss is not None and not math.isnan(loss)]
-    chosen = min((run for run, loss in losses.items() if known and loss is not None and loss <= min(known) * (1 + LOSS_TIE)), default=None)
+    chosen = _best(losses)
     if chosen is not None:
         publish_fit(training.fit(common.training_window(spark, data_dir), rules[chosen]), rules[chosen], out)
     rows = [(run, rules[run].name, loss, run == chosen) for run, loss in losses.items()]
@@ -79,6 +87,41 @@ def field_ablation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "left_out string, model_rows bigint, validation_loss double")
 
 
+def _cross_token(a: str, b: str):
+    """One token for the values of two fields together; NULL if either is missing."""
+    first, second = tokens.field_text(a), tokens.field_text(b)
+    # The first value's length tells where the second one starts, whatever they hold.
+    text = F.concat(F.lit(f"{a}+{b}#"), F.length(first).cast("string"), F.lit("#"), first, second)
+    return F.when(tokens.is_present(a) & tokens.is_present(b), text)
+
+
+def field_cross_job(spark: SparkSession, data_dir: str, output_dir: Optional[str] = None) -> DataFrame:
+    """Size and validation loss of the FTRL model with one more token for each pair of fields, and without one.
+
+    The pair that improves the model most is fitted again up to the holdout week and its
+    model written.  Some pairs share their passes; each passes over the tokens of the others.
+    """
+    out = output_dir or new_run_dir(spark, "field-cross")
+    pairs = {"+".join(pair): _cross_token(*pair) for pair in combinations(tokens.IMPRESSION_FIELDS, 2)}
+    fields, found = len(tokens.IMPRESSION_FIELDS), {}
+    for k in range(0, len(pairs), CROSSES_AT_ONCE):
+        names = list(pairs)[k : k + CROSSES_AT_ONCE]
+        crosses = range(fields, fields + len(names))
+        without = {name: tuple(p for p in crosses if p != own) for own, name in zip(crosses, names)}
+        if not found:
+            without["none"] = tuple(crosses)
+        examples, validation = (_positional(spark, data_dir, *span, *(pairs[name] for name in names)) for span in (FITTING_SPAN, VALIDATION_SPAN))
+        fitted = training.fit_many(examples, [Setting(common.FTRL_BASELINE, without=places) for places in without.values()])
+        losses = _validation_losses(validation, fitted, list(without.values()))
+        found |= {name: (f.rows, loss) for name, f, loss in zip(without, fitted, losses)}
+    chosen = _best({name: loss for name, (_, loss) in found.items()})
+    if chosen is not None:
+        examples = _positional(spark, data_dir, common.LOG_START, common.HOLDOUT_START, *([pairs[chosen]] if chosen in pairs else []))
+        publish_fit(training.fit_many(examples, [Setting(common.FTRL_BASELINE)])[0], common.FTRL_BASELINE, out)
+    return spark.createDataFrame([(name, *row, name == chosen) for name, row in found.items()],
+                                 "pair string, model_rows bigint, validation_loss double, chosen boolean")
+
+
 def group_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """An FTRL model of its own for every item group, all fitted in the same passes.
 

@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = ("impression_log", "labeled_lines", "score_requests", "saved_models",
-          "run_configs", "admission_rates")
+          "run_configs", "admission_rates", "lineitem")
 
 
 def data_root() -> str:

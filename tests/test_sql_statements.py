@@ -2,7 +2,7 @@
 
 import pytest
 
-from catlogit.plans import inputs, jobs, models, preparation, scoring, selection, training
+from catlogit.plans import features, inputs, jobs, models, preparation, scoring, selection, training
 from catlogit.streaming import jobs as streams
 
 from sqlcheck import compare, duckdb_rows
@@ -77,6 +77,9 @@ CASES = {
     "group_models_job": (selection.group_models_job, selection.GROUP_MODELS_JOB_SQL),
     "champion_model_job": (selection.champion_model_job, selection.CHAMPION_MODEL_JOB_SQL),
     "release_replay_job": (selection.release_replay_job, selection.RELEASE_REPLAY_JOB_SQL),
+    "safe_model_publish_job": (models.safe_model_publish_job, models.SAFE_MODEL_PUBLISH_JOB_SQL),
+    "past_click_rate_train_job": (features.past_click_rate_train_job, features.PAST_CLICK_RATE_TRAIN_JOB_SQL),
+    "bucket_continuous_job": (features.bucket_continuous_job, features.BUCKET_CONTINUOUS_JOB_SQL),
     "value_cleanup_job": (preparation.value_cleanup_job, preparation.VALUE_CLEANUP_JOB_SQL),
     "streaming_label_quarantine": (streams.streaming_label_quarantine,
                                    streams.STREAMING_LABEL_QUARANTINE_SQL),
@@ -98,7 +101,8 @@ def test_matches_sql_statement(spark, small_dir, name):
 ODD_CASES = ["feature_counts", "dedupe_impressions", "load_saved_model", "score_examples",
              "ftrl_fit", "adadelta_loss_history", "packed_line_validation",
              "streaming_dedup_impressions", "ingest_impressions_job", "unknown_token_rate",
-             "group_models_job", "champion_model_job", "request_score_reasons", "release_replay_job", "value_cleanup_job"]
+             "group_models_job", "champion_model_job", "request_score_reasons", "release_replay_job", "value_cleanup_job",
+             "safe_model_publish_job", "past_click_rate_train_job", "bucket_continuous_job", "request_scores_upsert"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
