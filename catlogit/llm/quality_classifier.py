@@ -2,7 +2,9 @@
 
 The content view sees word statistics of the text; the metadata view sees only the
 document's other columns.  Both start from labelled documents.  In each round either
-view labels the unlabelled documents it is surest of, for the other to learn from.
+view labels all unlabelled documents that it is sure of, for the other to learn from.
+Only sums over these documents travel: they give the slope of the other view's loss and a
+bound on its curvature, so a round takes in the whole corpus in bounded memory.
 Held-back labels then calibrate the views and weigh them into one score.
 
 Toxic documents are learnt in the same way as a target of their own.  An insult can stand
@@ -23,10 +25,14 @@ from catlogit.llm.quality_rules import word_statistics
 from catlogit.llm.tables import free_name, read_table, small_batches, stored
 from catlogit.llm.words import split_words
 
-#: Hashed columns of the metadata view.
-_SLOTS = 64
+#: Numbers that describe a text, and hashed columns of the metadata view.
+_MEASURES, _SLOTS = 10, 64
 #: Words that the content view sees of a toxic text, and in how many labelled texts each must occur.
 _TELLING, _LEAST_TEXTS = 128, 3
+#: A view labels a document at log odds beyond ``_SURE``, if they also leave the base rate by ``_NEWS``.
+_SURE, _NEWS = 2.944, 1.0
+#: Weight of a document labelled by a view, and of all of them together against the labelled ones.
+_TRUST = 0.3
 #: Words are compared in lower case and without ASCII marks.
 _PLAIN = np.array([b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 _UPPER = np.array([65 <= b <= 90 for b in range(256)])
@@ -88,42 +94,34 @@ def metadata_view(columns: list[pa.Array]) -> np.ndarray:
     return out
 
 
-def _fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1.0) -> np.ndarray:
-    """Weights of a logistic regression, by Newton steps."""
-    w = np.zeros(x.shape[1])
+def _chance(margins: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(margins, -30, 30)))
+
+
+def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, more: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+    """Weights of a logistic regression, by Newton steps.
+
+    ``more`` stands for further rows: weights, and the slope and curvature of their loss there.
+    """
+    start, more_slope, more_curve = more or (np.zeros(x.shape[1]), 0.0, np.zeros((x.shape[1], x.shape[1])))
+    w = start.copy()
     for _ in range(12):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (weight * (p - y)) + ridge * w
-        curve = (x * (weight * p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(w))
+        p = _chance(x @ w)
+        slope = x.T @ (p - y) + ridge * w + more_slope + more_curve @ (w - start)
+        curve = (x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(w)) + more_curve
         w -= np.linalg.solve(curve, slope)
     return w
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray, held: np.ndarray, rounds: int = 3, share: float = 0.1) -> tuple[list[np.ndarray], np.ndarray]:
-    """Weights of both views and of their combination; ``labels`` is -1 where unknown.
-
-    In each round a view hands over the ``share`` of the unlabelled rows it is surest of,
-    at probabilities beyond 0.95.  Rows in ``held`` only calibrate.
-    """
-    known = (labels >= 0) & ~held
-    given = [labels.copy(), labels.copy()]
-    for step in range(rounds + 1):
-        weights = []
-        for view, own in zip(views, given):
-            rows = (own >= 0) & ~held
-            weights.append(_fit(view[rows], own[rows], np.where(known[rows], 1.0, 0.3)))
-        if step == rounds:
-            break
-        for k, (view, w) in enumerate(zip(views, weights)):
-            other = given[1 - k]
-            margin = view @ w
-            free = np.flatnonzero((other < 0) & (np.abs(margin) > 2.944))
-            sure = free[np.argsort(-np.abs(margin[free]), kind="stable")][: int(share * (labels < 0).sum()) + 1]
-            other[sure] = margin[sure] > 0
-    margins = np.column_stack([*(v @ w for v, w in zip(views, weights)), np.ones(len(labels))])
-    rows = held & (labels >= 0)
-    rows = rows if len(set(labels[rows])) > 1 else labels >= 0
-    return weights, _fit(margins[rows], labels[rows], np.ones(rows.sum()), ridge=0.1)
+def shared_labels(views: list[np.ndarray], weights: list[np.ndarray], prior: float) -> list[np.ndarray]:
+    """For either view: the number of rows that the other one labels, the slope of their loss and its greatest curvature, in one row."""
+    sums = []
+    for view, w, other, v in zip(views, weights, views[::-1], weights[::-1]):
+        margin = other @ v
+        sure = (np.abs(margin) > _SURE) & (np.sign(margin) * (margin - prior) > _NEWS)
+        x = view[sure]
+        sums.append(np.concatenate([[len(x)], x.T @ (_chance(x @ w) - (margin[sure] > 0)), (x.T @ x / 4).ravel()]))
+    return sums
 
 
 def _held_back(keys: list[object]) -> np.ndarray:
@@ -150,13 +148,72 @@ def telling_words(sample: DataFrame, label: str) -> np.ndarray:
     return np.sort(np.array([r.word for r in best.collect()], np.int64))
 
 
+def _matrices(content: pa.Array, flags: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The views of stored rows: content, metadata and telling ``words``."""
+    width = _SLOTS + 1 + words
+    bits = np.frombuffer(b"".join(flags.to_pylist()), np.uint8).reshape(-1, -(-width // 8))
+    bits = np.unpackbits(bits, axis=1, count=width).astype(float)
+    return np.array(content.to_pylist(), float).reshape(-1, _MEASURES), bits[:, : _SLOTS + 1], bits[:, _SLOTS + 1 :]
+
+
+def _pair(target: str, content: np.ndarray, metadata: np.ndarray, words: np.ndarray) -> list[np.ndarray]:
+    return [np.hstack([content, words]) if target == "toxic" else content, metadata]
+
+
+def _sums_over(rows: DataFrame, words: int, weights: dict[str, list[np.ndarray]], priors: dict[str, float]) -> dict[tuple[str, int], np.ndarray]:
+    """``shared_labels`` of every target, summed over all rows (``content, flags``)."""
+    slots = [(target, view) for target in weights for view in (0, 1)]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = [0.0] * len(slots)
+        for batch in batches:
+            if len(batch):
+                views = _matrices(batch.column(0), batch.column(1), words)
+                found = [part for t in weights for part in shared_labels(_pair(t, *views), weights[t], priors[t])]
+                sums = [total + part for total, part in zip(sums, found)]
+        for slot, total in enumerate(sums):
+            places = np.flatnonzero(total)
+            if len(places):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(places), slot)), pa.array(places), pa.array(total[places])], ["slot", "place", "value"])
+
+    # As many rows as the views' sizes squared, however many documents there are.
+    totals = rows.mapInArrow(add_up, "slot long, place long, value double").groupBy("slot", "place").agg(F.sum("value").alias("value")).toPandas()
+    out = {}
+    for slot, (target, view) in enumerate(slots):
+        d = len(weights[target][view])
+        out[target, view] = np.zeros(1 + d + d * d)
+        own = totals[totals["slot"] == slot]
+        out[target, view][own["place"].to_numpy(int)] = own["value"]
+    return out
+
+
+def co_train(labelled: dict[str, tuple[list[np.ndarray], np.ndarray]], rows: DataFrame, words: int, rounds: int = 3) -> dict[str, list[np.ndarray]]:
+    """Weights of both views for every target.
+
+    ``labelled`` holds each target's views and 0/1 labels, ``rows`` the stored views of all
+    documents without labels, with ``words`` telling words.  Each round reads them once.
+    """
+    weights = {target: [_fit(x, y) for x in views] for target, (views, y) in labelled.items()}
+    rates = {target: np.clip(y.mean(), 1e-6, 1 - 1e-6) for target, (_, y) in labelled.items()}
+    for _ in range(rounds if weights else 0):
+        sums = _sums_over(rows, words, weights, {target: float(np.log(r / (1 - r))) for target, r in rates.items()})
+        for target, (views, y) in labelled.items():
+            new = []
+            for k, (x, w) in enumerate(zip(views, weights[target])):
+                n, slope, curve = np.split(sums[target, k], [1, 1 + len(w)])
+                trust = _TRUST * min(1.0, len(y) / max(n[0], 1.0))
+                new.append(_fit(x, y, more=(w, trust * slope, trust * curve.reshape(len(w), len(w)))))
+            weights[target] = new
+    return weights
+
+
 def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-                     metadata_cols: tuple[str, ...] = ("lang", "source", "n_chars"), labelled: int = 8000, unlabelled: int = 4000,
+                     metadata_cols: tuple[str, ...] = ("lang", "source", "n_chars"), labelled: int = 8000,
                      accept: float = 0.5, toxic_col: str | None = None) -> DataFrame:
     """``docs`` with ``quality_score`` (0 to 1) and ``accepted`` (the score reaches ``accept``).
 
-    The models are fitted on at most ``labelled`` labelled and ``unlabelled`` other
-    documents, those with the smallest hashes of their ids; all documents are scored.
+    The models start from at most ``labelled`` labelled documents, those with the smallest
+    hashes of their ids, and go on to learn from all others; all documents are scored.
     NULL and empty texts count as texts without words, NULL metadata as a value of its own.
     Rows with a NULL id are scored but not learnt from; of several labels for one id one
     counts.  Without labels of both classes every document gets 0.5 and is accepted.
@@ -164,63 +221,65 @@ def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     ``toxic`` (the score reaches 0.5); without labels of both classes no document is toxic.
     The new columns' names are lengthened by ``_`` where ``docs`` has them already.
     """
-    spark = docs.sparkSession
-    order = F.xxhash64("key")
     targets = {"label": label_col} | ({"toxic": toxic_col} if toxic_col else {})
     known = [F.when(F.col(c).cast("int").isin(0, 1), F.col(c).cast("int")).alias(t) for t, c in targets.items()]
     truth = labels.select(F.col(id_col).alias("key"), *known).where(F.col("key").isNotNull() & F.coalesce(*targets).isNotNull())
-    truth = truth.groupBy("key").agg(*(F.coalesce(F.max(t), F.lit(-1)).alias(t) for t in targets)).orderBy(order, "key").limit(labelled)
-    others = docs.select(F.col(id_col).alias("key")).where("key IS NOT NULL").orderBy(order, "key").limit(unlabelled)
-    chosen = truth.union(others.join(truth, "key", "left_anti").distinct().select("key", *(F.lit(-1).alias(t) for t in targets)))
-    meta = [f"m{i}" for i in range(len(metadata_cols))]
-    inputs = [F.col(text_col).alias("text"), *(F.col(c).alias(m) for c, m in zip(metadata_cols, meta))]
-    # ``chosen`` has at most labelled + unlabelled rows.
-    sample = docs.select(F.col(id_col).alias("key"), *inputs).join(F.broadcast(chosen), "key")
+    truth = truth.groupBy("key").agg(*(F.coalesce(F.max(t), F.lit(-1)).alias(t) for t in targets)).orderBy(F.xxhash64("key"), "key").limit(labelled)
+    # At most ``labelled`` rows, so they can be broadcast.
+    truth = F.broadcast(stored(truth, "labels"))
     telling = np.zeros(0, np.int64)
     if toxic_col:
-        sample = stored(sample, "sample")
-        telling = telling_words(sample, "toxic")
+        telling = telling_words(stored(docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text")).join(truth, "key"), "labelled"), "toxic")
 
-    def views(texts: pa.Array, columns: list[pa.Array]) -> list[np.ndarray]:
-        return [content_view(texts), metadata_view(columns), word_view(texts, telling)]
+    content, flags = free_name(docs, "content"), free_name(docs, "flags")
+    names = [*docs.columns, content, flags]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
-            x = np.hstack(views(batch.column("text"), [batch.column(m) for m in meta]))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ["key", *targets]), pa.array(list(x), pa.list_(pa.float64()))], ["key", *targets, "x"])
-
-    key_type = docs.schema[id_col].dataType.simpleString()
-    rows = sample.mapInArrow(measure, f"key {key_type}, {', '.join(f'{t} int' for t in targets)}, x array<double>").toPandas()
-    rows = rows.drop_duplicates("key").sort_values("key")
-    models = {}
+        for batch in small_batches(batches, text_col):
+            texts = batch.column(text_col)
+            bits = np.hstack([metadata_view([batch.column(c) for c in metadata_cols]), word_view(texts, telling)]).astype(np.uint8)
+            added = [pa.array(list(content_view(texts)), pa.list_(pa.float64())), pa.array([row.tobytes() for row in np.packbits(bits, axis=1)], pa.binary())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names)
+
+    schema = docs.select("*", F.lit(None).cast("array<double>").alias(content), F.lit(None).cast("binary").alias(flags)).schema
+    measured = stored(docs.mapInArrow(measure, schema), "measured")
+    views = measured.select(F.col(id_col).alias("key"), F.col(content).alias("content"), F.col(flags).alias("flags")).where("key IS NOT NULL")
+
+    rows = views.join(truth, "key").toPandas().drop_duplicates("key").sort_values("key")
+    matrices = _matrices(pa.array(rows["content"].to_list(), pa.list_(pa.float64())), pa.array(rows["flags"].to_list(), pa.binary()), len(telling))
+    held, learnt, pairs = _held_back(rows["key"].to_list()), {}, {}
     for target in targets:
         y = rows[target].to_numpy(float)
+        pairs[target] = _pair(target, *matrices), y
         if {0.0, 1.0} <= set(y):
-            x = np.array(rows["x"].to_list())
-            ends = [x.shape[1] - len(telling) - _SLOTS - 1, x.shape[1] - len(telling)]
-            content, metadata, words = np.split(x, ends, axis=1)
-            models[target] = co_train([np.hstack([content, words]) if target == "toxic" else content, metadata], y, _held_back(rows["key"]))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, text_col):
-            content, metadata, words = views(batch.column(text_col), [batch.column(c) for c in metadata_cols]) if models else [None] * 3
-            added = []
-            for target in targets:
-                if target not in models:
-                    scores = np.full(len(batch), 0.0 if target == "toxic" else 0.5)
-                else:
-                    weights, joint = models[target]
-                    both = [np.hstack([content, words]) if target == "toxic" else content, metadata]
-                    margins = np.column_stack([*(v @ w for v, w in zip(both, weights)), np.ones(len(batch))])
-                    scores = 1 / (1 + np.exp(-np.clip(margins @ joint, -30, 30)))
-                reached = scores >= (0.5 if target == "toxic" else accept)
-                added += [pa.array(scores), pa.array(reached)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *added], schema_names)
-
-    new = [free_name(docs, c) for c in ["quality_score", "accepted", *(["toxic_score", "toxic"] if toxic_col else [])]]
-    schema_names = [*docs.columns, *new]
-    schema = spark.createDataFrame([], docs.schema).select("*", *(F.lit(False if i % 2 else 0.0).alias(c) for i, c in enumerate(new))).schema
-    return docs.mapInArrow(score, schema)
+            use = (y >= 0) & ~held
+            learnt[target] = [x[use] for x in pairs[target][0]], y[use]
+    models = {}
+    for target, weights in co_train(learnt, views.join(truth, "key", "left_anti").select("content", "flags"), len(telling)).items():
+        both, y = pairs[target]
+        margins = np.column_stack([*(x @ w for x, w in zip(both, weights)), np.ones(len(y))])
+        judged = held & (y >= 0)
+        judged = judged if len(set(y[judged])) > 1 else y >= 0
+        models[target] = weights, _fit(margins[judged], y[judged], ridge=0.1)
+
+    @F.arrow_udf(", ".join(f"{t} double" for t in targets))
+    def score(content: pa.Array, flags: pa.Array) -> pa.Array:
+        found, scores = _matrices(content, flags, len(telling)), []
+        for target in targets:
+            if target in models:
+                weights, joint = models[target]
+                margins = np.column_stack([*(x @ w for x, w in zip(_pair(target, *found), weights)), np.ones(len(content))])
+                scores.append(pa.array(_chance(margins @ joint)))
+            else:
+                scores.append(pa.array(np.full(len(content), 0.0 if target == "toxic" else 0.5)))
+        return pa.StructArray.from_arrays(scores, list(targets))
+
+    scores = free_name(measured, "scores")
+    added = [F.col(f"{scores}.label").alias(free_name(docs, "quality_score"))]
+    added.append((F.col(f"{scores}.label") >= (accept if "label" in models else 0.0)).alias(free_name(docs, "accepted")))
+    if toxic_col:
+        added += [F.col(f"{scores}.toxic").alias(free_name(docs, "toxic_score")), (F.col(f"{scores}.toxic") >= 0.5).alias(free_name(docs, "toxic"))]
+    return measured.withColumn(scores, score(content, flags)).select(*docs.columns, *added)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
