@@ -80,17 +80,17 @@ def test_toxic_documents_with_labels_it_did_not_see(spark):
 
 
 def test_views_teach_each_other_over_many_batches(spark):
-    # Invented views: the first number decides in either, but no label shows that the second one does as well.
+    # Invented views: metadata decides; a number of the content does as well, but shows in no labelled row.
     draw = np.random.default_rng(5)
     y = draw.integers(0, 2, 3000)
-    content = np.column_stack([np.ones(3000), 4 * y - 2, np.where(np.arange(3000) < 400, 0, 2 * y - 1), *np.zeros((7, 3000))]).astype(float)
+    content = np.column_stack([np.ones(3000), np.where(np.arange(3000) < 400, 0, 2 * y - 1), *np.zeros((8, 3000))]).astype(float)
     flags = np.zeros((3000, 65), np.uint8)
     flags[np.arange(3000), y] = flags[:, 64] = 1
     rows = [(c.tolist(), f.tobytes()) for c, f in zip(content, np.packbits(flags, axis=1))]
     stored = spark.createDataFrame(rows[400:], "content array<double>, flags binary").repartition(7)
     known = {"label": ([content[:400], flags[:400].astype(float)], y[:400].astype(float))}
     alone, taught = (quality_classifier.co_train(known, stored, 0, rounds)["label"][0] for rounds in (0, 3))
-    assert abs(alone[2]) < 1e-9 and taught[2] > 0.1
+    assert abs(alone[1]) < 1e-9 and taught[1] > 1
     weights = [np.linspace(-1, 1, 10), np.linspace(3, -3, 65)]
     parts = quality_classifier._sums_over(stored, 0, {"label": weights}, {"label": 0.1})
     whole = quality_classifier.shared_labels([content[400:], flags[400:].astype(float)], weights, 0.1)
