@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catlogit.functions import logistic, times, tokens
@@ -104,8 +104,9 @@ _EXAMPLE_KEY = ("event_id", "ingest_time")
 
 
 def _keyed(examples: DataFrame) -> DataFrame:
-    """Examples with a key of their own, which admission draws hang on."""
-    return examples.withColumn("example_key", F.xxhash64(*_EXAMPLE_KEY))
+    """Examples with a key of their own, which admission draws hang on; copies of a row are numbered."""
+    copies = Window.partitionBy(*_EXAMPLE_KEY).orderBy("label", "tokens")
+    return examples.withColumn("example_key", F.xxhash64(*_EXAMPLE_KEY, F.row_number().over(copies)))
 
 
 def ftrl_admission_fit(spark: SparkSession, data_dir: str) -> DataFrame:

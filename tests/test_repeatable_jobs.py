@@ -91,6 +91,11 @@ def test_admission_does_not_depend_on_partitions(spark, small_dir):
     assert 0 < len(kept[0]) < len(everything)
 
 
+def test_copies_of_a_row_draw_on_their_own(spark):
+    rows = spark.createDataFrame([(1, "2026-05-04", 1.0, ["1#a", "bias"])] * 5, "event_id long, ingest_time string, label double, tokens array<string>")
+    assert training._keyed(rows).select("example_key").distinct().count() == 5
+
+
 def test_admission_fit_reports_each_pass(spark, small_dir):
     sizes = [r["model_rows"] for r in training.ftrl_admission_fit(spark, small_dir).orderBy("iteration").collect()]
     assert len(sizes) == 5
