@@ -16,34 +16,47 @@ Labels are not checked: ``-1`` takes the negative branch with gradient
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LOG_FLOOR = 1e-20
 
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+class Columns:
+    """What the formulas are written in, for Spark columns."""
+
+    lit, exp, log, sqrt, abs, sign, greatest = map(staticmethod, (F.lit, F.exp, F.log, F.sqrt, F.abs, F.signum, F.greatest))
+
+    @staticmethod
+    def where(condition, value, other):
+        return F.when(condition, value).otherwise(other)
+
 
+class Arrays:
+    """The same for NumPy arrays inside a task."""
 
-def _dbl(x) -> Column:
-    return x if isinstance(x, Column) else F.lit(float(x))
+    lit, exp, log, sqrt, abs, sign, greatest, where = map(staticmethod, (float, np.exp, np.log, np.sqrt, np.abs, np.sign, np.maximum, np.where))
+
+
+def _col(c) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
 
-def sigmoid(margin) -> Column:
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-_col(margin)))
+def sigmoid(margin, on=Columns):
+    return on.lit(1.0) / (on.lit(1.0) + on.exp(-_col(margin)))
 
 
-def row_log_loss(label, probability, positive_weight=1.0) -> Column:
+def row_log_loss(label, probability, positive_weight=1.0, on=Columns):
     y, p = _col(label), _col(probability)
-    return F.when(
-        y > 0, -_dbl(positive_weight) * F.log(F.greatest(p, F.lit(LOG_FLOOR)))
-    ).otherwise(-F.log(F.greatest(F.lit(1.0) - p, F.lit(LOG_FLOOR))))
+    return on.where(
+        y > 0, -on.lit(float(positive_weight)) * on.log(on.greatest(p, on.lit(LOG_FLOOR))),
+        -on.log(on.greatest(on.lit(1.0) - p, on.lit(LOG_FLOOR))))
 
 
-def row_gradient(label, probability, positive_weight=1.0) -> Column:
+def row_gradient(label, probability, positive_weight=1.0, on=Columns):
     y, p = _col(label), _col(probability)
-    return F.when(y > 0, _dbl(positive_weight) * (p - y)).otherwise(p - y)
+    return on.where(y > 0, on.lit(float(positive_weight)) * (p - y), p - y)
 
 
 def is_usable_label(label) -> Column:

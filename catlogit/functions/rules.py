@@ -23,6 +23,8 @@ Adadelta (state ``avg_sq_grad`` G, ``avg_sq_delta`` X)::
 Proposals are then averaged per feature and truncated (see
 ``catlogit.operators.training``).  Settings are checked when the rule is
 built, before any Spark job starts.
+
+Formulas hold for Spark columns and, with ``on=logistic.Arrays``, for NumPy arrays.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from catlogit.functions import logistic
+from catlogit.functions.logistic import Columns
 
 
 def _require(ok: bool, message: str) -> None:
@@ -86,11 +89,11 @@ class _Common:
         """Truncation test: strictly above the threshold in absolute value; NaN fails."""
         return (F.abs(weight) > F.lit(float(self.threshold))) & ~F.isnan(weight)
 
-    def gradient(self, label: Column, probability: Column) -> Column:
-        return logistic.row_gradient(label, probability, self.positive_weight)
+    def gradient(self, label, probability, on=Columns):
+        return logistic.row_gradient(label, probability, self.positive_weight, on)
 
-    def row_loss(self, label: Column, probability: Column) -> Column:
-        return logistic.row_log_loss(label, probability, self.positive_weight)
+    def row_loss(self, label, probability, on=Columns):
+        return logistic.row_log_loss(label, probability, self.positive_weight, on)
 
 
 @dataclass(frozen=True)
@@ -109,14 +112,13 @@ class Ftrl(_Common):
         _require(_finite(self.beta) and self.beta > 0, f"beta must be > 0, got {self.beta}")
         self._check_common()
 
-    def propose(self, w: Column, n: Column, z: Column, g: Column):
-        alpha, beta = F.lit(float(self.alpha)), F.lit(float(self.beta))
-        l1, l2 = F.lit(float(self.l1)), F.lit(float(self.l2))
+    def propose(self, w, n, z, g, on=Columns):
+        alpha, beta = on.lit(float(self.alpha)), on.lit(float(self.beta))
+        l1, l2 = on.lit(float(self.l1)), on.lit(float(self.l2))
         n_new = n + g * g
-        z_new = z + g - w * (F.sqrt(n_new) - F.sqrt(n)) / alpha
-        w_new = F.when(F.abs(z_new) <= l1, F.lit(0.0)).otherwise(
-            -(z_new - F.signum(z_new) * l1) / (l2 + (beta + F.sqrt(n_new)) / alpha)
-        )
+        z_new = z + g - w * (on.sqrt(n_new) - on.sqrt(n)) / alpha
+        w_new = on.where(on.abs(z_new) <= l1, on.lit(0.0),
+                         -(z_new - on.sign(z_new) * l1) / (l2 + (beta + on.sqrt(n_new)) / alpha))
         return w_new, n_new, z_new
 
 
@@ -138,19 +140,19 @@ class Adadelta(_Common):
         )
         self._check_common()
 
-    def propose(self, w: Column, sq_grad: Column, sq_delta: Column, g: Column):
-        rho, eps = F.lit(float(self.rho)), F.lit(float(self.epsilon))
-        l1, l2 = F.lit(float(self.l1)), F.lit(float(self.l2))
-        one = F.lit(1.0)
-        h = g + l1 * F.signum(w) + l2 * w
+    def propose(self, w, sq_grad, sq_delta, g, on=Columns):
+        rho, eps = on.lit(float(self.rho)), on.lit(float(self.epsilon))
+        l1, l2 = on.lit(float(self.l1)), on.lit(float(self.l2))
+        one = on.lit(1.0)
+        h = g + l1 * on.sign(w) + l2 * w
         grad_new = rho * sq_grad + (one - rho) * h * h
-        delta = -(F.sqrt(sq_delta + eps) / F.sqrt(grad_new + eps)) * h
+        delta = -(on.sqrt(sq_delta + eps) / on.sqrt(grad_new + eps)) * h
         delta_new = rho * sq_delta + (one - rho) * delta * delta
         return w + delta, grad_new, delta_new
 
-    def penalty(self, abs_sum: Column, sq_sum: Column) -> Column:
+    def penalty(self, abs_sum, sq_sum, on=Columns):
         """Per-row penalty ``l1 * sum|w| + 0.5 * l2 * sum w^2`` of the reported loss."""
-        return F.lit(float(self.l1)) * abs_sum + F.lit(0.5) * F.lit(float(self.l2)) * sq_sum
+        return on.lit(float(self.l1)) * abs_sum + on.lit(0.5) * on.lit(float(self.l2)) * sq_sum
 
 
 RULES = {"ftrl": Ftrl, "adadelta": Adadelta}

@@ -1,26 +1,20 @@
-"""Training passes that keep each example in one row and serve several settings at once.
+"""Single passes that keep each example in one row, and the state that passes hand on.
 
 A token's state in the start model is looked up in the row, so the example's margin and
 gradient are known before its tokens are split.  What is split are proposals, which
 are averaged per token: one shuffle, keyed by token, of partial averages.
-
-Settings (rules, folds, left-out fields) share the passes.  Each has a slot of three
-numbers in every token's state, so twenty fits read and encode the log once, not
-twenty times, and a pass costs little more than that of a single fit.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Optional, Sequence
+from typing import Optional
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catlogit.functions import logistic, tokens
+from catlogit.functions import logistic
 from catlogit.operators import row_lookup
-from catlogit.session import default_partitions
 
 
 @dataclass(frozen=True)
@@ -36,77 +30,34 @@ class Setting:
     without: tuple = ()
 
 
-class Passes:
-    """Examples in memory and the state of every setting after the passes run so far."""
-
-    def __init__(self, encoded: DataFrame, places: int, once: bool = False, num_partitions: Optional[int] = None):
-        """``once`` says that a single pass follows, for which the examples need not be spread or kept."""
-        self.examples = encoded if once else encoded.repartition(num_partitions or default_partitions(encoded.sparkSession)).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        self.places = places
-        self.state: Optional[DataFrame] = None
-
-    def release(self) -> None:
-        self.examples.unpersist()
-
-    def run(self, settings: Sequence[Setting], with_loss: Sequence[bool]) -> DataFrame:
-        """One pass from ``state``: per token ``w0, b0, c0, l0, w1`` ..., the means of all settings.
-
-        NULL stands for tokens that a setting's examples lack; ``l`` is the mean loss before the
-        pass and stands with the ``bias`` token only.
-        """
-        rows = self.examples
-        if self.state is not None:
-            rows = row_lookup.with_values(rows, self.places, self.state, "state")
-
-        def held(state: str, slot: int) -> list[Column]:
-            if self.state is None:
-                return [F.lit(0.0)] * 3
-            return [F.coalesce(F.get(state, F.lit(3 * slot + k)), F.lit(0.0)) for k in range(3)]
-
-        known = []
-        for s, (setting, tracked) in enumerate(zip(settings, with_loss)):
-            weights = [held(f"v{i}", s)[0] for i in range(self.places) if i not in setting.without]
-            margin = row_lookup.total(weights)
-            used = F.lit(True) if setting.rows is None else setting.rows
-            known += [F.when(used, margin).alias(f"m{s}")]
-            if tracked and setting.rule.regularized_loss:
-                known += [setting.rule.penalty(row_lookup.total([F.abs(w) for w in weights]), row_lookup.total([w * w for w in weights])).alias(f"q{s}")]
-        found = []
-        rows = rows.select("*", *known)
-        for s, (setting, tracked) in enumerate(zip(settings, with_loss)):
-            p = logistic.sigmoid(f"m{s}")
-            # Outside its rows a setting has neither margin nor gradient, and averages pass over NULL.
-            found.append(F.when(F.col(f"m{s}").isNotNull(), setting.rule.gradient(F.col("label"), p)).alias(f"g{s}"))
-            if tracked:
-                penalty = F.col(f"q{s}") if setting.rule.regularized_loss else F.lit(0.0)
-                found.append(F.when(F.col(f"m{s}").isNotNull(), setting.rule.row_loss(F.col("label"), p) + penalty).alias(f"l{s}"))
-        state = [f"v{i}" for i in range(self.places)] if self.state is not None else []
-        rows = rows.select("tokens", *state, *found)
-        parts = [F.struct(F.lit(i).alias("place"), F.get("tokens", F.lit(i)).alias("feature"), *([F.col(f"v{i}").alias("state")] if state else []))
-                 for i in range(self.places)]
-        kept = [c for c in rows.columns if c[0] in "gl"]
-        split = rows.select(*kept, F.inline(F.array(*parts))).where("feature IS NOT NULL")
-        means = []
-        for s, (setting, tracked) in enumerate(zip(settings, with_loss)):
-            g = F.col(f"g{s}")
-            if setting.without:
-                g = F.when(~F.col("place").isin(*setting.without), g)
-            new = setting.rule.propose(*held("state", s), g)
-            # Some proposals are constant for a NULL gradient (a weight inside the L1 bound), so test it.
-            means += [F.avg(F.when(g.isNotNull(), value)).alias(f"{name}{s}") for name, value in zip("wbc", new)]
-            if tracked:
-                means.append(F.avg(F.when(F.col("feature") == tokens.BIAS, F.col(f"l{s}"))).alias(f"l{s}"))
-        return split.groupBy("feature").agg(*means)
-
-    def advance(self, means: DataFrame, rules: dict[int, object]) -> None:
-        """Make the truncated means of the slots in ``rules`` the start of the next pass."""
-        slots, some = [], F.lit(False)
-        for s, rule in rules.items():
-            keep = F.coalesce(rule.keep(F.col(f"w{s}")), F.lit(False))
-            some = some | keep
-            slots += [F.when(keep, F.col(f"{name}{s}")).otherwise(F.lit(0.0)) for name in "wbc"]
-        self.state = means.where(some).select("feature", F.array(*slots).alias("state"))
+def as_state(model: DataFrame, rule) -> DataFrame:
+    """A model as ``feature, state``, the form in which passes look it up."""
+    return model.select("feature", F.array("weight", *rule.state_columns).alias("state"))
+
+
+def single_pass(encoded: DataFrame, places: int, model: DataFrame, rule) -> DataFrame:
+    """Per token ``w0, b0, c0``: the means proposed by one pass from a model that may be broadcast."""
+
+    def held(state: str) -> list[Column]:
+        return [F.coalesce(F.get(state, F.lit(k)), F.lit(0.0)) for k in range(3)]
+
+    rows = row_lookup.with_values(encoded, places, as_state(model, rule), "state")
+    margin = row_lookup.total([held(f"v{i}")[0] for i in range(places)])
+    rows = rows.select("*", margin.alias("margin")).withColumn("g", rule.gradient(F.col("label"), logistic.sigmoid("margin")))
+    parts = [F.struct(F.get("tokens", F.lit(i)).alias("feature"), F.col(f"v{i}").alias("state")) for i in range(places)]
+    split = rows.select("g", F.inline(F.array(*parts))).where("feature IS NOT NULL")
+    new = rule.propose(*held("state"), F.col("g"))
+    return split.groupBy("feature").agg(*(F.avg(value).alias(f"{name}0") for name, value in zip("wbc", new)))
+
+
+def next_state(means: DataFrame, rules: dict[int, object]) -> DataFrame:
+    """The truncated means of the slots in ``rules``, from which the next pass starts."""
+    slots, some = [], F.lit(False)
+    for s, rule in rules.items():
+        keep = F.coalesce(rule.keep(F.col(f"w{s}")), F.lit(False))
+        some = some | keep
+        slots += [F.when(keep, F.col(f"{name}{s}")).otherwise(F.lit(0.0)) for name in "wbc"]
+    return means.where(some).select("feature", F.array(*slots).alias("state"))
 
 
 def slot_model(means: DataFrame, slot: int, rule) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from catlogit.functions import logistic
 from catlogit.operators import row_lookup
+from catlogit.operators.blocks import Blocks
 
 BROADCAST_ROWS_CONF = "spark.catlogit.broadcastModelRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -35,17 +36,18 @@ def broadcast_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
 
 
-def should_broadcast(model: DataFrame, rows: Optional[int] = None, slots: int = 1) -> bool:
+def should_broadcast(model: DataFrame, rows: Optional[int] = None, slots: int = 1, most: Optional[int] = None) -> bool:
     """Size check for broadcasting a model: its rows, and its token texts if it has any.
 
-    ``slots`` is the number of models that share the rows.
+    ``slots`` is the number of models that share the rows, ``most`` a lower bound than the session's.
     """
     text = 0
     if "feature" in model.columns:
         rows, text = model.agg(F.count(F.lit(1)), F.sum(F.octet_length("feature"))).first()
     elif rows is None:
         rows = model.count()
-    return rows * slots <= broadcast_row_limit(model.sparkSession) and (text or 0) <= BROADCAST_TEXT_BYTES
+    limit = broadcast_row_limit(model.sparkSession)
+    return rows * slots <= min(limit, most or limit) and (text or 0) <= BROADCAST_TEXT_BYTES
 
 
 def state_lookup(
@@ -178,15 +180,15 @@ def losses_of_many(encoded: DataFrame, models: Sequence[DataFrame], rows: Option
     ignored = without or [()] * len(models)
     named = [m.select("feature", "weight", F.lit(s).alias("slot")) for s, m in enumerate(models)]
     table = reduce(DataFrame.unionByName, named).groupBy("feature").agg(
-        F.array(*(F.max(F.when(F.col("slot") == s, F.col("weight"))) for s in range(len(models)))).alias("weights"))
+        F.array(*(F.coalesce(F.max(F.when(F.col("slot") == s, F.col("weight"))), F.lit(0.0)) for s in range(len(models)))).alias("state"))
     places = row_lookup.place_count(encoded) if should_broadcast(table, slots=len(models)) else None
     if places is None:
-        found = []
-        for model, condition, left_out in zip(models, conditions, ignored):
-            part = encoded.where(condition).select("label", F.filter("tokens", lambda t, i: ~i.isin(*left_out)).alias("tokens") if left_out else "tokens")
-            found.append(tuple(mean_log_loss(score_rows(part, model, ["label"])).first()))
-        return found
-    joined = row_lookup.with_values(encoded, places, table, "weights")
+        blocks = Blocks(encoded, conditions)
+        try:
+            return blocks.losses(table, [(s, tuple(left_out)) for s, left_out in enumerate(ignored)])
+        finally:
+            blocks.release()
+    joined = row_lookup.with_values(encoded, places, table, "state")
     losses = []
     for s, (condition, left_out) in enumerate(zip(conditions, ignored)):
         margin = row_lookup.total([F.coalesce(F.get(f"v{i}", F.lit(s)), F.lit(0.0)) for i in range(places) if i not in left_out])

@@ -1,7 +1,8 @@
 """Training: proposals, per-feature averaging, truncation, passes and fits.
 
-A pass is not online: every example reads the same start model.  A fit of several
-passes first splits its examples into occurrences; as one Spark plan a pass is then::
+A pass is not online: every example reads the same start model.  Fits run over blocks of
+examples, see ``catlogit.operators.blocks``.  Fits with admission first split their
+examples into occurrences; as one Spark plan a pass is then::
 
     occurrences (row_id, label, feature), hash-partitioned and sorted by row_id
       -> left join the start model on feature (broadcast if its size allows)
@@ -24,8 +25,8 @@ Each pass's result is written with a reliable ``checkpoint`` (the session's
 executors.  The occurrences are checkpointed once per fit, which also fixes
 the row ids they carry.
 
-Single passes (``step``) and fits of several settings at once (``fit_many``) keep each
-example in one row instead; see ``catlogit.operators.passes``.
+Single passes from a small model (``step``) keep each example in one row instead; see
+``catlogit.operators.passes``.
 """
 
 from __future__ import annotations
@@ -42,10 +43,14 @@ from pyspark import StorageLevel
 from catlogit.functions import logistic, tokens
 from catlogit.operators import occurrences as occ_ops
 from catlogit.operators import row_lookup, scoring
-from catlogit.operators.passes import Passes, Setting, slot_model
+from catlogit.operators.blocks import Blocks
+from catlogit.operators.passes import Setting, as_state, next_state, single_pass, slot_model
 from catlogit.session import checkpoint_root, default_partitions, written
 
 HISTORY_SCHEMA = "iteration int, loss double"
+#: Larger models are not broadcast for a single pass: jobs make one for each day, and every
+#: broadcast goes through Spark's driver.
+STEP_BROADCAST_ROWS = 100_000
 
 
 def model_schema(rule) -> T.StructType:
@@ -324,12 +329,12 @@ class FitResult:
         return self._rows
 
 
-#: Settings whose passes run together; more would make the generated code too large.
+#: Settings whose passes run together; more would make a token's row too wide.
 SETTINGS_AT_ONCE = 8
 
 
 def _loss_row(means: DataFrame, slot: int, iteration: int) -> DataFrame:
-    """The history row of a pass, read from its checkpoint."""
+    """The history row of a pass, read from what it wrote."""
     loss = F.max(f"l{slot}") if f"l{slot}" in means.columns else F.max(F.lit(None).cast("double"))
     return means.agg(loss.alias("loss")).select(F.lit(iteration).cast("int").alias("iteration"), "loss")
 
@@ -340,48 +345,51 @@ def fit_many(encoded: DataFrame, settings: Sequence[Setting], num_partitions: Op
     Equal to a ``fit`` for each setting, over the examples that meet its ``rows`` and without
     the tokens at the places ``without``.  Settings may differ in rule and in number of passes.
     """
-    places = row_lookup.place_count(encoded)
-    if places is None:
-        return [_fit_alone(encoded, setting) for setting in settings]
-    passes = Passes(encoded, places, num_partitions=num_partitions)
+    checkpoint_root(encoded.sparkSession)
+    rows = [setting.rows for setting in settings if setting.rows is not None]
+    numbers = iter(range(len(rows)))
+    conditions = [None if setting.rows is None else next(numbers) for setting in settings]
+    blocks = Blocks(encoded, rows, num_partitions)
     try:
         found = []
         for k in range(0, len(settings), SETTINGS_AT_ONCE):
-            found += _fit_together(passes, encoded, settings[k : k + SETTINGS_AT_ONCE])
+            found += _fit_together(blocks, settings[k : k + SETTINGS_AT_ONCE], conditions[k : k + SETTINGS_AT_ONCE])
         return found
     finally:
-        passes.release()
-
-
-def _fit_alone(encoded: DataFrame, setting: Setting) -> FitResult:
-    """One setting whose model or examples are too large for the shared passes."""
-    examples = encoded if setting.rows is None else encoded.where(setting.rows)
-    # Places may be NULL, which occurrences must not take for a token.
-    examples = examples.withColumn("tokens", F.filter("tokens", lambda t, i: t.isNotNull() & ~i.isin(*setting.without) if setting.without else t.isNotNull()))
-    return fit(examples, setting.rule, broadcast=False)
+        blocks.release()
 
 
-def _fit_together(passes: Passes, encoded: DataFrame, settings: Sequence[Setting]) -> list[FitResult]:
+def _fit_together(blocks: Blocks, settings: Sequence[Setting], conditions: Sequence[Optional[int]]) -> list[FitResult]:
     live = list(range(len(settings)))
-    models, histories = {}, {s: [] for s in live}
-    passes.state = None
+    models, histories, state = {}, {s: [] for s in live}, None
     for i in range(1, max(setting.rule.iterations for setting in settings) + 1):
-        running = [settings[s] for s in live]
-        means = written(passes.run(running, [setting.rule.track_loss for setting in running]), "pass")
-        # The first pass has a row for every token of the examples, which bounds all later models.
-        if i == 1 and not scoring.should_broadcast(means.select("feature"), slots=len(live)):
-            return [_fit_alone(encoded, setting) for setting in settings]
+        slots = [(settings[s].rule, conditions[s], settings[s].without, settings[s].rule.track_loss) for s in live]
+        means = written(blocks.run(slots, state), "pass")
         for slot, s in enumerate(live):
             models[s] = slot_model(means, slot, settings[s].rule)
             if settings[s].rule.track_loss:
                 histories[s].append(_loss_row(means, slot, i))
         going = {slot: settings[s].rule for slot, s in enumerate(live) if settings[s].rule.iterations > i}
         live = [live[slot] for slot in going]
-        passes.advance(means, going)
-    empty = encoded.sparkSession.createDataFrame([], HISTORY_SCHEMA)
+        state = next_state(means, going)
+    empty = blocks.examples.sparkSession.createDataFrame([], HISTORY_SCHEMA)
     return [FitResult(models[s], reduce(DataFrame.unionByName, histories[s], empty)) for s in range(len(settings))]
 
 
+def _fit_in_blocks(blocks: Blocks, rule, start_model: Optional[DataFrame], iterations: range, with_loss: bool, on_pass) -> FitResult:
+    state = None if start_model is None else as_state(start_model, rule)
+    history = blocks.examples.sparkSession.createDataFrame([], HISTORY_SCHEMA)
+    for i in iterations:
+        means = written(blocks.run([(rule, None, (), with_loss)], state), "pass")
+        model, row = slot_model(means, 0, rule), _loss_row(means, 0, i)
+        if with_loss:
+            history = history.unionByName(row)
+        if on_pass is not None and on_pass(i, model, row):
+            break
+        state = next_state(means, {0: rule})
+    return FitResult(model, history)
+
+
 def fit(
     encoded: DataFrame,
     rule,
@@ -393,6 +401,7 @@ def fit(
     first_iteration: int = 1,
     on_pass: Optional[Callable[[int, DataFrame, DataFrame], Optional[bool]]] = None,
     occurrences: Optional[TrainingInput] = None,
+    blocks: Optional[Blocks] = None,
     broadcast: Optional[bool] = None,
 ) -> FitResult:
     """Run passes of ``rule`` over encoded examples (``label, tokens``).
@@ -400,15 +409,12 @@ def fit(
     Starts from ``start_model`` (default: empty) and runs passes
     ``first_iteration .. iterations`` (default ``rule.iterations``).
     ``on_pass(i, model, history_row)`` is called after each materialized
-    pass, e.g. to persist it; training ends early if it returns True.  ``occurrences`` may pass the output of
-    ``prepare_training`` for these examples, so that several fits share one
-    materialized input (the caller then releases it).
-
-    Broadcasting is decided from sizes known before the passes: the number
-    of distinct tokens of the examples bounds every model after the first
-    pass (a pass only returns tokens that occur), and the start model is
-    re-keyed to the vocabulary, so it obeys the same bound.  ``broadcast``
-    overrides that choice.
+    pass, e.g. to persist it; training ends early if it returns True.
+
+    Passes run over blocks of examples, which several fits may share: ``blocks``, which the caller
+    then releases.  Admission is decided for each occurrence, so such fits run over
+    occurrences instead, as do those that are given ``occurrences`` from ``prepare_training``
+    or told how to join the model (``broadcast``, or a session that broadcasts no models at all).
     """
     spark = encoded.sparkSession
     checkpoint_root(spark)
@@ -418,6 +424,14 @@ def fit(
     if first_iteration > last:
         model = start_model if start_model is not None else empty_model(spark, rule)
         return FitResult(model, history)
+    joined = occurrences is not None or broadcast is not None or scoring.broadcast_row_limit(spark) == 0
+    if admission is None and not joined:
+        shared = blocks or Blocks(encoded, num_partitions=rule.num_partitions)
+        try:
+            return _fit_in_blocks(shared, rule, start_model, range(first_iteration, last + 1), with_loss, on_pass)
+        finally:
+            if blocks is None:
+                shared.release()
     owned = occurrences is None
     data = prepare_training(encoded, rule.num_partitions) if owned else occurrences
     try:
@@ -444,17 +458,21 @@ def fit(
     return FitResult(to_features(model, data, rule), history)
 
 
+def small_for_step(model: DataFrame) -> bool:
+    """Whether a job that makes many single passes may broadcast this model for each."""
+    return scoring.should_broadcast(model, most=STEP_BROADCAST_ROWS)
+
+
 def step(encoded: DataFrame, model: DataFrame, rule, admission: Optional[Admission] = None) -> DataFrame:
     """One pass from ``model``; features absent from the examples are dropped.
 
-    A single pass needs neither a copy of the examples nor a vocabulary.
+    From a small model a single pass needs neither a copy of the examples nor a vocabulary.
     """
-    small = scoring.should_broadcast(model)
-    places = row_lookup.place_count(encoded) if small and admission is None else None
     checkpoint_root(encoded.sparkSession)
+    if admission is not None:
+        occ = prepare_occurrences(encoded, rule.num_partitions)
+        return run_pass(occ, model, rule, broadcast=scoring.should_broadcast(model), admission=admission).model
+    places = row_lookup.place_count(encoded) if small_for_step(model) else None
     if places is not None:
-        passes = Passes(encoded, places, once=True)
-        passes.state = model.select("feature", F.array("weight", *rule.state_columns).alias("state"))
-        return slot_model(passes.run([Setting(rule)], [False]), 0, rule)
-    occ = prepare_occurrences(encoded, rule.num_partitions)
-    return run_pass(occ, model, rule, broadcast=small, admission=admission).model
+        return slot_model(single_pass(encoded, places, model, rule), 0, rule)
+    return fit(encoded, rule, model, iterations=1).model

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from catlogit.functions import logistic, times, tokens
 from catlogit.operators import evaluation, scoring, training
+from catlogit.operators.blocks import Blocks
 from catlogit.operators.passes import Setting
 from catlogit.plans import common
 from catlogit.session import new_run_dir
@@ -238,11 +239,11 @@ def ftrl_vs_adadelta_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def warm_start_vs_cold_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final-week loss of a cold 5-pass fit and of one pass continuing the saved model."""
     ex = common.training_window(spark, data_dir)
-    occ = training.prepare_training(ex)
+    blocks = Blocks(ex)
     ho = common.holdout(spark, data_dir)
-    cold = training.fit(ex, common.FTRL_BASELINE, occurrences=occ)
+    cold = training.fit(ex, common.FTRL_BASELINE, blocks=blocks)
     warm = training.fit(ex, common.FTRL_BASELINE, common.ftrl_line(spark, data_dir),
-                        iterations=1, occurrences=occ)
+                        iterations=1, blocks=blocks)
     parts = []
     for name, fitted in (("cold", cold), ("warm", warm)):
         loss = holdout_scores(fitted.model, ho).agg(
@@ -251,7 +252,7 @@ def warm_start_vs_cold_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(name).alias("start"), F.lit(fitted.rows).cast("bigint").alias("model_rows"),
             "holdout_loss",
         ))
-    occ.unpersist()  # what is returned only reads the fits' checkpoints
+    blocks.release()  # what is returned only reads what the passes wrote
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from catlogit.functions.rules import Adadelta, Ftrl
 from catlogit.operators import scoring, training
+from catlogit.operators.blocks import Blocks
 from catlogit.operators.passes import Setting
 from catlogit.plans import common, jobs
 from catlogit.plans import training as plans
@@ -38,6 +39,22 @@ def test_shared_passes_equal_separate_fits(spark, small_dir, broadcast_rows):
             (r.iteration, pytest.approx(r.loss, rel=1e-9)) for r in alone.history.orderBy("iteration").collect()]
 
 
+def test_fits_of_large_models_share_their_passes(spark, small_dir, monkeypatch):
+    ex = common.examples(spark, small_dir, None, None)
+    settings = [Setting(Ftrl(l2=l2, threshold=1e-9, iterations=2)) for l2 in (1.0, 2.0)]
+    alone = [training.fit(ex, setting.rule, broadcast=True).model for setting in settings]
+    monkeypatch.setattr(training, "fit", None)  # would be a fit for each setting
+    spark.conf.set(scoring.BROADCAST_ROWS_CONF, "10")
+    try:
+        fitted = training.fit_many(ex, settings)
+        losses = scoring.losses_of_many(ex, [f.model for f in fitted])
+    finally:
+        spark.conf.unset(scoring.BROADCAST_ROWS_CONF)
+    for one, found, loss in zip(alone, fitted, losses):
+        _same(found.model, one)
+        assert loss == tuple(pytest.approx(v, rel=1e-9) for v in scoring.mean_log_loss(scoring.score_rows(ex, one, ["label"])).first())
+
+
 def test_losses_of_many_models(spark, small_dir):
     ex = common.examples(spark, small_dir, None, None, "event_id")
     models = [common.ftrl_line(spark, small_dir), common.adadelta_line(spark, small_dir)]
@@ -64,6 +81,23 @@ def test_a_single_pass_only_moves_averages_per_token(spark, small_dir):
     assert plan.count("Exchange hashpartitioning") == 1 and "RoundRobin" not in plan and "Window" not in plan
 
 
+def test_large_models_are_not_broadcast_for_each_day(spark, small_dir, monkeypatch):
+    ex = common.examples(spark, small_dir, "2026-05-04", "2026-05-11")
+    model = common.ftrl_line(spark, small_dir)
+    small = training.step(ex, model, common.FTRL_BASELINE)
+    monkeypatch.setattr(training, "STEP_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(training, "single_pass", None)
+    _same(training.step(ex, model, common.FTRL_BASELINE), small)
+
+
+def test_blocks_score_like_lookups_in_the_row(spark, small_dir):
+    ex, model = common.examples(spark, small_dir, "2026-05-04", "2026-05-06"), common.ftrl_line(spark, small_dir)
+    found = Blocks(ex).scored(model.select("feature", F.array("weight").alias("state")))
+    one = scoring.score_rows(ex, model, ["label"]).select("label", "probability")
+    for a, b in zip(sorted(map(tuple, found.collect())), sorted(map(tuple, one.collect())), strict=True):
+        assert a == pytest.approx(b, rel=1e-9)
+
+
 def test_every_valid_run_has_a_full_history(spark, small_dir, tmp_path):
     runs = "run_id IN (90210031, 90210034, 90210040, 90210043)"  # the third trains two passes, the last is invalid
     common.run_configs(spark, small_dir).where(runs).write.parquet(str(tmp_path / "run_configs.parquet"))
