@@ -27,7 +27,7 @@ def add_day_to_dictionary(log: DataFrame, day: dt.date, path: str) -> None:
     start = (known.agg(F.max("token_id")).first()[0] or 0) + 1
     rows = impressions.encoded(log.where(impressions.in_window("ingest_time", day, day + dt.timedelta(days=1))))
     # The dictionary grows with the log and is read once for each day, too much to broadcast.
-    new = rows.select(F.explode("tokens").alias("feature")).distinct().join(known.hint("merge"), "feature", "left_anti")
+    new = rows.select(F.explode("tokens").alias("feature")).distinct().join(known.hint("shuffle_hash"), "feature", "left_anti")
     new.select("feature", (F.monotonically_increasing_id() + start).alias("token_id"), F.lit(day).alias("first_day")).write.mode("append").parquet(path)
 
 
