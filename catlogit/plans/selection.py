@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from catlogit.functions import logistic, state_text, times, tokens
 from catlogit.operators import evaluation, scoring, training
+from catlogit.operators.blocks import Blocks
 from catlogit.operators.passes import Setting
 from catlogit.plans import common
 from catlogit.plans.jobs import publish_fit
-from catlogit.session import new_run_dir
+from catlogit.session import new_run_dir, read_written
 from catlogit.sources import impressions, model_store, run_configs
 
 #: Validation losses this close to the best one, relative to it, count as equal.
@@ -171,18 +172,18 @@ def early_stopping_job(spark: SparkSession, data_dir: str, output_dir: Optional[
     Training ends once ``patience`` passes in a row have not improved on the validation week.
     """
     out = output_dir or new_run_dir(spark, "early-stopping")
-    validation = common.examples(spark, data_dir, *VALIDATION_SPAN).persist()
+    validation = Blocks(common.examples(spark, data_dir, *VALIDATION_SPAN))
     passes, best = [], {}
 
     def judge(i: int, model: DataFrame, _history: DataFrame) -> bool:
-        loss = scoring.losses_of_many(validation, [model])[0][1]
+        (_, loss), = validation.losses(model.select("feature", F.array("weight").alias("state")), [(None, ())])
         passes.append((i, model.count(), loss))
         if not best or loss is not None and loss < best["loss"] * (1 - LOSS_TIE):
             best.update(iteration=i, loss=loss, model=model)
         return i - best["iteration"] >= patience
 
     training.fit(common.examples(spark, data_dir, *FITTING_SPAN), common.ADADELTA_BASELINE, iterations=most_passes, on_pass=judge)
-    validation.unpersist()
+    validation.release()
     best["model"].write.parquet(f"{out}/model")
     return spark.createDataFrame([(*row, row[0] == best["iteration"]) for row in passes],
                                  "iteration int, model_rows bigint, validation_loss double, best boolean")
