@@ -150,19 +150,26 @@ def progressive_validation_job(spark: SparkSession, data_dir: str, output_dir: O
     out = output_dir or new_run_dir(spark, "progressive-validation")
     rule = common.FTRL_BASELINE.with_settings(iterations=1)
     log = impressions.trainable(common.impression_log(spark, data_dir))
-    days = [r[0] for r in log.select(times.day_of("event_time").alias("day")).distinct().orderBy("day").collect()]
+    # Split by day once, instead of reading the whole log for each day.
+    impressions.encoded(log, "label", times.day_of("event_time").alias("day")).write.partitionBy("day").parquet(f"{out}/examples")
+    by_day = read_written(spark, f"{out}/examples", "label double, tokens array<string>, day date")
+    days = [r[0] for r in by_day.select("day").distinct().orderBy("day").collect()]
     model, rows = training.empty_model(spark, rule), []
     for day in days:
-        examples = impressions.encoded(log.where(times.day_of("event_time") == F.lit(day)), "label")
-        judged = examples.where(F.col("label").isin(0.0, 1.0))
+        examples = by_day.where(F.col("day") == F.lit(day)).select("label", F.col("tokens").alias("tokens", metadata={"places": len(tokens.IMPRESSION_FIELDS) + 1}))
+        blocks = None if training.small_for_step(model) else Blocks(examples)
+        scored = scoring.score_rows(examples, model, ["label"], broadcast=True) if blocks is None else blocks.scored(model.select("feature", F.array("weight").alias("state")))
         path = f"{out}/predictions/day={day}"
-        scoring.score_rows(judged, model, ["label"]).select("label", "probability").write.parquet(path)
+        scored.where(F.col("label").isin(0.0, 1.0)).select("label", "probability").write.parquet(path)
         predictions = spark.read.parquet(path)
         loss = scoring.mean_log_loss(predictions).first()
         auc = evaluation.exact_auc(predictions.withColumn("probability", F.round("probability", 9))).first()["auc"]
         rows.append((day, loss["rows"], loss["loss"], auc))
-        training.step(examples, model, rule).write.parquet(f"{out}/models/day={day}")
+        after = training.step(examples, model, rule) if blocks is None else training.fit(examples, rule, model, iterations=1, blocks=blocks).model
+        after.write.parquet(f"{out}/models/day={day}")
         model = spark.read.parquet(f"{out}/models/day={day}")
+        if blocks is not None:
+            blocks.release()
     return spark.createDataFrame(rows, "day date, rows bigint, loss double, auc double")
 
 
