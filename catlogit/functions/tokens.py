@@ -38,17 +38,21 @@ def is_present(c) -> Column:
     return t.isNotNull() & (t != F.lit(""))
 
 
+def _tagged(k: int, c) -> Column:
+    return F.concat(F.lit(f"{k}#"), field_text(c))
+
+
 def place_tokens(*cols) -> list[Column]:
     """The ``k#v`` token of every field, NULL where it is missing."""
-    return [
-        F.when(is_present(c), F.concat(F.lit(f"{k}#"), field_text(c)))
-        for k, c in enumerate(cols, start=1)
-    ]
+    return [F.when(is_present(c), _tagged(k, c)) for k, c in enumerate(cols, start=1)]
 
 
 def field_tokens(*cols) -> Column:
     """array<string> of ``k#v`` tokens for present fields, in order, then ``bias``."""
-    return F.array_append(F.array_compact(F.array(*place_tokens(*cols))), F.lit(BIAS))
+    # Joined from arrays of one or no token, which Spark compiles; array_compact is interpreted for each row.
+    none = F.array().cast("array<string>")
+    found = [F.when(is_present(c), F.array(_tagged(k, c))).otherwise(none) for k, c in enumerate(cols, start=1)]
+    return F.concat(*found, F.array(F.lit(BIAS)))
 
 
 def named_tokens(*cols) -> Column:

@@ -44,3 +44,10 @@ def test_token_position(spark):
     df = spark.createDataFrame([("1#a",), ("12#b#c",), ("bias",)], "feature string")
     assert [r[0] for r in df.select(tokens.token_position("feature")).collect()] == [1, 12, None]
     assert [r[0] for r in df.select(tokens.token_field("feature")).collect()] == ["1", "12", "bias"]
+
+
+def test_token_lists_are_compiled(spark):
+    """Functions over arrays with a lambda are interpreted for each row, which took most of the time of reading a log."""
+    rows = spark.createDataFrame([("x", None), ("", "y"), (None, "")], "a string, b string").select(tokens.named_tokens("a", "b"))
+    assert [r.tokens for r in rows.collect()] == [["1#x", "bias"], ["2#y", "bias"], ["bias"]]
+    assert "lambda" not in rows._jdf.queryExecution().optimizedPlan().toString()
