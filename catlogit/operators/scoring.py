@@ -170,17 +170,20 @@ def weighted_loss_expr(positive_weight: float = 1.0) -> Column:
 
 
 def losses_of_many(encoded: DataFrame, models: Sequence[DataFrame], rows: Optional[Sequence[Column]] = None,
-                   without: Optional[Sequence[Sequence[int]]] = None) -> list[tuple[int, Optional[float]]]:
+                   without: Optional[Sequence[Sequence[int]]] = None, blocks: Optional[Blocks] = None) -> list[tuple[int, Optional[float]]]:
     """Rows and mean log loss of every model, from one read of the examples.
 
     ``rows`` holds a condition for each model on the examples it is judged by, ``without`` the
     places of the token list that it ignores.  A token's weights in all models travel together.
+    ``blocks`` of the same examples, made with these conditions, spare reading them again.
     """
     conditions = rows or [F.lit(True)] * len(models)
     ignored = without or [()] * len(models)
     named = [m.select("feature", "weight", F.lit(s).alias("slot")) for s, m in enumerate(models)]
     table = reduce(DataFrame.unionByName, named).groupBy("feature").agg(
         F.array(*(F.coalesce(F.max(F.when(F.col("slot") == s, F.col("weight"))), F.lit(0.0)) for s in range(len(models)))).alias("state"))
+    if blocks is not None:
+        return blocks.losses(table, [(blocks.number(row), tuple(left_out)) for row, left_out in zip(rows or [None] * len(models), ignored)])
     places = row_lookup.place_count(encoded) if should_broadcast(table, slots=len(models)) else None
     if places is None:
         blocks = Blocks(encoded, conditions)

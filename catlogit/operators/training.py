@@ -339,24 +339,26 @@ def _loss_row(means: DataFrame, slot: int, iteration: int) -> DataFrame:
     return means.agg(loss.alias("loss")).select(F.lit(iteration).cast("int").alias("iteration"), "loss")
 
 
-def fit_many(encoded: DataFrame, settings: Sequence[Setting], num_partitions: Optional[int] = None) -> list[FitResult]:
+def fit_many(encoded: DataFrame, settings: Sequence[Setting], num_partitions: Optional[int] = None,
+             blocks: Optional[Blocks] = None) -> list[FitResult]:
     """Fit every setting over the same examples; the passes are shared.
 
     Equal to a ``fit`` for each setting, over the examples that meet its ``rows`` and without
     the tokens at the places ``without``.  Settings may differ in rule and in number of passes.
+    ``blocks`` of the same examples, made with the settings' ``rows``, may be shared with other
+    fits and with ``scoring.losses_of_many``; the caller then releases them.
     """
     checkpoint_root(encoded.sparkSession)
-    rows = [setting.rows for setting in settings if setting.rows is not None]
-    numbers = iter(range(len(rows)))
-    conditions = [None if setting.rows is None else next(numbers) for setting in settings]
-    blocks = Blocks(encoded, rows, num_partitions)
+    shared = blocks or Blocks(encoded, [setting.rows for setting in settings if setting.rows is not None], num_partitions)
+    conditions = [shared.number(setting.rows) for setting in settings]
     try:
         found = []
         for k in range(0, len(settings), SETTINGS_AT_ONCE):
-            found += _fit_together(blocks, settings[k : k + SETTINGS_AT_ONCE], conditions[k : k + SETTINGS_AT_ONCE])
+            found += _fit_together(shared, settings[k : k + SETTINGS_AT_ONCE], conditions[k : k + SETTINGS_AT_ONCE])
         return found
     finally:
-        blocks.release()
+        if blocks is None:
+            shared.release()
 
 
 def _fit_together(blocks: Blocks, settings: Sequence[Setting], conditions: Sequence[Optional[int]]) -> list[FitResult]:

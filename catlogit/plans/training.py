@@ -172,12 +172,17 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validated_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold cross-validated FTRL log loss; folds by event id, so repeats share a fold.
 
-    All folds are trained in the same passes and judged in one more read of the log.
+    All folds are trained in the same passes and judged together, over the same blocks of examples.
     """
     ex = _all_examples(spark, data_dir, "event_id")
     fold = F.pmod(F.col("event_id"), F.lit(FOLDS))
-    fitted = training.fit_many(ex, [Setting(common.FTRL_BASELINE, fold != f) for f in range(FOLDS)])
-    losses = scoring.losses_of_many(ex, [f.model for f in fitted], [fold == f for f in range(FOLDS)])
+    others, own = [fold != f for f in range(FOLDS)], [fold == f for f in range(FOLDS)]
+    blocks = Blocks(ex, [*others, *own])
+    try:
+        fitted = training.fit_many(ex, [Setting(common.FTRL_BASELINE, rows) for rows in others], blocks=blocks)
+        losses = scoring.losses_of_many(ex, [f.model for f in fitted], own, blocks=blocks)
+    finally:
+        blocks.release()
     return spark.createDataFrame([(f, *found) for f, found in enumerate(losses)], "fold int, rows bigint, loss double")
 
 

@@ -121,6 +121,27 @@ def test_folds_are_judged_by_models_of_the_others(spark, small_dir):
     assert (found[2].rows, found[2].loss) == (one["rows"], pytest.approx(one["loss"], rel=1e-9)) and len(found) == 5
 
 
+@pytest.fixture
+def prepared(monkeypatch):
+    """Grows by one whenever examples are grouped into blocks."""
+    made, make = [], Blocks.__init__
+    monkeypatch.setattr(Blocks, "__init__", lambda self, *args, **more: made.append(1) or make(self, *args, **more))
+    return made
+
+
+def test_folds_are_fitted_and_judged_over_the_same_blocks(spark, tmp_path, prepared):
+    # Impressions made up for this test.
+    spark.range(60).selectExpr("id AS event_id", "TIMESTAMP_NTZ '2026-05-04 10:00:00' AS event_time", "'i' || id % 7 AS item", "'g' || id % 2 AS item_group",
+                               "'b' AS brand", "0 AS flag_a", "1 AS flag_b", "CAST(NULL AS INT) AS flag_c", "CAST(id % 3 = 0 AS DOUBLE) AS label",
+                               ).write.parquet(str(tmp_path / "impression_log.parquet"))
+    spark.conf.set(scoring.BROADCAST_ROWS_CONF, "10")  # models of a large log
+    try:
+        rows = plans.cross_validated_loss(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset(scoring.BROADCAST_ROWS_CONF)
+    assert [r.rows for r in rows] == [12] * 5 and all(0 < r.loss < 1 for r in rows) and len(prepared) == 1
+
+
 def test_sweeps_equal_separate_fits(spark, small_dir):
     window = common.training_window(spark, small_dir)
     fit = lambda rule, **changes: training.fit(window, rule.with_settings(**changes))
