@@ -39,11 +39,13 @@ def _positional(spark, data_dir, start: str, end: str, *more) -> DataFrame:
 
 
 def _validation_losses(examples: DataFrame, fitted: list, without=None) -> list[Optional[float]]:
-    """Mean loss of each fitted model, some models to a read of the examples."""
-    losses = []
+    """Mean loss of each fitted model, some models at once; what needs several turns prepares the examples only once."""
+    losses, blocks = [], Blocks(examples) if len(fitted) > training.SETTINGS_AT_ONCE else None
     for k in range(0, len(fitted), training.SETTINGS_AT_ONCE):
         part = slice(k, k + training.SETTINGS_AT_ONCE)
-        losses += [loss for _, loss in scoring.losses_of_many(examples, [f.model for f in fitted[part]], without=without and without[part])]
+        losses += [loss for _, loss in scoring.losses_of_many(examples, [f.model for f in fitted[part]], without=without and without[part], blocks=blocks)]
+    if blocks is not None:
+        blocks.release()
     return losses
 
 

@@ -1,5 +1,7 @@
 """Fits that share passes, and lookups within the row, against separate fits and the plans they run as."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from catlogit.functions.rules import Adadelta, Ftrl
 from catlogit.operators import scoring, training
 from catlogit.operators.blocks import Blocks
 from catlogit.operators.passes import Setting
-from catlogit.plans import common, jobs
+from catlogit.plans import common, jobs, selection
 from catlogit.plans import training as plans
 from catlogit.sources import run_configs
 
@@ -142,6 +144,18 @@ def test_folds_are_fitted_and_judged_over_the_same_blocks(spark, tmp_path, prepa
     assert [r.rows for r in rows] == [12] * 5 and all(0 < r.loss < 1 for r in rows) and len(prepared) == 1
 
 
+def test_many_models_are_judged_over_the_same_blocks(spark, prepared):
+    ex = spark.createDataFrame([(1.0, ["1#a", "bias"]), (0.0, ["1#b", "bias"])], "label double, tokens array<string>")
+    models = [training.FitResult(spark.createDataFrame([("1#a", float(k)), ("bias", 0.5)], "feature string, weight double"), None) for k in range(9)]
+    spark.conf.set(scoring.BROADCAST_ROWS_CONF, "10")
+    try:
+        losses = selection._validation_losses(ex, models)
+    finally:
+        spark.conf.unset(scoring.BROADCAST_ROWS_CONF)
+    assert losses == pytest.approx([(math.log1p(math.exp(-k - 0.5)) + math.log1p(math.exp(0.5))) / 2 for k in range(9)])
+    assert len(prepared) == 1
+
+
 def test_sweeps_equal_separate_fits(spark, small_dir):
     window = common.training_window(spark, small_dir)
     fit = lambda rule, **changes: training.fit(window, rule.with_settings(**changes))
