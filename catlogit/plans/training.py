@@ -245,20 +245,16 @@ def warm_start_vs_cold_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final-week loss of a cold 5-pass fit and of one pass continuing the saved model."""
     ex = common.training_window(spark, data_dir)
     blocks = Blocks(ex)
-    ho = common.holdout(spark, data_dir)
-    cold = training.fit(ex, common.FTRL_BASELINE, blocks=blocks)
-    warm = training.fit(ex, common.FTRL_BASELINE, common.ftrl_line(spark, data_dir),
-                        iterations=1, blocks=blocks)
-    parts = []
-    for name, fitted in (("cold", cold), ("warm", warm)):
-        loss = holdout_scores(fitted.model, ho).agg(
-            F.avg(scoring.weighted_loss_expr()).alias("holdout_loss"))
-        parts.append(loss.select(
-            F.lit(name).alias("start"), F.lit(fitted.rows).cast("bigint").alias("model_rows"),
-            "holdout_loss",
-        ))
-    blocks.release()  # what is returned only reads what the passes wrote
-    return reduce(DataFrame.unionByName, parts)
+    try:
+        cold = training.fit(ex, common.FTRL_BASELINE, blocks=blocks)
+        warm = training.fit(ex, common.FTRL_BASELINE, common.ftrl_line(spark, data_dir),
+                            iterations=1, blocks=blocks)
+    finally:
+        blocks.release()
+    # Both models travel as one table, whose size decides whether it is broadcast.
+    losses = scoring.losses_of_many(common.holdout(spark, data_dir), [cold.model, warm.model])
+    rows = [(name, fitted.rows, loss) for name, fitted, (_, loss) in zip(("cold", "warm"), (cold, warm), losses)]
+    return spark.createDataFrame(rows, "start string, model_rows bigint, holdout_loss double")
 
 
 # ---------------------------------------------------------------------------

@@ -156,6 +156,11 @@ def test_many_models_are_judged_over_the_same_blocks(spark, prepared):
     assert len(prepared) == 1
 
 
+def test_warm_and_cold_models_are_judged_together(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(scoring, "score_rows", None)  # would send each model on its own
+    assert [r.start for r in plans.warm_start_vs_cold_holdout(spark, small_dir).collect()] == ["cold", "warm"]
+
+
 def test_sweeps_equal_separate_fits(spark, small_dir):
     window = common.training_window(spark, small_dir)
     fit = lambda rule, **changes: training.fit(window, rule.with_settings(**changes))
