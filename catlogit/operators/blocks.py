@@ -15,6 +15,8 @@ Spark's driver.  Several settings share a pass; each has its slot in the numbers
 
 from __future__ import annotations
 
+from copy import copy
+from itertools import accumulate
 from typing import Optional, Sequence
 
 import numpy as np
@@ -107,32 +109,43 @@ class _Examples:
 class Blocks:
     """Encoded examples (``label, tokens``) in blocks, kept in memory and on disk.
 
-    ``rows`` are conditions on the examples' columns; passes name them by number.
+    ``rows`` are conditions on the examples' columns; passes name them by number.  ``part`` numbers
+    examples from 0 to below ``parts``: those of different parts share no block, so that passes can go
+    over one part alone, see ``of_part``.  ``sizes`` counts the examples of each.
     """
 
-    def __init__(self, encoded: DataFrame, rows: Sequence[Column] = (), num_partitions: Optional[int] = None):
+    def __init__(self, encoded: DataFrame, rows: Sequence[Column] = (), num_partitions: Optional[int] = None,
+                 part: Optional[Column] = None, parts: int = 1):
         spark = encoded.sparkSession
-        n = num_partitions or default_partitions(spark)
         self.rows, self.conditions = rows, len(rows)
         used = F.array(*(F.coalesce(r, F.lit(False)) for r in rows)) if rows else F.array_repeat(F.lit(True), 0)
         places = min(encoded.schema["tokens"].metadata.get("places", FIRST_PLACES), FIRST_PLACES)
-        total = encoded.count()
-        blocks = max(total // BLOCK_EXAMPLES + 1, spark.sparkContext.defaultParallelism)
-        most = total // blocks + 1
-        share = min(1.0, max(LAYOUT_EXAMPLES, LAYOUT_BLOCK_EXAMPLES * blocks) / max(total, 1))
-        some = (encoded.sample(share, seed=0) if share < 1 else encoded).select("tokens").persist(StorageLevel.MEMORY_AND_DISK)
+        part = (F.lit(0) if part is None else part.cast("int")).alias("part")
+        found = {0: encoded.count()} if parts == 1 else dict(encoded.groupBy(part).count().collect())
+        self.sizes = [found.get(k, 0) for k in range(parts)]
+        blocks = [max(size // BLOCK_EXAMPLES + 1, spark.sparkContext.defaultParallelism) for size in self.sizes]
+        self.first = [0, *accumulate(blocks)]
+        # A pass over one part has no work for more tasks than that part has blocks.
+        n = min(num_partitions or default_partitions(spark), max(blocks))
+
+        def of_its_part(values: Sequence[int]) -> Column:
+            return F.get(F.array(*map(F.lit, values)), F.col("part"))
+
+        most = of_its_part([size // count + 1 for size, count in zip(self.sizes, blocks)])
+        share = min(1.0, max(LAYOUT_EXAMPLES, LAYOUT_BLOCK_EXAMPLES * sum(blocks)) / max(sum(self.sizes), 1))
+        some = (encoded.sample(share, seed=0) if share < 1 else encoded).select("tokens", part).persist(StorageLevel.MEMORY_AND_DISK)
         kinds = some.agg(*(F.approx_count_distinct(F.get("tokens", F.lit(i))) for i in range(places))).first()
         # Among similarly varied fields the first: later ones may combine it with others.
         home = next(i for i, k in enumerate(kinds) if 2 * k >= max(kinds))
         token = F.coalesce(F.get("tokens", F.lit(home)), F.lit("")).alias("home")
-        examples = encoded.select("label", "tokens", used.alias("used"), token)
+        examples = encoded.select("label", "tokens", used.alias("used"), part, token)
         # Examples of a token that would overfill a block are spread; there are fewer such tokens than blocks.
-        counts = some.groupBy(token).agg((F.count(F.lit(1)) / share).alias("count")).where(F.col("count") > most)
-        often = spark.createDataFrame(counts.select("home", F.ceil(F.col("count") / most).alias("parts")).toArrow())
+        counts = some.groupBy("part", token).agg((F.count(F.lit(1)) / share).alias("count")).where(F.col("count") > most)
+        often = spark.createDataFrame(counts.select("part", "home", F.ceil(F.col("count") / most).alias("pieces")).toArrow())
         some.unpersist()
-        part = F.pmod(F.monotonically_increasing_id(), F.coalesce("parts", F.lit(1)))
-        placed = examples.join(F.broadcast(often), "home", "left").select(
-            F.pmod(F.xxhash64("home", part), F.lit(blocks)).alias("block"), "label", "tokens", "used")
+        piece = F.pmod(F.monotonically_increasing_id(), F.coalesce("pieces", F.lit(1)))
+        placed = examples.join(F.broadcast(often), ["part", "home"], "left").select(
+            (of_its_part(self.first[:-1]) + F.pmod(F.xxhash64("home", piece), of_its_part(blocks))).alias("block"), "label", "tokens", "used")
         self.examples = (placed.groupBy("block").applyInArrow(_as_block, _BLOCK_SCHEMA)
                          .repartition(n, "block").sortWithinPartitions("block").persist(StorageLevel.MEMORY_AND_DISK))
         self.pairs = (self.examples.select(F.col("block").alias("owner"), F.posexplode("vocabulary").alias("code", "feature"))
@@ -142,6 +155,13 @@ class Blocks:
         """The number of one of ``rows``; None stands for all examples."""
         return None if condition is None else next(k for k, row in enumerate(self.rows) if row is condition)
 
+    def of_part(self, part: int) -> Blocks:
+        """The blocks of one part; they are released with all others."""
+        chosen, (start, end) = copy(self), self.first[part : part + 2]
+        chosen.examples = self.examples.where(F.col("block").between(start, end - 1))
+        chosen.pairs = self.pairs.where(F.col("owner").between(start, end - 1))
+        return chosen
+
     def release(self) -> None:
         self.pairs.unpersist()
         self.examples.unpersist()

@@ -465,6 +465,11 @@ def small_for_step(model: DataFrame) -> bool:
     return scoring.should_broadcast(model, most=STEP_BROADCAST_ROWS)
 
 
+def step_in_blocks(blocks: Blocks, model: DataFrame, rule) -> DataFrame:
+    """``step`` over blocks of examples: one query, to be written by the caller, that broadcasts no model."""
+    return slot_model(blocks.run([(rule, None, (), False)], as_state(model, rule)), 0, rule)
+
+
 def step(encoded: DataFrame, model: DataFrame, rule, admission: Optional[Admission] = None) -> DataFrame:
     """One pass from ``model``; features absent from the examples are dropped.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from catlogit.functions import logistic, state_text, times, tokens
 from catlogit.ml import CategoricalLogitModel, FtrlClassifier
 from catlogit.operators import scoring, training
+from catlogit.operators.blocks import Blocks
 from catlogit.operators.passes import Setting
 from catlogit.plans import common
 from catlogit.sources import impressions, model_store, packed_lines, requests, run_configs
@@ -239,17 +240,20 @@ def daily_incremental_ftrl_job(spark: SparkSession, data_dir: str,
     """One FTRL pass per event day in date order, each from the previous day's model.
 
     Each day's model is written as a dated version under ``models/day=...``;
-    the next day starts from that written table.
+    the next day starts from that written table.  The log is read and grouped by day once.
     """
     out = _out(spark, "daily-ftrl", output_dir)
     rule = common.FTRL_BASELINE.with_settings(iterations=1)
-    model = training.empty_model(spark, rule)
-    for day in _days(common.LOG_START, common.LOG_END):
-        ex = common.examples(spark, data_dir, day.isoformat(), (day + DAY).isoformat())
-        nxt = training.step(ex, model, rule)
-        path = f"{out}/models/day={day.isoformat()}"
-        nxt.write.parquet(path)
-        model = spark.read.parquet(path)
+    model, days = training.empty_model(spark, rule), list(_days(common.LOG_START, common.LOG_END))
+    ex = common.examples(spark, data_dir, common.LOG_START, common.LOG_END, "event_time")
+    blocks = Blocks(ex, part=F.date_diff(times.day_of("event_time"), F.lit(days[0])), parts=len(days))
+    try:
+        for k, day in enumerate(days):
+            path = f"{out}/models/day={day.isoformat()}"
+            training.step_in_blocks(blocks.of_part(k), model, rule).write.parquet(path)
+            model = spark.read.parquet(path)
+    finally:
+        blocks.release()
     return model
 
 

@@ -12,6 +12,7 @@ from catlogit.operators.passes import Setting
 from catlogit.plans import common, jobs, selection
 from catlogit.plans import training as plans
 from catlogit.sources import run_configs
+from catlogit.streaming import jobs as streams
 
 
 def _model(frame):
@@ -131,11 +132,15 @@ def prepared(monkeypatch):
     return made
 
 
-def test_folds_are_fitted_and_judged_over_the_same_blocks(spark, tmp_path, prepared):
-    # Impressions made up for this test.
-    spark.range(60).selectExpr("id AS event_id", "TIMESTAMP_NTZ '2026-05-04 10:00:00' AS event_time", "'i' || id % 7 AS item", "'g' || id % 2 AS item_group",
+def _made_up_log(spark, folder, time="TIMESTAMP_NTZ '2026-05-04 10:00:00'"):
+    """Impressions made up for these tests."""
+    spark.range(60).selectExpr("id AS event_id", f"{time} AS event_time", "'i' || id % 7 AS item", "'g' || id % 2 AS item_group",
                                "'b' AS brand", "0 AS flag_a", "1 AS flag_b", "CAST(NULL AS INT) AS flag_c", "CAST(id % 3 = 0 AS DOUBLE) AS label",
-                               ).write.parquet(str(tmp_path / "impression_log.parquet"))
+                               ).write.parquet(str(folder / "impression_log.parquet"))
+
+
+def test_folds_are_fitted_and_judged_over_the_same_blocks(spark, tmp_path, prepared):
+    _made_up_log(spark, tmp_path)
     spark.conf.set(scoring.BROADCAST_ROWS_CONF, "10")  # models of a large log
     try:
         rows = plans.cross_validated_loss(spark, str(tmp_path)).collect()
@@ -144,6 +149,27 @@ def test_folds_are_fitted_and_judged_over_the_same_blocks(spark, tmp_path, prepa
     assert [r.rows for r in rows] == [12] * 5 and all(0 < r.loss < 1 for r in rows) and len(prepared) == 1
 
 
+#: Times on the first, second and fourth day of the log; the third has none.
+SOME_DAYS = "CAST(date_add(DATE '2026-05-04', element_at(array(0, 1, 3), CAST(id % 3 AS INT) + 1)) AS TIMESTAMP_NTZ)"
+
+
+def _day_by_day(spark, folder, days):
+    model = training.empty_model(spark, common.FTRL_BASELINE)
+    for day in range(4, 4 + days):
+        model = training.step(common.examples(spark, str(folder), f"2026-05-{day:02}", f"2026-05-{day + 1:02}"), model, common.FTRL_BASELINE).checkpoint()
+    return model
+
+
+def test_daily_training_groups_the_log_once_and_broadcasts_no_model(spark, tmp_path, prepared, monkeypatch):
+    _made_up_log(spark, tmp_path, SOME_DAYS)
+    monkeypatch.setattr(common, "LOG_END", "2026-05-08 00:00:00")
+    alone = _day_by_day(spark, tmp_path, 4)
+    monkeypatch.setattr(training, "single_pass", None)  # would broadcast each day's model
+    prepared.clear()
+    _same(jobs.daily_incremental_ftrl_job(spark, str(tmp_path), str(tmp_path / "out")), alone)
+    assert len(prepared) == 1 and spark.read.parquet(str(tmp_path / "out/models/day=2026-05-06")).isEmpty()
+
+
 def test_many_models_are_judged_over_the_same_blocks(spark, prepared):
     ex = spark.createDataFrame([(1.0, ["1#a", "bias"]), (0.0, ["1#b", "bias"])], "label double, tokens array<string>")
     models = [training.FitResult(spark.createDataFrame([("1#a", float(k)), ("bias", 0.5)], "feature string, weight double"), None) for k in range(9)]
