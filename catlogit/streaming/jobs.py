@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from catlogit.functions import logistic, times, tokens
 from catlogit.operators import scoring, training
+from catlogit.operators.blocks import Blocks
 from catlogit.plans import common
 from catlogit.session import new_run_dir, read_written
 from catlogit.sources import impressions, requests
@@ -201,13 +202,18 @@ def _train_days(spark: SparkSession, out: str, days: list[dt.date], outdated: li
     rule = common.FTRL_BASELINE.with_settings(iterations=1)
     # Models of later days are outdated too; if training stops on the way, it starts again here.
     _note_progress(spark, out, {day: -1 for day in outdated})
-    for day in outdated:
-        at = days.index(day)
-        model = (spark.read.parquet(f"{out}/models/day={days[at - 1].isoformat()}") if at
-                 else training.empty_model(spark, rule))
-        staged = spark.read.parquet(f"{out}/staging").where(F.col("day") == F.lit(day)).select("label", "tokens")
-        training.step(staged, model, rule).write.mode("overwrite").parquet(f"{out}/models/day={day.isoformat()}")
-        _note_progress(spark, out, {day: staged.count()})
+    staged = read_written(spark, f"{out}/staging", "label double, tokens array<string>, day date")
+    part = F.date_diff("day", F.lit(outdated[0]))
+    blocks = Blocks(staged.where(part.between(0, len(outdated) - 1)), part=part, parts=len(outdated))
+    try:
+        for k, day in enumerate(outdated):
+            at = days.index(day)
+            model = (spark.read.parquet(f"{out}/models/day={days[at - 1].isoformat()}") if at
+                     else training.empty_model(spark, rule))
+            training.step_in_blocks(blocks.of_part(k), model, rule).write.mode("overwrite").parquet(f"{out}/models/day={day.isoformat()}")
+            _note_progress(spark, out, {day: blocks.sizes[k]})
+    finally:
+        blocks.release()
 
 
 def streaming_incremental_ftrl(spark: SparkSession, data_dir: str,

@@ -170,6 +170,15 @@ def test_daily_training_groups_the_log_once_and_broadcasts_no_model(spark, tmp_p
     assert len(prepared) == 1 and spark.read.parquet(str(tmp_path / "out/models/day=2026-05-06")).isEmpty()
 
 
+def test_streamed_days_are_grouped_once_and_broadcast_no_model(spark, tmp_path, prepared, monkeypatch):
+    _made_up_log(spark, tmp_path, SOME_DAYS)
+    alone = _day_by_day(spark, tmp_path, 4)
+    monkeypatch.setattr(training, "single_pass", None)
+    prepared.clear()
+    _same(streams.streaming_incremental_ftrl(spark, str(tmp_path), str(tmp_path / "out"), last_day="2026-05-07"), alone)
+    assert len(prepared) == 1
+
+
 def test_many_models_are_judged_over_the_same_blocks(spark, prepared):
     ex = spark.createDataFrame([(1.0, ["1#a", "bias"]), (0.0, ["1#b", "bias"])], "label double, tokens array<string>")
     models = [training.FitResult(spark.createDataFrame([("1#a", float(k)), ("bias", 0.5)], "feature string, weight double"), None) for k in range(9)]
