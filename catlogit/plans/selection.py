@@ -134,9 +134,11 @@ def group_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
     group = F.coalesce("item_group", F.lit(""))
     # The group's length in front tells where its text ends, whatever it holds.
     prefix = F.concat(F.length(group).cast("string"), F.lit(" "), group)
-    grouped = common.examples(spark, data_dir, None, None, "item_group").select(
-        "label", F.transform("tokens", lambda t: F.concat(prefix, t)).alias("tokens"))
-    model = training.fit(grouped, common.FTRL_BASELINE).model
+    # Tokens keep their field's place, NULL if missing: Spark compiles that, but not a function over lists.
+    places = [F.concat(prefix, token) for token in (*tokens.place_tokens(*tokens.IMPRESSION_FIELDS), F.lit(tokens.BIAS))]
+    grouped = impressions.trainable(common.impression_log(spark, data_dir)).select(
+        "label", F.array(*places).alias("tokens", metadata={"places": len(places)}))
+    model = training.fit_many(grouped, [Setting(common.FTRL_BASELINE)])[0].model
     digits = F.substring_index("feature", " ", 1)
     start, size = F.length(digits) + 2, digits.cast("int")
     return model.select(F.when(size > 0, F.substring("feature", start, size)).alias("item_group"),

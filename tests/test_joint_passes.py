@@ -179,6 +179,15 @@ def test_streamed_days_are_grouped_once_and_broadcast_no_model(spark, tmp_path,
     assert len(prepared) == 1
 
 
+def test_tokens_of_group_models_are_compiled(spark, tmp_path, monkeypatch):
+    _made_up_log(spark, tmp_path)
+    plans_seen, make = [], Blocks.__init__
+    monkeypatch.setattr(Blocks, "__init__", lambda self, encoded, *args, **more: plans_seen.append(
+        encoded._jdf.queryExecution().optimizedPlan().toString()) or make(self, encoded, *args, **more))
+    assert {r.item_group for r in selection.group_models_job(spark, str(tmp_path)).collect()} == {"g0", "g1"}
+    assert len(plans_seen) == 1 and "lambda" not in plans_seen[0]
+
+
 def test_many_models_are_judged_over_the_same_blocks(spark, prepared):
     ex = spark.createDataFrame([(1.0, ["1#a", "bias"]), (0.0, ["1#b", "bias"])], "label double, tokens array<string>")
     models = [training.FitResult(spark.createDataFrame([("1#a", float(k)), ("bias", 0.5)], "feature string, weight double"), None) for k in range(9)]
