@@ -218,16 +218,23 @@ class Blocks:
                   for s, slot in enumerate(slots) if slot[3]]
         return sums.select("feature", *means)
 
-    def scored(self, state: DataFrame) -> DataFrame:
-        """``label, probability`` of every example under one model, given as ``feature, state`` with one weight each."""
+    def scored(self, state: DataFrame, models: int = 1) -> DataFrame:
+        """``label, probability`` of every example under one model, given as ``feature, state`` with one weight each.
+
+        With several models a token's state holds its weight in each, and their probabilities are named
+        ``probability0``, ``probability1`` ...
+        """
+        names = ["probability"] if models == 1 else [f"probability{m}" for m in range(models)]
+        conditions = self.conditions
 
         def work(block: pa.Table, model: pa.Table) -> pa.Table:
-            examples = _Examples(block, 0)
+            examples = _Examples(block, conditions)
+            pieces = examples.of(None, ())[1]
             with np.errstate(over="ignore"):
-                margin = examples.per_row(examples.states(model, 1)[0], examples.of(None, ())[1])
-                return pa.table({"label": examples.labels, "probability": logistic.sigmoid(margin, Arrays)})
+                found = [logistic.sigmoid(examples.per_row(weights, pieces), Arrays) for weights in examples.states(model, models)]
+            return pa.table([examples.labels, *found], ["label", *names])
 
-        return self._with_states(state, work, "label double, probability double")
+        return self._with_states(state, work, "label double, " + ", ".join(f"{name} double" for name in names))
 
     def losses(self, models: DataFrame, slots: Sequence[tuple]) -> list[tuple[int, Optional[float]]]:
         """Rows and mean log loss of each slot ``(condition, without)``; ``models`` has its weights in ``state``."""

@@ -169,6 +169,13 @@ def weighted_loss_expr(positive_weight: float = 1.0) -> Column:
     return logistic.row_log_loss("label", "probability", positive_weight)
 
 
+def weights_of_many(models: Sequence[DataFrame]) -> DataFrame:
+    """``feature, state``: a token's weight in every model, 0 where one lacks it."""
+    named = [m.select("feature", "weight", F.lit(s).alias("slot")) for s, m in enumerate(models)]
+    return reduce(DataFrame.unionByName, named).groupBy("feature").agg(
+        F.array(*(F.coalesce(F.max(F.when(F.col("slot") == s, F.col("weight"))), F.lit(0.0)) for s in range(len(models)))).alias("state"))
+
+
 def losses_of_many(encoded: DataFrame, models: Sequence[DataFrame], rows: Optional[Sequence[Column]] = None,
                    without: Optional[Sequence[Sequence[int]]] = None, blocks: Optional[Blocks] = None) -> list[tuple[int, Optional[float]]]:
     """Rows and mean log loss of every model, from one read of the examples.
@@ -179,9 +186,7 @@ def losses_of_many(encoded: DataFrame, models: Sequence[DataFrame], rows: Option
     """
     conditions = rows or [F.lit(True)] * len(models)
     ignored = without or [()] * len(models)
-    named = [m.select("feature", "weight", F.lit(s).alias("slot")) for s, m in enumerate(models)]
-    table = reduce(DataFrame.unionByName, named).groupBy("feature").agg(
-        F.array(*(F.coalesce(F.max(F.when(F.col("slot") == s, F.col("weight"))), F.lit(0.0)) for s in range(len(models)))).alias("state"))
+    table = weights_of_many(models)
     if blocks is not None:
         return blocks.losses(table, [(blocks.number(row), tuple(left_out)) for row, left_out in zip(rows or [None] * len(models), ignored)])
     places = row_lookup.place_count(encoded) if should_broadcast(table, slots=len(models)) else None

@@ -12,7 +12,7 @@ from catlogit.operators import evaluation, scoring, training
 from catlogit.operators.blocks import Blocks
 from catlogit.operators.passes import Setting
 from catlogit.plans import common
-from catlogit.session import new_run_dir
+from catlogit.session import new_run_dir, written
 from catlogit.sources import packed_lines, run_configs
 
 POSITIVE_WEIGHTS = (1.0, 2.0, 4.0)
@@ -214,9 +214,8 @@ def packed_holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _holdout_report(model: DataFrame, ho: DataFrame) -> DataFrame:
-    """``holdout_loss`` and exact ``holdout_auc`` of a model on holdout rows."""
-    scored = holdout_scores(model, ho)
+def _holdout_report(scored: DataFrame) -> DataFrame:
+    """``holdout_loss`` and exact ``holdout_auc`` of scored holdout rows."""
     loss = scored.agg(F.avg(scoring.weighted_loss_expr()).alias("holdout_loss"))
     auc = evaluation.exact_auc(scored).select(F.col("auc").alias("holdout_auc"))
     return _side_by_side(loss, auc)
@@ -228,12 +227,20 @@ def _side_by_side(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def ftrl_vs_adadelta_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both rules at their baseline settings: model size, final-week loss and AUC."""
-    ho = common.holdout(spark, data_dir)
+    """Both rules at their baseline settings: model size, final-week loss and AUC.
+
+    Both models score the final week in one pass over blocks of examples, so no task holds a model.
+    """
     rules = (common.FTRL_BASELINE, common.ADADELTA_BASELINE)
+    both = training.fit_many(common.training_window(spark, data_dir), [Setting(rule) for rule in rules])
+    blocks = Blocks(common.holdout(spark, data_dir))
+    try:
+        scored = written(blocks.scored(scoring.weights_of_many([f.model for f in both]), len(both)), "holdout-scores")
+    finally:
+        blocks.release()
     parts = []
-    for rule, fitted in zip(rules, training.fit_many(common.training_window(spark, data_dir), [Setting(rule) for rule in rules])):
-        report = _holdout_report(fitted.model, ho)
+    for s, (rule, fitted) in enumerate(zip(rules, both)):
+        report = _holdout_report(scored.select("label", F.col(f"probability{s}").alias("probability")))
         parts.append(report.select(
             F.lit(rule.name).alias("rule"), F.lit(fitted.rows).cast("bigint").alias("model_rows"),
             "holdout_loss", "holdout_auc",

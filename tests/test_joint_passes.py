@@ -188,6 +188,11 @@ def test_tokens_of_group_models_are_compiled(spark, tmp_path, monkeypatch):
     assert len(plans_seen) == 1 and "lambda" not in plans_seen[0]
 
 
+def test_rules_are_judged_together(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(scoring, "score_rows", None)  # would send each model to every task
+    assert {r.rule for r in plans.ftrl_vs_adadelta_holdout(spark, small_dir).collect()} == {"ftrl", "adadelta"}
+
+
 def test_many_models_are_judged_over_the_same_blocks(spark, prepared):
     ex = spark.createDataFrame([(1.0, ["1#a", "bias"]), (0.0, ["1#b", "bias"])], "label double, tokens array<string>")
     models = [training.FitResult(spark.createDataFrame([("1#a", float(k)), ("bias", 0.5)], "feature string, weight double"), None) for k in range(9)]
